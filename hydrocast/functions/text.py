@@ -22,9 +22,9 @@ HEADER_PATTERN = (
 
 # Record validator: a cruise code at the start, a station code anywhere and a
 # number with two decimals anywhere.
-CRUISE_PREFIX_PATTERN = r"^[A-Z]{2}\d{4}"
-STATION_CODE_PATTERN = r"A[0-2]\d"
-TWO_DECIMAL_PATTERN = r"\d*\.\d{2}"
+CRUISE_PREFIX_PATTERN = r"(?U)^[A-Z]{2}\d{4}"
+STATION_CODE_PATTERN = r"(?U)A[0-2]\d"
+TWO_DECIMAL_PATTERN = r"(?U)\d*\.\d{2}"
 
 # A decimal literal: optional sign, digits with an optional point (or a point
 # and digits), optional exponent. Java suffixes such as ``1d`` are not numbers.

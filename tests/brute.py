@@ -125,7 +125,7 @@ def build(rows):
             if many:
                 quarantine.append((f, n, line, "too_many_fields"))
             else:
-                facts.append(r)
+                facts.append(dict(r, file_name=f, line_no=n))
     merged = {}
     for f, n, line, h in headers:
         obs = f"{h['cruise']}_{h['station']}"
@@ -149,7 +149,12 @@ def build(rows):
             "latitude": coordinate(m.get("lat_deg"), m.get("lat_min"), m.get("lat_dir") == "N"),
             "longitude": coordinate(m.get("lon_deg"), m.get("lon_min"), m.get("lon_dir") == "E"),
         }
+    clean = []
     for f, n, line, h in headers:
-        if f"{h['cruise']}_{h['station']}" in bad_obs:
+        obs = f"{h['cruise']}_{h['station']}"
+        if obs in bad_obs:
             quarantine.append((f, n, line, "bad_date"))
-    return {"facts": facts, "dims": dims, "quarantine": quarantine, "headers": headers}
+        else:
+            t = cast_time(h["year"], h["month"], h["day"], h["hour"], h["minute"])
+            clean.append(dict(h, file_name=f, line_no=n, observation_id=obs, line_time=t))
+    return {"facts": facts, "dims": dims, "quarantine": quarantine, "headers": clean}
