@@ -19,6 +19,7 @@ from hydrocast.operators.ordering import first_half_files, scan_positions
 from hydrocast.plans import incremental, load
 from hydrocast.session import fresh_folder
 from hydrocast.sources import stations, tables
+from hydrocast.streaming import jobs as streaming
 
 
 # ----- shared building blocks ---------------------------------------------
@@ -408,3 +409,39 @@ def profile_anomaly_scores(spark, data_dir):
     return learn.profile_anomaly_scores(
         casts.standard_level_temperatures(profiles.fact_profiles(src)), observations.dim_observations(src)
     )
+
+
+# ----- streaming -------------------------------------------------------------
+def _stream_folders(spark, purpose):
+    base = fresh_folder(spark, purpose)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_fact_profiles(spark, data_dir):
+    sink, checkpoint = _stream_folders(spark, "stream-facts")
+    return streaming.stream_fact_profiles(spark, streaming._lines_stream(spark, data_dir), sink, checkpoint)
+
+
+def stream_dim_observations(spark, data_dir):
+    root, checkpoint = _stream_folders(spark, "stream-casts")
+    return streaming.stream_dim_observations(spark, streaming._lines_stream(spark, data_dir), root, checkpoint)
+
+
+def stream_casts_by_window(spark, data_dir):
+    root, checkpoint = _stream_folders(spark, "stream-windows")
+    return streaming.stream_casts_by_window(spark, streaming._lines_stream(spark, data_dir), root, checkpoint)
+
+
+def stream_quarantine_monitor(spark, data_dir):
+    root, checkpoint = _stream_folders(spark, "stream-quarantine")
+    return streaming.stream_quarantine_monitor(spark, streaming._lines_stream(spark, data_dir), root, checkpoint)
+
+
+def stream_daily_deliveries(spark, data_dir):
+    root, checkpoint = _stream_folders(spark, "stream-daily")
+    return streaming.stream_daily_deliveries(spark, streaming._deliveries_stream(spark, data_dir), root, checkpoint)
+
+
+def stream_dedup_deliveries(spark, data_dir):
+    root, checkpoint = _stream_folders(spark, "stream-dedup")
+    return streaming.stream_dedup_deliveries(spark, streaming._deliveries_stream(spark, data_dir), root, checkpoint)
