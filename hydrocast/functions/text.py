@@ -57,7 +57,7 @@ MAX_RECORD_FIELDS = len(RECORD_FIELDS)
 
 def strip_carriage_return(line: Column) -> Column:
     """Drop one trailing carriage return, as left by CRLF files."""
-    return F.regexp_replace(line, F.lit("\r\\z"), F.lit(""))
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def is_blank(line: Column) -> Column:
@@ -75,6 +75,17 @@ def tokens(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(TOKEN_PATTERN), 0)
 
 
+def tokens_once(line: Column) -> Column:
+    """Tokens of a line as a generator output, for use in ``select``.
+
+    Exploding a one-element array makes the token array the output of a
+    ``Generate`` node. Filters on fields parsed from it (``pressure IS NOT
+    NULL``) cannot be pushed below that node, so the tokenizer runs once per
+    line instead of once per filtered field.
+    """
+    return F.explode(F.array(tokens(line)))
+
+
 def token(tokens_col: Column, index: int) -> Column:
     """The token at a 0-based position, or NULL past the end."""
     return F.get(tokens_col, index)

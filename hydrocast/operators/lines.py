@@ -83,7 +83,7 @@ def split_headers(prepared: DataFrame) -> DataFrame:
     Adds ``fields`` (token count), ``too_many_fields`` and ``bad_number``
     (a present numeric token that is neither a number nor a missing marker).
     """
-    tokens = T.tokens(F.col("text"))
+    tokens = T.tokens_once(F.col("text"))
     bad = F.lit(False)
     for i, name in enumerate(T.HEADER_FIELDS):
         if name in T.HEADER_NUMERIC_FIELDS:
@@ -113,7 +113,7 @@ def split_records(prepared: DataFrame) -> DataFrame:
     text) is NULL, and sentinels such as -999 are kept. Adds ``fields`` and
     ``too_many_fields`` (more than seven tokens).
     """
-    tokens = T.tokens(F.col("text"))
+    tokens = T.tokens_once(F.col("text"))
     cols = []
     for i, name in enumerate(T.RECORD_FIELDS):
         tok = T.token(F.col("_tokens"), i)

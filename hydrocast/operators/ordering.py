@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hydrocast.functions.text import strip_carriage_return
 from hydrocast.session import shared_root
 
 
@@ -22,7 +23,7 @@ def scan_positions(lines: DataFrame) -> DataFrame:
     repeated rows at one position get distinct, adjacent values. ``line`` has
     one trailing carriage return removed and is otherwise unchanged.
     """
-    text = F.regexp_replace(F.col("line"), F.lit("\r\\z"), F.lit(""))
+    text = strip_carriage_return(F.col("line"))
     return (
         lines.select("file_name", "line_no", text.alias("line"))
         .orderBy("file_name", "line_no")
