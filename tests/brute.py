@@ -82,7 +82,10 @@ def float_text(v):
 
 def split_record(line):
     toks = re.findall(r"\S+", strip_cr(line))
-    get = lambda i: toks[i] if i < len(toks) else None
+
+    def get(i):
+        return toks[i] if i < len(toks) else None
+
     row = {"cruise": get(0), "station": get(1)}
     for i, name in enumerate(["pressure", "temperature", "salinity", "potential_temp", "density"]):
         row[name] = number(get(i + 2))

@@ -61,7 +61,10 @@ def compare(spark_df, expected, keys, tol=1e-7):
     got = [r.asDict() for r in spark_df.collect()]
     exp = expected.to_dict("records") if isinstance(expected, pd.DataFrame) else list(expected)
     cols = list(exp[0].keys()) if exp else []
-    gk = lambda r: tuple(str(norm(r[k])) for k in keys)
+
+    def gk(r):
+        return tuple(str(norm(r[k])) for k in keys)
+
     gmap = {gk(r): r for r in got}
     emap = {gk(r): r for r in exp}
     assert len(gmap) == len(got), "duplicate keys in result"
