@@ -15,7 +15,7 @@ from hydrocast.operators import (
     approx, casts, climate, cruises, deliveries, learn, lines, model, observations, profiles,
     quality, quarantine,
 )
-from hydrocast.operators.ordering import first_half_files, scan_positions
+from hydrocast.operators.ordering import scan_positions
 from hydrocast.plans import incremental, load
 from hydrocast.session import fresh_folder
 from hydrocast.sources import stations, tables
@@ -120,13 +120,6 @@ def stamp_row_ids(spark, data_dir):
     return load.stamp_row_ids(_facts(spark, data_dir))
 
 
-def replace_reload(spark, data_dir):
-    src = _lines(spark, data_dir)
-    first = src.join(F.broadcast(first_half_files(src)), "file_name", "left_semi")
-    root = fresh_folder(spark, "dataset")
-    return load.replace_reload(spark, src, tables.station_catalog(spark, data_dir), root, first)
-
-
 def write_partitioned_facts(spark, data_dir):
     root = fresh_folder(spark, "facts-by-station")
     return load.write_partitioned_facts(spark, _facts(spark, data_dir), root)
@@ -419,29 +412,29 @@ def _stream_folders(spark, purpose):
 
 def stream_fact_profiles(spark, data_dir):
     sink, checkpoint = _stream_folders(spark, "stream-facts")
-    return streaming.stream_fact_profiles(spark, streaming._lines_stream(spark, data_dir), sink, checkpoint)
+    return streaming.stream_fact_profiles(spark, streaming.lines_stream(spark, data_dir), sink, checkpoint)
 
 
 def stream_dim_observations(spark, data_dir):
     root, checkpoint = _stream_folders(spark, "stream-casts")
-    return streaming.stream_dim_observations(spark, streaming._lines_stream(spark, data_dir), root, checkpoint)
+    return streaming.stream_dim_observations(spark, streaming.lines_stream(spark, data_dir), root, checkpoint)
 
 
 def stream_casts_by_window(spark, data_dir):
     root, checkpoint = _stream_folders(spark, "stream-windows")
-    return streaming.stream_casts_by_window(spark, streaming._lines_stream(spark, data_dir), root, checkpoint)
+    return streaming.stream_casts_by_window(spark, streaming.lines_stream(spark, data_dir), root, checkpoint)
 
 
 def stream_quarantine_monitor(spark, data_dir):
     root, checkpoint = _stream_folders(spark, "stream-quarantine")
-    return streaming.stream_quarantine_monitor(spark, streaming._lines_stream(spark, data_dir), root, checkpoint)
+    return streaming.stream_quarantine_monitor(spark, streaming.lines_stream(spark, data_dir), root, checkpoint)
 
 
 def stream_daily_deliveries(spark, data_dir):
     root, checkpoint = _stream_folders(spark, "stream-daily")
-    return streaming.stream_daily_deliveries(spark, streaming._deliveries_stream(spark, data_dir), root, checkpoint)
+    return streaming.stream_daily_deliveries(spark, streaming.deliveries_stream(spark, data_dir), root, checkpoint)
 
 
 def stream_dedup_deliveries(spark, data_dir):
     root, checkpoint = _stream_folders(spark, "stream-dedup")
-    return streaming.stream_dedup_deliveries(spark, streaming._deliveries_stream(spark, data_dir), root, checkpoint)
+    return streaming.stream_dedup_deliveries(spark, streaming.deliveries_stream(spark, data_dir), root, checkpoint)

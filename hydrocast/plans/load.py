@@ -148,8 +148,6 @@ def replace_reload(spark: SparkSession, lines: DataFrame, catalog: DataFrame, ro
     values in each published table after the second load.
     """
     load_dataset(spark, first_lines, catalog, root)
-    between = TableStore(spark, root).read("dim_observations").limit(1).count()
-    del between
     load_dataset(spark, lines, catalog, root)
     store = TableStore(spark, root)
     out = None

@@ -28,6 +28,7 @@ from hydrocast.operators.observations import DIM_OBSERVATION_COLUMNS
 from hydrocast.operators.profiles import fact_profiles
 from hydrocast.operators.quarantine import line_quarantine
 from hydrocast.plans.incremental import cast_state_rows, merge_cast_state, published_casts
+from hydrocast.sources.tables import CTD_LINES, FILE_DELIVERIES, table_path
 from hydrocast.streaming.state import BatchFolder, run_available, union_or
 
 WINDOW_HOURS = 6
@@ -88,7 +89,7 @@ def fold_dim_observations(batch: DataFrame, current: dict[str, DataFrame]) -> di
 
 def stream_dim_observations(spark: SparkSession, lines: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Maintain the cast dimension from a stream of lines; returns the published table."""
-    folder = BatchFolder(spark, root, _persisting(fold_dim_observations))
+    folder = BatchFolder(spark, root, fold_dim_observations, cache_batch=True)
     run_available(lines, checkpoint, folder)
     return folder.read("dim_observations").select(*DIM_OBSERVATION_COLUMNS)
 
@@ -118,7 +119,7 @@ def fold_casts_by_window(batch: DataFrame, current: dict[str, DataFrame]) -> dic
 
 def stream_casts_by_window(spark: SparkSession, lines: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Usable, timed header lines per six-hour window of cast time."""
-    folder = BatchFolder(spark, root, _persisting(fold_casts_by_window))
+    folder = BatchFolder(spark, root, fold_casts_by_window, cache_batch=True)
     run_available(lines, checkpoint, folder)
     return folder.read("casts_by_window")
 
@@ -141,7 +142,7 @@ def fold_quarantine_monitor(batch: DataFrame, current: dict[str, DataFrame]) ->
 
 def stream_quarantine_monitor(spark: SparkSession, lines: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Quarantined lines per file, kept current as lines stream in."""
-    folder = BatchFolder(spark, root, _persisting(fold_quarantine_monitor))
+    folder = BatchFolder(spark, root, fold_quarantine_monitor, cache_batch=True)
     run_available(lines, checkpoint, folder)
     return folder.read("quarantine_by_file")
 
@@ -184,27 +185,34 @@ def stream_dedup_deliveries(spark: SparkSession, deliveries: DataFrame, root: st
     def fold(batch, current):
         return {"first_deliveries": _first_delivery(union_or(current.get("first_deliveries"), batch))}
 
-    folder = BatchFolder(spark, root, _persisting(fold))
+    folder = BatchFolder(spark, root, fold, cache_batch=True)
     run_available(updates, checkpoint, folder, output_mode="update")
     return folder.read("first_deliveries")
 
 
-def _persisting(fold):
-    """Cache the micro-batch while it is folded (it feeds several tables)."""
-    def run(batch, current):
-        return fold(batch.persist(), current)
-    return run
+# ----- tables of a survey folder read as streams -----------------------------------
+def survey_table_stream(spark: SparkSession, data_dir: str, name: str,
+                        max_files_per_trigger: int = 1) -> DataFrame:
+    """One table of a survey folder as a stream of its Parquet files.
 
+    A table stored as a folder of part files is streamed from that folder; a
+    table stored as one file is streamed from the survey folder, keeping only
+    that file name.
+    """
+    path = table_path(data_dir, name)
+    files = spark.read.parquet(path).inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    if single_file:
+        return stream_table(spark, data_dir, f"{name}.parquet", max_files_per_trigger)
+    return stream_table(spark, path, None, max_files_per_trigger)
 
-# ----- jobs over a survey folder -------------------------------------------------
-def _lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "ctd_lines.parquet", max_files_per_trigger=1).select(
-        "file_name", "line_no", "line"
-    )
+
+def lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survey_table_stream(spark, data_dir, CTD_LINES).select("file_name", "line_no", "line")
 
 
-def _deliveries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "file_deliveries.parquet", max_files_per_trigger=1)
+def deliveries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survey_table_stream(spark, data_dir, FILE_DELIVERIES)
 
 
-__all__ = ["HEADER_FIELDS", "stream_table"]
+__all__ = ["HEADER_FIELDS", "deliveries_stream", "lines_stream", "stream_table"]

@@ -24,12 +24,15 @@ class BatchFolder:
 
     ``fold(batch, current)`` gets the micro-batch and the current tables (an
     empty dict before the first commit) and returns the full new tables.
+    With ``cache_batch`` the micro-batch is cached while its tables are
+    written (when it feeds several of them) and released afterwards.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fold: Fold):
+    def __init__(self, spark: SparkSession, root: str, fold: Fold, cache_batch: bool = False):
         self.store = TableStore(spark, root)
         self.spark = spark
         self.fold = fold
+        self.cache_batch = cache_batch
 
     def current(self) -> tuple[int, dict[str, DataFrame]]:
         latest = self.store.latest()
@@ -42,9 +45,15 @@ class BatchFolder:
         done, tables = self.current()
         if batch_id <= done:
             return
-        new_tables = self.fold(batch, tables)
-        version = new_version_id()
-        written = [self.store.stage(version, name, df)[0] for name, df in new_tables.items()]
+        if self.cache_batch:
+            batch = batch.persist()
+        try:
+            new_tables = self.fold(batch, tables)
+            version = new_version_id()
+            written = [self.store.stage(version, name, df)[0] for name, df in new_tables.items()]
+        finally:
+            if self.cache_batch:
+                batch.unpersist()
         self.store.commit(version, written, {"batch_id": str(batch_id)})
 
     def read(self, name: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from conftest import lines_df
 from hydrocast.operators import observations, profiles
-from hydrocast.operators.ordering import first_half_files
 from hydrocast.plans import incremental, load
 from hydrocast.plans.store import TableStore
 from hydrocast.sources import tables
@@ -32,7 +31,8 @@ def test_load_replace_and_failed_check(spark, survey):
     lines = tables.ctd_lines(spark, survey)
     catalog = tables.station_catalog(spark, survey)
     root = tempfile.mkdtemp(prefix="dataset-")
-    first = lines.join(first_half_files(lines), "file_name", "left_semi")
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    first = lines.filter(F.col("file_name").isin(names[: len(names) // 2]))
     out = counts(load.replace_reload(spark, lines, catalog, root, first))
     facts = profiles.fact_profiles(lines)
     dims = observations.dim_observations(lines)
