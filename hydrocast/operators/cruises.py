@@ -1,7 +1,9 @@
 """Cruise- and station-level analytics over the cast dimension.
 
-Ordered work (gaps, tracks, visit chains) uses windows partitioned by cruise
-or station over *casts*, which are a small fraction of all lines.
+Gaps and tracks use windows partitioned by cruise over the cast dimension,
+which holds one row per cruise and station, so a cruise's window is bounded
+by the number of stations. Visit chains follow header events per station,
+which grow with the data, and are computed over range-partitioned chunks.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrocast.functions.geo import great_circle_km, hours_between
+from hydrocast.operators.ordering import ordered_chunks
 from hydrocast.sources.stations import nominal_positions
 
 VISIT_GAP_HOURS = 12.0
@@ -93,17 +96,48 @@ def station_visit_groups(events: DataFrame, gap_hours: float = VISIT_GAP_HOURS)
     """Chains of cast events at a station no more than ``gap_hours`` apart.
 
     ``events`` has ``station, observation_id, line_time``. A new visit starts
-    at an event more than ``gap_hours`` after the previous one; a running
-    count of starts numbers the visits.
+    at an event more than ``gap_hours`` after the previous one at its
+    station; a running count of starts numbers the visits.
+
+    A few stations hold most casts, so the events are not windowed per
+    station. They are range-partitioned into chunks of the (station, time)
+    order; each chunk numbers its own visit starts, and a table of one row
+    per (station, chunk) carries the previous chunk's last time and the
+    number of earlier visits across chunk borders.
     """
     ev = events.select(
         F.col("station").alias("station_id"), "observation_id", F.col("line_time").alias("t")
     ).distinct()
-    w = Window.partitionBy("station_id").orderBy("t", "observation_id")
+    keys = ["station_id", "_chunk"]
+    chunked = ordered_chunks(ev, ["station_id"], ["t", "observation_id"])
+    w = Window.partitionBy(*keys).orderBy("t", "observation_id")
     gap = hours_between(F.lag("t").over(w), F.col("t"))
-    starts = ev.withColumn("new_visit", F.when(gap.isNull() | (gap > gap_hours), 1).otherwise(0))
-    numbered = starts.withColumn(
-        "visit", F.sum("new_visit").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = chunked.select(
+        "*",
+        (F.row_number().over(w) == 1).alias("_first"),
+        F.when(gap > gap_hours, 1).otherwise(0).alias("_start"),
+    ).withColumn(
+        "_starts_before", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    by_chunk = Window.partitionBy("station_id").orderBy("_chunk")
+    borders = local.groupBy(*keys).agg(
+        F.min("t").alias("_first_t"), F.max("t").alias("_last_t"), F.sum("_start").alias("_inner_starts")
+    )
+    prev_last = F.lag("_last_t").over(by_chunk)
+    first_gap = hours_between(prev_last, F.col("_first_t"))
+    borders = borders.withColumn(
+        "_first_start", F.when(prev_last.isNull() | (first_gap > gap_hours), 1).otherwise(0)
+    ).withColumn(
+        "_earlier",
+        F.coalesce(
+            F.sum(F.col("_inner_starts") + F.col("_first_start")).over(
+                by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ),
+    ).select(*keys, "_first_start", "_earlier")
+    numbered = local.join(borders, keys).withColumn(
+        "visit", F.col("_earlier") + F.col("_first_start") + F.col("_starts_before")
     )
     return numbered.groupBy("station_id", "visit").agg(
         F.min("t").alias("visit_start"),

@@ -28,3 +28,19 @@ def scan_positions(lines: DataFrame) -> DataFrame:
         .orderBy("file_name", "line_no")
         .withColumn("pos", F.monotonically_increasing_id())
     )
+
+
+def ordered_chunks(df: DataFrame, keys: list[str], order: list[str], parts: int | None = None) -> DataFrame:
+    """Cut the rows, sorted by ``keys`` then ``order``, into contiguous chunks.
+
+    A range-partitioned exchange spreads every key group over as many tasks as
+    its size needs, so a hot key (one station holding a third of all rows)
+    is split across chunks instead of landing in one task. ``_chunk`` is the
+    range partition index: chunks follow each other in sort order, and a key
+    group spans consecutive chunks.
+    """
+    spark = df.sparkSession
+    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *[F.col(c) for c in keys + order]).withColumn(
+        "_chunk", F.spark_partition_id()
+    )
