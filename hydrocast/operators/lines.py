@@ -167,3 +167,90 @@ def usable_headers(lines: DataFrame) -> DataFrame:
         cast_time(F.col("year"), F.col("month"), F.col("day"), F.col("hour"), F.col("minute"))
         .alias("line_time"),
     )
+
+
+# ----- the same line rules in SQL ------------------------------------------------
+# DuckDB dialect over a table ``ctd_lines``, used to cross-check the jobs.
+# RE2's \s and \d are ASCII-only, so Unicode white space is spelled out: the
+# ASCII spaces, vertical tab, next line and the separator categories.
+SQL_SPACE = r"[\s\x0B\x{85}\pZ]"
+SQL_NON_SPACE = r"[^\s\x0B\x{85}\pZ]"
+SQL_HEADER_PATTERN = (
+    T.HEADER_PATTERN.replace("(?U)", "").replace(r"\s", SQL_SPACE).replace(r"\d", r"\p{Nd}")
+)
+
+
+def sql_number(tok: str) -> str:
+    """SQL for the decimal value of a token; NULL for non-numbers and non-finite values."""
+    value = f"TRY_CAST({tok} AS DOUBLE)"
+    return f"CASE WHEN regexp_matches({tok}, '{T.NUMBER_PATTERN}') AND isfinite({value}) THEN {value} END"
+
+
+def sql_bad_number(tok: str) -> str:
+    missing = ", ".join(f"'{m}'" for m in T.MISSING_VALUE_TOKENS)
+    return (
+        f"coalesce({tok} IS NOT NULL AND NOT regexp_matches({tok}, '{T.MISSING_VALUE_PATTERN}')"
+        f" AND {tok} NOT IN ({missing}) AND NOT regexp_matches({tok}, '{T.NUMBER_PATTERN}'), false)"
+    )
+
+
+CLASSIFIED_LINES_SQL_CTE = f"""classified AS (
+    SELECT file_name, line_no, line, text,
+           CASE WHEN NOT regexp_matches(text, '{SQL_NON_SPACE}') THEN 'blank'
+                WHEN regexp_matches(text, '{SQL_HEADER_PATTERN}') THEN 'header'
+                ELSE 'record' END AS kind
+    FROM (SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS text FROM ctd_lines)
+)"""
+
+RECORDS_SQL_CTE = f"""record_tokens AS (
+    SELECT file_name, line_no, regexp_extract_all(text, '{SQL_NON_SPACE}+') AS tok
+    FROM classified WHERE kind = 'record'
+),
+records AS (
+    SELECT file_name, line_no, tok[1] AS cruise, tok[2] AS station,
+           {sql_number('tok[3]')} AS pressure,
+           {sql_number('tok[4]')} AS temperature,
+           {sql_number('tok[5]')} AS salinity,
+           {sql_number('tok[6]')} AS potential_temp,
+           {sql_number('tok[7]')} AS density
+    FROM record_tokens WHERE len(tok) <= {T.MAX_RECORD_FIELDS}
+)"""
+
+_HEADER_SQL_TOKENS = ",\n           ".join(
+    (sql_number(f"tok[{i + 1}]") if name in T.HEADER_NUMERIC_FIELDS else f"tok[{i + 1}]") + f" AS {name}"
+    for i, name in enumerate(T.HEADER_FIELDS)
+)
+_HEADER_SQL_FIELDS = ", ".join(
+    f"CASE WHEN {name} = floor({name}) THEN TRY_CAST({name} AS INTEGER) END AS {name}"
+    if name in T.HEADER_INT_FIELDS else name
+    for name in T.HEADER_FIELDS
+)
+_HEADER_SQL_BAD = "\n            OR ".join(
+    sql_bad_number(f"tok[{i + 1}]") for i, name in enumerate(T.HEADER_FIELDS) if name in T.HEADER_NUMERIC_FIELDS
+)
+
+HEADERS_SQL_CTE = f"""header_tokens AS (
+    SELECT file_name, line_no, regexp_extract_all(text, '{SQL_NON_SPACE}+') AS tok
+    FROM classified WHERE kind = 'header'
+),
+header_values AS (
+    SELECT file_name, line_no,
+           {_HEADER_SQL_TOKENS},
+           len(tok) > {T.MAX_HEADER_FIELDS} AS too_many_fields,
+           ({_HEADER_SQL_BAD}) AS bad_number
+    FROM header_tokens
+),
+headers AS (
+    SELECT file_name, line_no, {_HEADER_SQL_FIELDS}, too_many_fields, bad_number
+    FROM header_values
+)"""
+
+# Line kinds: blank, header or record, one row per input row.
+CLASSIFY_LINES_SQL = f"""WITH {CLASSIFIED_LINES_SQL_CTE}
+SELECT file_name, line_no, kind FROM classified"""
+
+# Record lines of at most seven fields, split into typed readings.
+PARSE_RECORDS_SQL = f"""WITH {CLASSIFIED_LINES_SQL_CTE},
+{RECORDS_SQL_CTE}
+SELECT file_name, line_no, cruise, station, pressure, temperature, salinity, potential_temp, density
+FROM records"""

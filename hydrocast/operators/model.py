@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hydrocast.operators.observations import OBSERVATIONS_SQL_CTE
+
 STATION_MEMBERS = ["station_id", "lat_deg", "lon_deg", "depth", "lat_min", "lon_min"]
 OBSERVATION_MEMBERS = ["observation_id", "latitude", "longitude", "station_id", "observed_at"]
 # The fact's ``profile_id`` member is the stored row id, not the MD5 column.
@@ -168,3 +170,18 @@ def station_year_pivot(observations: DataFrame) -> DataFrame:
         "station_id",
         *[F.coalesce(F.col(str(d)), F.lit(0)).cast("bigint").alias(f"d{d}") for d in DECADES],
     )
+
+
+# ----- model queries in SQL (DuckDB), for cross-checking ------------------------
+# Cast count per station.
+COUNT_OBSERVATIONS_SQL = f"""WITH {OBSERVATIONS_SQL_CTE}
+SELECT station_id, CAST(count(*) AS BIGINT) AS casts FROM observations GROUP BY station_id"""
+
+# Cast count per station and calendar year of the cast time.
+CASTS_PER_STATION_YEAR_SQL = f"""WITH {OBSERVATIONS_SQL_CTE}
+SELECT station_id, CAST(year(observed_at) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS casts
+FROM observations GROUP BY ALL"""
+
+# Station count per whole degree of latitude.
+COUNT_STATIONS_SQL = """SELECT lat_deg, CAST(count(*) AS BIGINT) AS stations
+FROM station_catalog GROUP BY lat_deg"""

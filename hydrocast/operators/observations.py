@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrocast.functions.geo import cast_time, decimal_coordinate, is_real_date
-from hydrocast.operators.lines import usable_headers
+from hydrocast.operators.lines import CLASSIFIED_LINES_SQL_CTE, HEADERS_SQL_CTE, usable_headers
 
 # Header fields merged per observation; direction letters are reduced to a
 # flag (is it the positive hemisphere?) since only that enters the position.
@@ -87,3 +87,45 @@ def bad_date_observations(lines: DataFrame) -> DataFrame:
     return merged.filter(~is_real_date(F.col("year"), F.col("month"), F.col("day"))).select(
         "observation_id"
     )
+
+
+# ----- the cast dimension in SQL (DuckDB), for cross-checking ---------------------
+_FIRST_SQL = ",\n           ".join(
+    f"arg_min({c}, (file_name, line_no)) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in MERGE_COLUMNS
+)
+
+CAST_MERGE_SQL_CTES = f"""{HEADERS_SQL_CTE},
+header_merge AS (
+    SELECT cruise || '_' || station AS observation_id, station, file_name, line_no,
+           {", ".join(MERGED_FIELDS)},
+           CASE WHEN lat_dir IS NOT NULL THEN lat_dir = 'N' END AS lat_north,
+           CASE WHEN lon_dir IS NOT NULL THEN lon_dir = 'E' END AS lon_east
+    FROM headers WHERE NOT too_many_fields AND NOT bad_number
+),
+merged AS (
+    SELECT observation_id, any_value(station) AS station_id,
+           {_FIRST_SQL}
+    FROM header_merge GROUP BY observation_id
+),
+positions AS (
+    SELECT *,
+           lat_deg + lat_min / 60.0 * CASE WHEN lat_north THEN 1.0 ELSE -1.0 END AS lat,
+           lon_deg + lon_min / 60.0 * CASE WHEN lon_east THEN 1.0 ELSE -1.0 END AS lon
+    FROM merged
+    WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
+      AND try_strptime(printf('%04d-%02d-%02d', year, month, day), '%Y-%m-%d') IS NOT NULL
+),
+observations AS (
+    SELECT observation_id, station_id,
+           make_timestamp(year, month, day, 0, 0, 0) + to_hours(hour) + to_minutes(minute) AS observed_at,
+           CASE WHEN isfinite(lat) THEN lat END AS latitude,
+           CASE WHEN isfinite(lon) THEN lon END AS longitude
+    FROM positions
+)"""
+
+OBSERVATIONS_SQL_CTE = f"""{CLASSIFIED_LINES_SQL_CTE},
+{CAST_MERGE_SQL_CTES}"""
+
+# Cast dimension built from ctd_lines: one row per cruise and station.
+DIM_OBSERVATIONS_SQL = f"""WITH {OBSERVATIONS_SQL_CTE}
+SELECT * FROM observations"""

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrocast.functions import text as T
-from hydrocast.operators.lines import observation_key, prepare_lines, split_records
+from hydrocast.operators.lines import (
+    CLASSIFIED_LINES_SQL_CTE, RECORDS_SQL_CTE, observation_key, prepare_lines, split_records,
+)
 
 FACT_COLUMNS = T.RECORD_FIELDS + ["observation_id", "profile_id"]
 
@@ -40,3 +42,22 @@ def fact_rows(lines: DataFrame) -> DataFrame:
 def fact_profiles(lines: DataFrame) -> DataFrame:
     """Build the measurement fact from raw lines ``(file_name, line_no, line)``."""
     return fact_rows(lines).select(*FACT_COLUMNS)
+
+
+# The fact in SQL (DuckDB), for cross-checking: DuckDB writes a double as the
+# shortest decimal that reads back exactly, like ``float_text`` here.
+FACTS_SQL_CTE = """facts AS (
+    SELECT cruise, station, pressure, temperature, salinity, potential_temp, density,
+           cruise || '_' || station AS observation_id,
+           md5(coalesce(cruise || '_' || station, 'None') || '_'
+               || coalesce(CAST(pressure AS VARCHAR), 'None')) AS profile_id
+    FROM records
+)"""
+
+FACT_PROFILES_SQL_CTES = f"""{CLASSIFIED_LINES_SQL_CTE},
+{RECORDS_SQL_CTE},
+{FACTS_SQL_CTE}"""
+
+# Measurement fact built from ctd_lines: one row per record line.
+FACT_PROFILES_SQL = f"""WITH {FACT_PROFILES_SQL_CTES}
+SELECT * FROM facts"""

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from hydrocast.functions import text as T
 from hydrocast.operators.lines import usable_headers
-from hydrocast.operators.observations import bad_date_observations
-from hydrocast.operators.profiles import FACT_COLUMNS
+from hydrocast.operators.observations import CAST_MERGE_SQL_CTES, OBSERVATIONS_SQL_CTE, bad_date_observations
+from hydrocast.operators.profiles import FACT_COLUMNS, FACT_PROFILES_SQL_CTES
 
 KEY_CONTRACTS = [
     ("dim_stations", "station_id"),
@@ -148,3 +148,34 @@ def deduplicate_profiles(fact_rows: DataFrame) -> DataFrame:
         F.min_by(F.struct(*cols), F.struct("file_name", "line_no")).alias("r")
     )
     return kept.select(*[F.col(f"r.{c}").alias(c) for c in cols])
+
+
+# ----- audits in SQL (DuckDB), for cross-checking ----------------------------------
+# Rows and missing readings per cruise code of the fact.
+MISSING_READINGS_BY_CRUISE_SQL = f"""WITH {FACT_PROFILES_SQL_CTES}
+SELECT cruise, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE pressure IS NULL) AS BIGINT) AS null_pressure,
+       CAST(count(*) FILTER (WHERE temperature IS NULL) AS BIGINT) AS null_temperature,
+       CAST(count(*) FILTER (WHERE salinity IS NULL) AS BIGINT) AS null_salinity,
+       CAST(count(*) FILTER (WHERE potential_temp IS NULL) AS BIGINT) AS null_potential_temp,
+       CAST(count(*) FILTER (WHERE density IS NULL) AS BIGINT) AS null_density
+FROM facts GROUP BY cruise"""
+
+# Profile hashes on more than one fact row.
+DUPLICATE_PROFILE_IDS_SQL = f"""WITH {FACT_PROFILES_SQL_CTES}
+SELECT profile_id, any_value(observation_id) AS observation_id, any_value(pressure) AS pressure,
+       CAST(count(*) AS BIGINT) AS n_rows
+FROM facts GROUP BY profile_id HAVING count(*) > 1"""
+
+# Fact rows whose cast is missing from the cast dimension, per cast key.
+ORPHAN_PROFILES_SQL = f"""WITH {FACT_PROFILES_SQL_CTES},
+{CAST_MERGE_SQL_CTES}
+SELECT f.observation_id, CAST(count(*) AS BIGINT) AS records
+FROM facts f LEFT JOIN observations o ON f.observation_id = o.observation_id
+WHERE o.observation_id IS NULL
+GROUP BY f.observation_id"""
+
+# Casts whose station code is not in the station catalog.
+UNKNOWN_STATION_CASTS_SQL = f"""WITH {OBSERVATIONS_SQL_CTE}
+SELECT observation_id, station_id, observed_at FROM observations
+WHERE station_id IS NULL OR station_id NOT IN (SELECT station_id FROM station_catalog)"""

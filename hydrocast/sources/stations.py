@@ -33,3 +33,12 @@ def nominal_positions(stations: DataFrame) -> DataFrame:
         (F.col("lon_deg") + F.col("lon_min") / 60.0).alias("station_lon"),
         "depth",
     )
+
+
+# The station dimension in SQL (DuckDB), for cross-checking.
+DIM_STATIONS_SQL = """SELECT station_id, lat_deg,
+       CASE WHEN isfinite(lat_min) THEN lat_min END AS lat_min,
+       lon_deg,
+       CASE WHEN isfinite(lon_min) THEN lon_min END AS lon_min,
+       depth
+FROM station_catalog"""

@@ -1,0 +1,55 @@
+"""Jobs agree with their SQL statements run in DuckDB over the same tables."""
+
+import math
+import os
+from collections import Counter
+
+import duckdb
+import pytest
+
+from hydrocast import jobs
+from hydrocast.operators import climate, lines, model, observations, profiles, quality
+from hydrocast.sources import stations
+
+CASES = {
+    "classify_lines": lines.CLASSIFY_LINES_SQL,
+    "parse_records": lines.PARSE_RECORDS_SQL,
+    "fact_profiles": profiles.FACT_PROFILES_SQL,
+    "dim_observations": observations.DIM_OBSERVATIONS_SQL,
+    "dim_stations": stations.DIM_STATIONS_SQL,
+    "count_observations": model.COUNT_OBSERVATIONS_SQL,
+    "casts_per_station_year": model.CASTS_PER_STATION_YEAR_SQL,
+    "count_stations": model.COUNT_STATIONS_SQL,
+    "missing_readings_by_cruise": quality.MISSING_READINGS_BY_CRUISE_SQL,
+    "duplicate_profile_ids": quality.DUPLICATE_PROFILE_IDS_SQL,
+    "orphan_profiles": quality.ORPHAN_PROFILES_SQL,
+    "unknown_station_casts": quality.UNKNOWN_STATION_CASTS_SQL,
+    "t_s_histogram": climate.T_S_HISTOGRAM_SQL,
+}
+TABLES = ["ctd_lines", "file_deliveries", "station_catalog"]
+
+
+def rounded(value):
+    if isinstance(value, float):
+        return None if math.isnan(value) else round(value, 9)
+    return value
+
+
+def run_sql(folder, sql):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    rel = con.sql(sql)
+    return rel.columns, rel.fetchall()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql(spark, data_root, folder, name):
+    path = os.path.join(data_root, folder)
+    columns, expected = run_sql(path, CASES[name])
+    df = getattr(jobs, name)(spark, path)
+    assert df.columns == columns
+    got = Counter(tuple(rounded(v) for v in r) for r in df.collect())
+    want = Counter(tuple(rounded(v) for v in r) for r in expected)
+    assert got == want, (list((got - want).items())[:3], list((want - got).items())[:3])
