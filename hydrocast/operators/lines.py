@@ -84,10 +84,6 @@ def split_headers(prepared: DataFrame) -> DataFrame:
     (a present numeric token that is neither a number nor a missing marker).
     """
     tokens = T.tokens_once(F.col("text"))
-    bad = F.lit(False)
-    for i, name in enumerate(T.HEADER_FIELDS):
-        if name in T.HEADER_NUMERIC_FIELDS:
-            bad = bad | F.coalesce(T.is_bad_number(T.token(F.col("_tokens"), i)), F.lit(False))
     return (
         prepared.filter(F.col("kind") == HEADER)
         .select("file_name", "line_no", "line", tokens.alias("_tokens"))
@@ -96,11 +92,20 @@ def split_headers(prepared: DataFrame) -> DataFrame:
             F.size("_tokens").alias("fields"),
             *_header_fields(F.col("_tokens")),
             (F.size("_tokens") > T.MAX_HEADER_FIELDS).alias("too_many_fields"),
-            bad.alias("bad_number"),
+            header_bad_number(F.col("_tokens")).alias("bad_number"),
         )
     )
 
 
+def header_bad_number(tokens: Column) -> Column:
+    """True when a numeric header token is present but neither a number nor a missing marker."""
+    bad = F.lit(False)
+    for i, name in enumerate(T.HEADER_FIELDS):
+        if name in T.HEADER_NUMERIC_FIELDS:
+            bad = bad | F.coalesce(T.is_bad_number(T.token(tokens, i)), F.lit(False))
+    return bad
+
+
 def parse_headers(lines: DataFrame) -> DataFrame:
     """One row per header line with the fourteen typed fields (no quarantine)."""
     return split_headers(prepare_lines(lines)).select("file_name", "line_no", *T.HEADER_FIELDS)

@@ -12,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrocast.operators.lines import BLANK, HEADER, RECORD, prepare_lines
-from hydrocast.operators.observations import dim_observations
+from hydrocast.functions import text as T
+from hydrocast.functions.geo import is_real_date
+from hydrocast.operators.lines import BLANK, HEADER, RECORD, header_bad_number, prepare_lines, usable_headers
+from hydrocast.operators.observations import (
+    dim_observations, first_by_position, header_field_values, line_position,
+)
 from hydrocast.operators.profiles import fact_profiles
 from hydrocast.operators.quarantine import line_quarantine, quarantine_bad_lines
 from hydrocast.plans.store import TableStore, WrittenTable, new_version_id
@@ -120,24 +124,51 @@ def read_dataset_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def load_summary(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """What a load does, as (name, value) rows, without writing anything."""
-    kinds = prepare_lines(lines).groupBy().agg(
+    """What a load does, as (name, value) rows, without writing anything.
+
+    Two passes over the lines: one aggregate of per-line kinds and
+    quarantine flags, and the cast merge, which gives the cast count and the
+    header lines of casts with an impossible date.
+    """
+    prepared = prepare_lines(lines)
+    n = F.size("_tokens")
+    kind = F.col("kind")
+    flagged = prepared.select("kind", T.tokens_once(F.col("text")).alias("_tokens")).select(
+        "kind",
+        ((kind == HEADER) & ((n > T.MAX_HEADER_FIELDS) | header_bad_number(F.col("_tokens")))).alias("bad_header"),
+        ((kind == RECORD) & (n > T.MAX_RECORD_FIELDS)).alias("bad_record"),
+    )
+    per_line = flagged.groupBy().agg(
         F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(F.col("kind") == BLANK).alias("blank_lines"),
-        F.count_if(F.col("kind") == HEADER).alias("header_lines"),
-        F.count_if(F.col("kind") == RECORD).alias("record_lines"),
+        F.count_if(kind == BLANK).alias("blank_lines"),
+        F.count_if(kind == HEADER).alias("header_lines"),
+        F.count_if(kind == RECORD).alias("record_lines"),
+        F.count_if("bad_header").alias("bad_headers"),
+        F.count_if("bad_record").alias("bad_records"),
     )
-    scalar = {
-        "quarantined_lines": quarantine_bad_lines(lines).agg(F.count(F.lit(1))).scalar(),
-        "rows_dim_stations": dim_stations(catalog).agg(F.count(F.lit(1))).scalar(),
-        "rows_dim_observations": dim_observations(lines).agg(F.count(F.lit(1))).scalar(),
-        "rows_fact_profiles": fact_profiles(lines).agg(F.count(F.lit(1))).scalar(),
-    }
-    names = ["lines_read", "blank_lines", "header_lines", "record_lines"] + list(scalar)
-    values = [F.col(n) for n in names[:4]] + list(scalar.values())
-    pairs = F.array(*[F.struct(F.lit(n).alias("name"), v.cast("bigint").alias("value"))
-                      for n, v in zip(names, values)])
-    return kinds.select(F.explode(pairs).alias("m")).select("m.name", "m.value")
+    pos = line_position()
+    per_cast = header_field_values(usable_headers(lines)).groupBy("observation_id").agg(
+        *[first_by_position(F.col(c), pos).alias(c) for c in ("year", "month", "day")],
+        F.count(F.lit(1)).alias("header_lines"),
+    )
+    real = is_real_date(F.col("year"), F.col("month"), F.col("day"))
+    casts = per_cast.agg(F.struct(
+        F.count_if(real).alias("casts"),
+        F.coalesce(F.sum(F.when(~real, F.col("header_lines"))), F.lit(0)).alias("bad_date_lines"),
+    )).scalar()
+    stations = dim_stations(catalog).agg(F.count(F.lit(1))).scalar()
+    measures = [
+        ("lines_read", F.col("lines_read")),
+        ("blank_lines", F.col("blank_lines")),
+        ("header_lines", F.col("header_lines")),
+        ("record_lines", F.col("record_lines")),
+        ("quarantined_lines", F.col("bad_headers") + F.col("bad_records") + casts.getField("bad_date_lines")),
+        ("rows_dim_stations", stations),
+        ("rows_dim_observations", casts.getField("casts")),
+        ("rows_fact_profiles", F.col("record_lines") - F.col("bad_records")),
+    ]
+    pairs = F.array(*[F.struct(F.lit(name).alias("name"), v.cast("bigint").alias("value")) for name, v in measures])
+    return per_line.select(F.explode(pairs).alias("m")).select("m.name", "m.value")
 
 
 def replace_reload(spark: SparkSession, lines: DataFrame, catalog: DataFrame, root: str,
