@@ -93,6 +93,20 @@ def line_kind_counts(spark, data_dir):
     )
 
 
+# Lines per file by kind, and how many of them a load leaves out, in SQL (DuckDB).
+LINE_KIND_COUNTS_SQL = f"""WITH {quarantine.QUARANTINED_SQL_CTE},
+kinds AS (
+    SELECT file_name, CAST(count(*) AS BIGINT) AS lines,
+           CAST(count(*) FILTER (WHERE kind = 'blank') AS BIGINT) AS blank,
+           CAST(count(*) FILTER (WHERE kind = 'header') AS BIGINT) AS headers,
+           CAST(count(*) FILTER (WHERE kind = 'record') AS BIGINT) AS records
+    FROM classified GROUP BY file_name
+),
+held AS (SELECT file_name, count(*) AS quarantined FROM quarantined GROUP BY file_name)
+SELECT k.file_name, lines, blank, headers, records, CAST(coalesce(quarantined, 0) AS BIGINT) AS quarantined
+FROM kinds k LEFT JOIN held h ON k.file_name = h.file_name"""
+
+
 # ----- the three tables ----------------------------------------------------
 def dim_observations(spark, data_dir):
     return _dims(spark, data_dir)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrocast.functions.geo import epoch_micros
+from hydrocast.operators.observations import OBSERVATIONS_SQL_CTE
 
 STANDARD_PRESSURES = [10.0, 50.0, 100.0, 200.0, 500.0, 1000.0]
 MLD_REFERENCE_PRESSURE = 10.0
@@ -196,3 +197,10 @@ def latest_cast_per_station(observations: DataFrame) -> DataFrame:
         F.min_by(F.struct("observation_id", "observed_at", "latitude", "longitude"), rank).alias("c")
     )
     return best.select("station_id", "c.observation_id", "c.observed_at", "c.latitude", "c.longitude")
+
+
+# Each station's most recent cast (ties to the smallest observation_id), in SQL (DuckDB).
+LATEST_CAST_PER_STATION_SQL = f"""WITH {OBSERVATIONS_SQL_CTE}
+SELECT station_id, observation_id, observed_at, latitude, longitude
+FROM observations WHERE observed_at IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY observed_at DESC, observation_id) = 1"""

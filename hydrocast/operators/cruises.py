@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrocast.functions.geo import great_circle_km, hours_between
+from hydrocast.operators.observations import CAST_MERGE_SQL_CTES
 from hydrocast.operators.ordering import ordered_chunks
+from hydrocast.operators.profiles import FACT_PROFILES_SQL_CTES
 from hydrocast.sources.stations import nominal_positions
 
 VISIT_GAP_HOURS = 12.0
@@ -145,3 +147,17 @@ def station_visit_groups(events: DataFrame, gap_hours: float = VISIT_GAP_HOURS)
         F.count(F.lit(1)).alias("events"),
         F.count_distinct(cruise_of(F.col("observation_id"))).alias("cruises"),
     ).drop("visit")
+
+
+# Per cruise: casts, stations, time span and fact rows, in SQL (DuckDB).
+CRUISE_SUMMARY_SQL = f"""WITH {FACT_PROFILES_SQL_CTES},
+{CAST_MERGE_SQL_CTES},
+cruise_casts AS (
+    SELECT split_part(observation_id, '_', 1) AS cruise, CAST(count(*) AS BIGINT) AS casts,
+           CAST(count(DISTINCT station_id) AS BIGINT) AS stations,
+           min(observed_at) AS first_cast, max(observed_at) AS last_cast
+    FROM observations GROUP BY 1
+),
+cruise_records AS (SELECT cruise, count(*) AS records FROM facts GROUP BY cruise)
+SELECT c.cruise, casts, stations, first_cast, last_cast, CAST(coalesce(records, 0) AS BIGINT) AS records
+FROM cruise_casts c LEFT JOIN cruise_records r ON c.cruise = r.cruise"""

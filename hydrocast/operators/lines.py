@@ -208,7 +208,7 @@ CLASSIFIED_LINES_SQL_CTE = f"""classified AS (
 )"""
 
 RECORDS_SQL_CTE = f"""record_tokens AS (
-    SELECT file_name, line_no, regexp_extract_all(text, '{SQL_NON_SPACE}+') AS tok
+    SELECT file_name, line_no, line, regexp_extract_all(text, '{SQL_NON_SPACE}+') AS tok
     FROM classified WHERE kind = 'record'
 ),
 records AS (
@@ -235,18 +235,18 @@ _HEADER_SQL_BAD = "\n            OR ".join(
 )
 
 HEADERS_SQL_CTE = f"""header_tokens AS (
-    SELECT file_name, line_no, regexp_extract_all(text, '{SQL_NON_SPACE}+') AS tok
+    SELECT file_name, line_no, line, regexp_extract_all(text, '{SQL_NON_SPACE}+') AS tok
     FROM classified WHERE kind = 'header'
 ),
 header_values AS (
-    SELECT file_name, line_no,
+    SELECT file_name, line_no, line, CAST(len(tok) AS INTEGER) AS fields,
            {_HEADER_SQL_TOKENS},
            len(tok) > {T.MAX_HEADER_FIELDS} AS too_many_fields,
            ({_HEADER_SQL_BAD}) AS bad_number
     FROM header_tokens
 ),
 headers AS (
-    SELECT file_name, line_no, {_HEADER_SQL_FIELDS}, too_many_fields, bad_number
+    SELECT file_name, line_no, line, fields, {_HEADER_SQL_FIELDS}, too_many_fields, bad_number
     FROM header_values
 )"""
 
@@ -259,3 +259,31 @@ PARSE_RECORDS_SQL = f"""WITH {CLASSIFIED_LINES_SQL_CTE},
 {RECORDS_SQL_CTE}
 SELECT file_name, line_no, cruise, station, pressure, temperature, salinity, potential_temp, density
 FROM records"""
+
+# Header lines split into the fourteen typed fields, quarantine not applied.
+PARSE_HEADERS_SQL = f"""WITH {CLASSIFIED_LINES_SQL_CTE},
+{HEADERS_SQL_CTE}
+SELECT file_name, line_no, {", ".join(T.HEADER_FIELDS)} FROM headers"""
+
+# Header lines whose hemisphere letters are missing or misplaced.
+SHIFTED_HEADERS_SQL = f"""WITH {CLASSIFIED_LINES_SQL_CTE},
+{HEADERS_SQL_CTE}
+SELECT file_name, line_no, fields, lat_dir, lon_dir FROM headers
+WHERE NOT coalesce(lat_dir IN ('N', 'S'), false) OR NOT coalesce(lon_dir IN ('E', 'W'), false)"""
+
+
+def _sql_pattern(pattern: str) -> str:
+    return pattern.replace("(?U)", "").replace(r"\d", r"\p{Nd}")
+
+
+# The record validator's three searches on every non-blank line.
+VALIDATE_LINES_SQL = f"""WITH {CLASSIFIED_LINES_SQL_CTE}
+SELECT file_name, line_no, has_cruise, has_station, has_pressure,
+       has_cruise AND has_station AND has_pressure AS valid
+FROM (
+    SELECT file_name, line_no,
+           regexp_matches(text, '{_sql_pattern(T.CRUISE_PREFIX_PATTERN)}') AS has_cruise,
+           regexp_matches(text, '{_sql_pattern(T.STATION_CODE_PATTERN)}') AS has_station,
+           regexp_matches(text, '{_sql_pattern(T.TWO_DECIMAL_PATTERN)}') AS has_pressure
+    FROM classified WHERE kind <> 'blank'
+)"""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrocast.operators.observations import OBSERVATIONS_SQL_CTE
+from hydrocast.operators.profiles import FACT_PROFILES_SQL_CTES
 
 STATION_MEMBERS = ["station_id", "lat_deg", "lon_deg", "depth", "lat_min", "lon_min"]
 OBSERVATION_MEMBERS = ["observation_id", "latitude", "longitude", "station_id", "observed_at"]
@@ -185,3 +186,20 @@ FROM observations GROUP BY ALL"""
 # Station count per whole degree of latitude.
 COUNT_STATIONS_SQL = """SELECT lat_deg, CAST(count(*) AS BIGINT) AS stations
 FROM station_catalog GROUP BY lat_deg"""
+
+# Cast count per calendar month of the cast time (the default grain).
+OBSERVATIONS_BY_TIME_SQL = f"""WITH {OBSERVATIONS_SQL_CTE}
+SELECT CAST(date_trunc('month', observed_at) AS TIMESTAMP) AS bucket, CAST(count(*) AS BIGINT) AS casts
+FROM observations GROUP BY ALL"""
+
+# Casts by year and station with year subtotals and a grand total.
+COUNT_ROLLUP_SQL = f"""WITH {OBSERVATIONS_SQL_CTE}
+SELECT CASE grouping(year, station_id) WHEN 0 THEN 'station' WHEN 1 THEN 'year' ELSE 'total' END
+           AS grouping_level,
+       year, station_id, CAST(count(*) AS BIGINT) AS casts
+FROM (SELECT CAST(year(observed_at) AS INTEGER) AS year, station_id FROM observations)
+GROUP BY ROLLUP (year, station_id)"""
+
+# Distinct (station, cast) pairs of the fact.
+DISTINCT_DIMENSIONS_SQL = f"""WITH {FACT_PROFILES_SQL_CTES}
+SELECT DISTINCT station, observation_id FROM facts"""

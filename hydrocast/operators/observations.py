@@ -90,13 +90,17 @@ def bad_date_observations(lines: DataFrame) -> DataFrame:
 
 
 # ----- the cast dimension in SQL (DuckDB), for cross-checking ---------------------
+REAL_DATE_SQL = (
+    "year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL"
+    " AND try_strptime(printf('%04d-%02d-%02d', year, month, day), '%Y-%m-%d') IS NOT NULL"
+)
 _FIRST_SQL = ",\n           ".join(
     f"arg_min({c}, (file_name, line_no)) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in MERGE_COLUMNS
 )
 
 CAST_MERGE_SQL_CTES = f"""{HEADERS_SQL_CTE},
 header_merge AS (
-    SELECT cruise || '_' || station AS observation_id, station, file_name, line_no,
+    SELECT cruise || '_' || station AS observation_id, station, file_name, line_no, line,
            {", ".join(MERGED_FIELDS)},
            CASE WHEN lat_dir IS NOT NULL THEN lat_dir = 'N' END AS lat_north,
            CASE WHEN lon_dir IS NOT NULL THEN lon_dir = 'E' END AS lon_east
@@ -111,9 +115,7 @@ positions AS (
     SELECT *,
            lat_deg + lat_min / 60.0 * CASE WHEN lat_north THEN 1.0 ELSE -1.0 END AS lat,
            lon_deg + lon_min / 60.0 * CASE WHEN lon_east THEN 1.0 ELSE -1.0 END AS lon
-    FROM merged
-    WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
-      AND try_strptime(printf('%04d-%02d-%02d', year, month, day), '%Y-%m-%d') IS NOT NULL
+    FROM merged WHERE {REAL_DATE_SQL}
 ),
 observations AS (
     SELECT observation_id, station_id,

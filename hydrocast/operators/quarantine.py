@@ -17,8 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrocast.operators.lines import prepare_lines, split_headers, split_records, usable_headers
-from hydrocast.operators.observations import bad_date_observations
+from hydrocast.functions import text as T
+from hydrocast.operators.lines import (
+    CLASSIFIED_LINES_SQL_CTE, RECORDS_SQL_CTE, prepare_lines, split_headers, split_records, usable_headers,
+)
+from hydrocast.operators.observations import CAST_MERGE_SQL_CTES, REAL_DATE_SQL, bad_date_observations
 
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
@@ -50,3 +53,23 @@ def date_quarantine(lines: DataFrame) -> DataFrame:
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     """All quarantined lines with their reason; repeated input rows repeat."""
     return line_quarantine(lines).unionByName(date_quarantine(lines))
+
+
+# ----- quarantine in SQL (DuckDB), for cross-checking -------------------------------
+QUARANTINED_SQL_CTE = f"""{CLASSIFIED_LINES_SQL_CTE},
+{RECORDS_SQL_CTE},
+{CAST_MERGE_SQL_CTES},
+quarantined AS (
+    SELECT file_name, line_no, line,
+           CASE WHEN too_many_fields THEN 'too_many_fields' ELSE 'bad_number' END AS reason
+    FROM headers WHERE too_many_fields OR bad_number
+    UNION ALL
+    SELECT file_name, line_no, line, 'too_many_fields' FROM record_tokens WHERE len(tok) > {T.MAX_RECORD_FIELDS}
+    UNION ALL
+    SELECT file_name, line_no, line, 'bad_date' FROM header_merge
+    WHERE observation_id IN (SELECT observation_id FROM merged WHERE NOT ({REAL_DATE_SQL}))
+)"""
+
+# Lines a load leaves out, with the reason.
+QUARANTINE_BAD_LINES_SQL = f"""WITH {QUARANTINED_SQL_CTE}
+SELECT * FROM quarantined"""

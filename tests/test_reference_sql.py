@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from hydrocast import jobs
-from hydrocast.operators import climate, lines, model, observations, profiles, quality
+from hydrocast.operators import casts, climate, cruises, lines, model, observations, profiles, quality, quarantine
 from hydrocast.sources import stations
 
 CASES = {
@@ -25,6 +25,16 @@ CASES = {
     "orphan_profiles": quality.ORPHAN_PROFILES_SQL,
     "unknown_station_casts": quality.UNKNOWN_STATION_CASTS_SQL,
     "t_s_histogram": climate.T_S_HISTOGRAM_SQL,
+    "parse_headers": lines.PARSE_HEADERS_SQL,
+    "shifted_headers": lines.SHIFTED_HEADERS_SQL,
+    "validate_lines": lines.VALIDATE_LINES_SQL,
+    "quarantine_bad_lines": quarantine.QUARANTINE_BAD_LINES_SQL,
+    "line_kind_counts": jobs.LINE_KIND_COUNTS_SQL,
+    "observations_by_time": model.OBSERVATIONS_BY_TIME_SQL,
+    "count_rollup": model.COUNT_ROLLUP_SQL,
+    "distinct_dimensions": model.DISTINCT_DIMENSIONS_SQL,
+    "latest_cast_per_station": casts.LATEST_CAST_PER_STATION_SQL,
+    "cruise_summary": cruises.CRUISE_SUMMARY_SQL,
 }
 TABLES = ["ctd_lines", "file_deliveries", "station_catalog"]
 
