@@ -81,14 +81,18 @@ def dim_observations(lines: DataFrame) -> DataFrame:
     return derive_observations(merged_observations(lines))
 
 
-def bad_date_observations(lines: DataFrame) -> DataFrame:
-    """observation_id of casts whose merged year, month and day form no real date."""
-    merged = merged_observations(lines)
+def bad_date_casts(merged: DataFrame) -> DataFrame:
+    """observation_id of merged casts whose year, month and day form no real date."""
     return merged.filter(~is_real_date(F.col("year"), F.col("month"), F.col("day"))).select(
         "observation_id"
     )
 
 
+def bad_date_observations(lines: DataFrame) -> DataFrame:
+    """observation_id of casts whose merged year, month and day form no real date."""
+    return bad_date_casts(merged_observations(lines))
+
+
 # ----- the cast dimension in SQL (DuckDB), for cross-checking ---------------------
 REAL_DATE_SQL = (
     "year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL"

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from hydrocast.functions import text as T
 from hydrocast.operators.lines import (
-    CLASSIFIED_LINES_SQL_CTE, RECORDS_SQL_CTE, prepare_lines, split_headers, split_records, usable_headers,
+    BLANK, CLASSIFIED_LINES_SQL_CTE, HEADER, RECORDS_SQL_CTE, header_bad_number, observation_key, prepare_lines,
+    split_headers, split_records, usable_headers,
 )
 from hydrocast.operators.observations import CAST_MERGE_SQL_CTES, REAL_DATE_SQL, bad_date_observations
 
@@ -40,19 +41,42 @@ def line_quarantine(lines: DataFrame) -> DataFrame:
     return headers.unionByName(records)
 
 
-def date_quarantine(lines: DataFrame) -> DataFrame:
-    """Usable header lines of casts whose merged date is impossible."""
-    bad = bad_date_observations(lines)
+def quarantine_with_bad_casts(lines: DataFrame, bad_casts: DataFrame) -> DataFrame:
+    """All quarantined lines, given the casts whose merged date is impossible.
+
+    One pass over the text: header and record lines are tokenized once and
+    flagged on their own; header lines without a flag are then matched
+    against ``bad_casts`` (one small row per failing cast) by a left join.
+    """
+    prepared = prepare_lines(lines).filter(F.col("kind") != BLANK)
+    split = prepared.select(
+        "file_name", "line_no", "line", "kind", T.tokens_once(F.col("text")).alias("_tokens")
+    )
+    tokens = F.col("_tokens")
+    n = F.size(tokens)
+    header = F.col("kind") == HEADER
+    line_reason = (
+        F.when(header & (n > T.MAX_HEADER_FIELDS), F.lit("too_many_fields"))
+        .when(header & header_bad_number(tokens), F.lit("bad_number"))
+        .when(~header & (n > T.MAX_RECORD_FIELDS), F.lit("too_many_fields"))
+    )
+    flagged = split.select(
+        "file_name", "line_no", "line",
+        F.when(header, observation_key(T.token(tokens, 0), T.token(tokens, 1))).alias("observation_id"),
+        line_reason.alias("line_reason"),
+    ).filter(F.col("line_reason").isNotNull() | F.col("observation_id").isNotNull())
+    failing = bad_casts.select("observation_id", F.lit(True).alias("_bad_date"))
+    reason = F.coalesce(F.col("line_reason"), F.when(F.col("_bad_date"), F.lit("bad_date")))
     return (
-        usable_headers(lines)
-        .join(bad, "observation_id", "left_semi")
-        .select("file_name", "line_no", "line", F.lit("bad_date").alias("reason"))
+        flagged.join(failing, "observation_id", "left")
+        .select("file_name", "line_no", "line", reason.alias("reason"))
+        .filter(F.col("reason").isNotNull())
     )
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     """All quarantined lines with their reason; repeated input rows repeat."""
-    return line_quarantine(lines).unionByName(date_quarantine(lines))
+    return quarantine_with_bad_casts(lines, bad_date_observations(lines))
 
 
 # ----- quarantine in SQL (DuckDB), for cross-checking -------------------------------

@@ -16,10 +16,11 @@ from hydrocast.functions import text as T
 from hydrocast.functions.geo import is_real_date
 from hydrocast.operators.lines import BLANK, HEADER, RECORD, header_bad_number, prepare_lines, usable_headers
 from hydrocast.operators.observations import (
-    dim_observations, first_by_position, header_field_values, line_position,
+    bad_date_casts, derive_observations, first_by_position, header_field_values, line_position,
+    merged_observations,
 )
 from hydrocast.operators.profiles import fact_profiles
-from hydrocast.operators.quarantine import line_quarantine, quarantine_bad_lines
+from hydrocast.operators.quarantine import line_quarantine, quarantine_with_bad_casts
 from hydrocast.plans.store import TableStore, WrittenTable, new_version_id
 from hydrocast.sources.stations import dim_stations
 
@@ -53,12 +54,13 @@ def stamp_row_ids(facts: DataFrame, load_id: str | None = None) -> DataFrame:
     ).select("*", dup_rows.cast("bigint").alias("duplicate_profile_rows"))
 
 
-def build_tables(lines: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
+def build_tables(lines: DataFrame, catalog: DataFrame, merged_casts: DataFrame) -> dict[str, DataFrame]:
+    """The stored tables; ``merged_casts`` is the per-cast merge of header fields."""
     return {
         "dim_stations": dim_stations(catalog),
-        "dim_observations": dim_observations(lines),
+        "dim_observations": derive_observations(merged_casts),
         "fact_profiles": fact_profiles(lines),
-        "quarantine": quarantine_bad_lines(lines),
+        "quarantine": quarantine_with_bad_casts(lines, bad_date_casts(merged_casts)),
     }
 
 
@@ -104,7 +106,11 @@ def load_dataset(spark: SparkSession, lines: DataFrame, catalog: DataFrame, root
     load_id = load_id or new_version_id()
     written: list[WrittenTable] = []
     metrics: dict[str, dict] = {}
-    for name, df in build_tables(lines, catalog).items():
+    # The cast merge feeds both the cast table and the date quarantine; it is
+    # staged once (one row per cast) so the header lines are merged only once.
+    merge_table, _ = store.stage(load_id, "_cast_merge", merged_observations(lines))
+    merged_casts = spark.read.parquet(merge_table.path)
+    for name, df in build_tables(lines, catalog, merged_casts).items():
         extra = []
         if name in NULL_KEY_METRIC:
             extra.append(F.count_if(F.col(NULL_KEY_METRIC[name]).isNull()).alias("null_keys"))
