@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hydrocast.functions.geo import epoch_micros
 from hydrocast.operators.observations import OBSERVATIONS_SQL_CTE
+from hydrocast.operators.profiles import FACT_PROFILES_SQL_CTES
 
 STANDARD_PRESSURES = [10.0, 50.0, 100.0, 200.0, 500.0, 1000.0]
 MLD_REFERENCE_PRESSURE = 10.0
@@ -204,3 +205,27 @@ LATEST_CAST_PER_STATION_SQL = f"""WITH {OBSERVATIONS_SQL_CTE}
 SELECT station_id, observation_id, observed_at, latitude, longitude
 FROM observations WHERE observed_at IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY observed_at DESC, observation_id) = 1"""
+
+CAST_SUMMARY_SQL_CTES = f"""{FACT_PROFILES_SQL_CTES},
+surface AS (
+    SELECT observation_id, min(pressure) AS surface_pressure FROM facts
+    WHERE temperature IS NOT NULL AND pressure IS NOT NULL GROUP BY observation_id
+),
+summary AS (
+    SELECT f.observation_id, CAST(count(*) AS BIGINT) AS records, CAST(count(DISTINCT f.pressure) AS BIGINT) AS levels,
+           min(f.pressure) AS min_pressure, max(f.pressure) AS max_pressure,
+           avg(f.temperature) FILTER (WHERE f.pressure = s.surface_pressure) AS surface_temperature
+    FROM facts f LEFT JOIN surface s ON f.observation_id IS NOT DISTINCT FROM s.observation_id
+    GROUP BY f.observation_id
+)"""
+
+# Per cast: rows, distinct pressures, pressure range and mean surface temperature, in SQL (DuckDB).
+CAST_SUMMARY_SQL = f"""WITH {CAST_SUMMARY_SQL_CTES}
+SELECT * FROM summary"""
+
+# The ten casts that reached the greatest pressure, in SQL (DuckDB).
+DEEPEST_CASTS_TOP_SQL = f"""WITH {CAST_SUMMARY_SQL_CTES}
+SELECT CAST(row_number() OVER (ORDER BY max_pressure DESC, observation_id) AS INTEGER) AS place,
+       observation_id, max_pressure
+FROM summary WHERE observation_id IS NOT NULL AND max_pressure IS NOT NULL
+ORDER BY place LIMIT 10"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hydrocast.functions.geo import days_between
 from hydrocast.operators.profiles import fact_profiles
-from hydrocast.operators.quality import clean_headers
+from hydrocast.operators.lines import CLASSIFIED_LINES_SQL_CTE
+from hydrocast.operators.quality import CLEAN_HEADERS_SQL_CTES, clean_headers
 
 LATE_AFTER_DAYS = 365.0
 
@@ -74,3 +75,43 @@ def apply_revisions(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The measurement fact rebuilt without the lines of superseded files."""
     current = lines.join(superseded_files(deliveries), "file_name", "left_anti")
     return fact_profiles(current)
+
+
+# ----- delivery audits in SQL (DuckDB), for cross-checking --------------------------
+# Files delivered two or more times, with arrival span and stored line count.
+REDELIVERED_FILES_SQL = """SELECT r.file_name, deliveries, first_arrival, last_arrival,
+       CAST(coalesce(stored_lines, 0) AS BIGINT) AS stored_lines
+FROM (
+    SELECT file_name, CAST(count(*) AS BIGINT) AS deliveries,
+           min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival
+    FROM file_deliveries GROUP BY file_name HAVING count(*) >= 2
+) r
+LEFT JOIN (SELECT file_name, count(*) AS stored_lines FROM ctd_lines GROUP BY file_name) s
+    ON r.file_name = s.file_name"""
+
+LATE_SQL_CTES = f"""{CLASSIFIED_LINES_SQL_CTE},
+{CLEAN_HEADERS_SQL_CTES},
+last_casts AS (
+    SELECT file_name, max(line_time) AS last_cast_at FROM clean_headers
+    WHERE line_time IS NOT NULL GROUP BY file_name
+),
+late AS (
+    SELECT * FROM (
+        SELECT d.delivery_id, d.file_name, l.last_cast_at, d.arrived_at,
+               CAST(date_diff('microsecond', l.last_cast_at, d.arrived_at) AS DOUBLE) / 86400000000.0::DOUBLE
+                   AS lag_days
+        FROM file_deliveries d JOIN last_casts l ON d.file_name = l.file_name
+    ) WHERE lag_days > {LATE_AFTER_DAYS}
+)"""
+
+# Deliveries arriving more than a year after the last cast in their file.
+LATE_DELIVERIES_SQL = f"""WITH {LATE_SQL_CTES}
+SELECT delivery_id, file_name, last_cast_at, arrived_at, lag_days FROM late"""
+
+# Per sender: deliveries, distinct files, late arrivals and arrival span.
+SENDER_DELIVERY_SUMMARY_SQL = f"""WITH {LATE_SQL_CTES}
+SELECT d.sender, CAST(count(*) AS BIGINT) AS deliveries, CAST(count(DISTINCT d.file_name) AS BIGINT) AS files,
+       CAST(count(l.delivery_id) AS BIGINT) AS late,
+       min(d.arrived_at) AS first_arrival, max(d.arrived_at) AS last_arrival
+FROM file_deliveries d LEFT JOIN late l ON d.delivery_id = l.delivery_id
+GROUP BY d.sender"""

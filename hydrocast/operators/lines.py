@@ -212,7 +212,7 @@ RECORDS_SQL_CTE = f"""record_tokens AS (
     FROM classified WHERE kind = 'record'
 ),
 records AS (
-    SELECT file_name, line_no, tok[1] AS cruise, tok[2] AS station,
+    SELECT file_name, line_no, line, tok[1] AS cruise, tok[2] AS station,
            {sql_number('tok[3]')} AS pressure,
            {sql_number('tok[4]')} AS temperature,
            {sql_number('tok[5]')} AS salinity,

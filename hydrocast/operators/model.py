@@ -203,3 +203,23 @@ GROUP BY ROLLUP (year, station_id)"""
 # Distinct (station, cast) pairs of the fact.
 DISTINCT_DIMENSIONS_SQL = f"""WITH {FACT_PROFILES_SQL_CTES}
 SELECT DISTINCT station, observation_id FROM facts"""
+
+# Stations ordered by depth (deepest first, unknown depth last): skip 2, return 5.
+ORDER_LIMIT_MEMBERS_SQL = """SELECT CAST(row_number() OVER (ORDER BY depth DESC NULLS LAST, station_id) AS INTEGER) AS place,
+       station_id, depth
+FROM (SELECT station_id, depth FROM station_catalog ORDER BY depth DESC NULLS LAST, station_id LIMIT 5 OFFSET 2)"""
+
+# Casts per station in 2000-2009 at latitude 35 or more.
+FILTER_MEMBERS_SQL = f"""WITH {OBSERVATIONS_SQL_CTE}
+SELECT station_id, CAST(count(*) AS BIGINT) AS casts FROM observations
+WHERE observed_at >= TIMESTAMP '2000-01-01 00:00:00' AND observed_at < TIMESTAMP '2010-01-01 00:00:00'
+  AND latitude >= 35.0
+GROUP BY station_id"""
+
+# Casts per station and decade, one column per decade 1980-2020.
+STATION_YEAR_PIVOT_SQL = f"""WITH {OBSERVATIONS_SQL_CTE}
+SELECT station_id,
+       {", ".join(f"CAST(count(*) FILTER (WHERE decade = {d}) AS BIGINT) AS d{d}" for d in DECADES)}
+FROM (SELECT station_id, year(observed_at) // 10 * 10 AS decade FROM observations
+      WHERE year(observed_at) BETWEEN {DECADES[0]} AND {DECADES[-1] + 9})
+GROUP BY station_id"""

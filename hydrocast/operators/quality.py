@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrocast.functions import text as T
-from hydrocast.operators.lines import usable_headers
-from hydrocast.operators.observations import CAST_MERGE_SQL_CTES, OBSERVATIONS_SQL_CTE, bad_date_observations
+from hydrocast.operators.lines import CLASSIFIED_LINES_SQL_CTE, RECORDS_SQL_CTE, usable_headers
+from hydrocast.operators.observations import (
+    CAST_MERGE_SQL_CTES, OBSERVATIONS_SQL_CTE, REAL_DATE_SQL, bad_date_observations,
+)
 from hydrocast.operators.profiles import FACT_COLUMNS, FACT_PROFILES_SQL_CTES
 
 KEY_CONTRACTS = [
@@ -179,3 +181,35 @@ GROUP BY f.observation_id"""
 UNKNOWN_STATION_CASTS_SQL = f"""WITH {OBSERVATIONS_SQL_CTE}
 SELECT observation_id, station_id, observed_at FROM observations
 WHERE station_id IS NULL OR station_id NOT IN (SELECT station_id FROM station_catalog)"""
+
+# Header lines that no quarantine rule removes, each timed on its own fields.
+CLEAN_HEADERS_SQL_CTES = f"""{CAST_MERGE_SQL_CTES},
+clean_headers AS (
+    SELECT file_name, line_no, line, observation_id, station,
+           CASE WHEN {REAL_DATE_SQL}
+                THEN make_timestamp(year, month, day, 0, 0, 0) + to_hours(hour) + to_minutes(minute) END
+               AS line_time
+    FROM header_merge
+    WHERE observation_id NOT IN (SELECT observation_id FROM merged WHERE NOT ({REAL_DATE_SQL}))
+)"""
+
+# Casts described by two or more usable header lines, with their time spread.
+REPEAT_CASTS_SQL = f"""WITH {CLASSIFIED_LINES_SQL_CTE},
+{CLEAN_HEADERS_SQL_CTES}
+SELECT observation_id, CAST(count(*) AS BIGINT) AS headers, CAST(count(DISTINCT file_name) AS BIGINT) AS files,
+       min(line_time) AS first_time, max(line_time) AS last_time
+FROM clean_headers GROUP BY observation_id HAVING count(*) >= 2"""
+
+# Per file and cast, record pressures that do not exceed the previous record's.
+NON_MONOTONIC_PRESSURE_SQL = f"""WITH {CLASSIFIED_LINES_SQL_CTE},
+{RECORDS_SQL_CTE},
+pressures AS (
+    SELECT DISTINCT file_name, line_no, line, cruise || '_' || station AS observation_id, pressure FROM records
+),
+ordered AS (
+    SELECT file_name, observation_id, pressure,
+           lag(pressure) OVER (PARTITION BY file_name, observation_id ORDER BY line_no) AS previous
+    FROM pressures WHERE observation_id IS NOT NULL AND pressure IS NOT NULL
+)
+SELECT file_name, observation_id, CAST(count(*) AS BIGINT) AS breaks
+FROM ordered WHERE pressure <= previous GROUP BY file_name, observation_id"""

@@ -8,7 +8,9 @@ import duckdb
 import pytest
 
 from hydrocast import jobs
-from hydrocast.operators import casts, climate, cruises, lines, model, observations, profiles, quality, quarantine
+from hydrocast.operators import (
+    casts, climate, cruises, deliveries, lines, model, observations, profiles, quality, quarantine,
+)
 from hydrocast.sources import stations
 
 CASES = {
@@ -35,6 +37,16 @@ CASES = {
     "distinct_dimensions": model.DISTINCT_DIMENSIONS_SQL,
     "latest_cast_per_station": casts.LATEST_CAST_PER_STATION_SQL,
     "cruise_summary": cruises.CRUISE_SUMMARY_SQL,
+    "cast_summary": casts.CAST_SUMMARY_SQL,
+    "deepest_casts_top": casts.DEEPEST_CASTS_TOP_SQL,
+    "order_limit_members": model.ORDER_LIMIT_MEMBERS_SQL,
+    "filter_members": model.FILTER_MEMBERS_SQL,
+    "station_year_pivot": model.STATION_YEAR_PIVOT_SQL,
+    "repeat_casts": quality.REPEAT_CASTS_SQL,
+    "non_monotonic_pressure": quality.NON_MONOTONIC_PRESSURE_SQL,
+    "redelivered_files": deliveries.REDELIVERED_FILES_SQL,
+    "late_deliveries": deliveries.LATE_DELIVERIES_SQL,
+    "sender_delivery_summary": deliveries.SENDER_DELIVERY_SUMMARY_SQL,
 }
 TABLES = ["ctd_lines", "file_deliveries", "station_catalog"]
 
