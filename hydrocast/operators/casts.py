@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrocast.functions.geo import epoch_micros
-from hydrocast.operators.observations import OBSERVATIONS_SQL_CTE
+from hydrocast.operators.observations import CAST_MERGE_SQL_CTES, OBSERVATIONS_SQL_CTE
 from hydrocast.operators.profiles import FACT_PROFILES_SQL_CTES
 
 STANDARD_PRESSURES = [10.0, 50.0, 100.0, 200.0, 500.0, 1000.0]
@@ -229,3 +229,26 @@ SELECT CAST(row_number() OVER (ORDER BY max_pressure DESC, observation_id) AS IN
        observation_id, max_pressure
 FROM summary WHERE observation_id IS NOT NULL AND max_pressure IS NOT NULL
 ORDER BY place LIMIT 10"""
+
+# Each dated cast's readings at its least pressure (means of the rows there), in SQL (DuckDB).
+SURFACE_READINGS_SQL = f"""WITH {FACT_PROFILES_SQL_CTES},
+{CAST_MERGE_SQL_CTES},
+surface AS (
+    SELECT observation_id, min(pressure) AS pressure FROM facts WHERE pressure IS NOT NULL GROUP BY observation_id
+)
+SELECT s.observation_id, o.observed_at, s.pressure,
+       sum(f.temperature) / count(f.temperature) AS temperature,
+       sum(f.salinity) / count(f.salinity) AS salinity,
+       sum(f.density) / count(f.density) AS density
+FROM surface s
+JOIN observations o ON s.observation_id = o.observation_id
+JOIN facts f ON f.observation_id = s.observation_id AND f.pressure = s.pressure
+GROUP BY s.observation_id, o.observed_at, s.pressure"""
+
+# Per year, the cast with the warmest surface temperature (ties: least id), in SQL (DuckDB).
+WARMEST_SURFACE_PER_YEAR_SQL = f"""WITH {CAST_SUMMARY_SQL_CTES},
+{CAST_MERGE_SQL_CTES}
+SELECT CAST(year(o.observed_at) AS INTEGER) AS year, s.observation_id, s.surface_temperature
+FROM summary s JOIN observations o ON s.observation_id = o.observation_id
+WHERE s.surface_temperature IS NOT NULL AND o.observed_at IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY year(o.observed_at) ORDER BY s.surface_temperature DESC, s.observation_id) = 1"""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrocast.functions.geo import great_circle_km, hours_between
-from hydrocast.operators.observations import CAST_MERGE_SQL_CTES
+from hydrocast.operators.observations import CAST_MERGE_SQL_CTES, OBSERVATIONS_SQL_CTE
 from hydrocast.operators.ordering import ordered_chunks
 from hydrocast.operators.profiles import FACT_PROFILES_SQL_CTES
 from hydrocast.sources.stations import nominal_positions
@@ -161,3 +161,13 @@ cruise_casts AS (
 cruise_records AS (SELECT cruise, count(*) AS records FROM facts GROUP BY cruise)
 SELECT c.cruise, casts, stations, first_cast, last_cast, CAST(coalesce(records, 0) AS BIGINT) AS records
 FROM cruise_casts c LEFT JOIN cruise_records r ON c.cruise = r.cruise"""
+
+# Hours since the previous cast of the same cruise, in SQL (DuckDB).
+CAST_TIME_GAPS_SQL = f"""WITH {OBSERVATIONS_SQL_CTE}
+SELECT observation_id, cruise,
+       lag(observation_id) OVER w AS prev_observation_id,
+       CAST(date_diff('microsecond', lag(observed_at) OVER w, observed_at) AS DOUBLE) / 3600000000.0::DOUBLE
+           AS gap_hours
+FROM (SELECT observation_id, split_part(observation_id, '_', 1) AS cruise, observed_at
+      FROM observations WHERE observed_at IS NOT NULL)
+WINDOW w AS (PARTITION BY cruise ORDER BY observed_at, observation_id)"""

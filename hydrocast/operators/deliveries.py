@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hydrocast.functions.geo import days_between
 from hydrocast.operators.profiles import fact_profiles
-from hydrocast.operators.lines import CLASSIFIED_LINES_SQL_CTE
+from hydrocast.operators.lines import CLASSIFIED_LINES_SQL_CTE, RECORDS_SQL_CTE, classified_lines_sql_cte
+from hydrocast.operators.profiles import FACT_COLUMNS_SQL, FACTS_SQL_CTE
 from hydrocast.operators.quality import CLEAN_HEADERS_SQL_CTES, clean_headers
 
 LATE_AFTER_DAYS = 365.0
@@ -115,3 +116,23 @@ SELECT d.sender, CAST(count(*) AS BIGINT) AS deliveries, CAST(count(DISTINCT d.f
        min(d.arrived_at) AS first_arrival, max(d.arrived_at) AS last_arrival
 FROM file_deliveries d LEFT JOIN late l ON d.delivery_id = l.delivery_id
 GROUP BY d.sender"""
+
+# The fact without the lines of superseded files.
+APPLY_REVISIONS_SQL = f"""WITH current_lines AS (
+    SELECT * FROM ctd_lines
+    WHERE file_name NOT IN (SELECT supersedes FROM file_deliveries WHERE supersedes IS NOT NULL)
+),
+{classified_lines_sql_cte("current_lines")},
+{RECORDS_SQL_CTE},
+{FACTS_SQL_CTE}
+SELECT {FACT_COLUMNS_SQL} FROM facts"""
+
+# One row per file: its first delivery (least arrival, then least delivery_id).
+FIRST_DELIVERIES_SQL = """SELECT delivery_id, file_name, cruise, sender, arrived_at, supersedes
+FROM file_deliveries
+QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY arrived_at, delivery_id) = 1"""
+
+# Deliveries, files and senders per calendar day of arrival.
+DAILY_DELIVERIES_SQL = """SELECT CAST(arrived_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS deliveries,
+       CAST(count(DISTINCT file_name) AS BIGINT) AS files, CAST(count(DISTINCT sender) AS BIGINT) AS senders
+FROM file_deliveries GROUP BY 1"""

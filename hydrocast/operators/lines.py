@@ -199,14 +199,19 @@ def sql_bad_number(tok: str) -> str:
     )
 
 
-CLASSIFIED_LINES_SQL_CTE = f"""classified AS (
+def classified_lines_sql_cte(source: str = "ctd_lines") -> str:
+    """SQL CTE ``classified``: every line of ``source`` with its text and kind."""
+    return f"""classified AS (
     SELECT file_name, line_no, line, text,
            CASE WHEN NOT regexp_matches(text, '{SQL_NON_SPACE}') THEN 'blank'
                 WHEN regexp_matches(text, '{SQL_HEADER_PATTERN}') THEN 'header'
                 ELSE 'record' END AS kind
-    FROM (SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS text FROM ctd_lines)
+    FROM (SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS text FROM {source})
 )"""
 
+
+CLASSIFIED_LINES_SQL_CTE = classified_lines_sql_cte()
+
 RECORDS_SQL_CTE = f"""record_tokens AS (
     SELECT file_name, line_no, line, regexp_extract_all(text, '{SQL_NON_SPACE}+') AS tok
     FROM classified WHERE kind = 'record'

@@ -223,3 +223,7 @@ SELECT station_id,
 FROM (SELECT station_id, year(observed_at) // 10 * 10 AS decade FROM observations
       WHERE year(observed_at) BETWEEN {DECADES[0]} AND {DECADES[-1] + 9})
 GROUP BY station_id"""
+
+# Stored cast rows with the default members.
+SELECT_DIMENSIONS_SQL = f"""WITH {OBSERVATIONS_SQL_CTE}
+SELECT observation_id, station_id, observed_at FROM observations"""

@@ -47,7 +47,7 @@ def fact_profiles(lines: DataFrame) -> DataFrame:
 # The fact in SQL (DuckDB), for cross-checking: DuckDB writes a double as the
 # shortest decimal that reads back exactly, like ``float_text`` here.
 FACTS_SQL_CTE = """facts AS (
-    SELECT cruise, station, pressure, temperature, salinity, potential_temp, density,
+    SELECT file_name, line_no, cruise, station, pressure, temperature, salinity, potential_temp, density,
            cruise || '_' || station AS observation_id,
            md5(coalesce(cruise || '_' || station, 'None') || '_'
                || coalesce(CAST(pressure AS VARCHAR), 'None')) AS profile_id
@@ -58,6 +58,8 @@ FACT_PROFILES_SQL_CTES = f"""{CLASSIFIED_LINES_SQL_CTE},
 {RECORDS_SQL_CTE},
 {FACTS_SQL_CTE}"""
 
+FACT_COLUMNS_SQL = ", ".join(FACT_COLUMNS)
+
 # Measurement fact built from ctd_lines: one row per record line.
 FACT_PROFILES_SQL = f"""WITH {FACT_PROFILES_SQL_CTES}
-SELECT * FROM facts"""
+SELECT {FACT_COLUMNS_SQL} FROM facts"""

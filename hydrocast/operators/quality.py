@@ -10,7 +10,7 @@ from hydrocast.operators.lines import CLASSIFIED_LINES_SQL_CTE, RECORDS_SQL_CTE,
 from hydrocast.operators.observations import (
     CAST_MERGE_SQL_CTES, OBSERVATIONS_SQL_CTE, REAL_DATE_SQL, bad_date_observations,
 )
-from hydrocast.operators.profiles import FACT_COLUMNS, FACT_PROFILES_SQL_CTES
+from hydrocast.operators.profiles import FACT_COLUMNS, FACT_COLUMNS_SQL, FACT_PROFILES_SQL_CTES
 
 KEY_CONTRACTS = [
     ("dim_stations", "station_id"),
@@ -213,3 +213,29 @@ ordered AS (
 )
 SELECT file_name, observation_id, CAST(count(*) AS BIGINT) AS breaks
 FROM ordered WHERE pressure <= previous GROUP BY file_name, observation_id"""
+
+# Null and repeated keys of the three tables.
+CHECK_KEYS_SQL = f"""WITH {FACT_PROFILES_SQL_CTES},
+{CAST_MERGE_SQL_CTES},
+keyed AS (
+    SELECT 'dim_stations' AS table_name, 'station_id' AS key_column, station_id AS k FROM station_catalog
+    UNION ALL SELECT 'dim_observations', 'observation_id', observation_id FROM observations
+    UNION ALL SELECT 'fact_profiles', 'profile_id', profile_id FROM facts
+),
+per_key AS (
+    SELECT table_name, key_column, k, count(*) AS n FROM keyed WHERE k IS NOT NULL GROUP BY ALL
+),
+nulls AS (
+    SELECT table_name, key_column, count(*) FILTER (WHERE k IS NULL) AS v FROM keyed GROUP BY ALL
+),
+repeats AS (
+    SELECT table_name, key_column, count(*) FILTER (WHERE n > 1) AS v FROM per_key GROUP BY ALL
+)
+SELECT table_name, key_column, 'null_values' AS check_kind, CAST(v AS BIGINT) AS violations FROM nulls
+UNION ALL
+SELECT table_name, key_column, 'repeated_values', CAST(v AS BIGINT) FROM repeats"""
+
+# One fact row per profile hash: the one from the earliest line.
+DEDUPLICATE_PROFILES_SQL = f"""WITH {FACT_PROFILES_SQL_CTES}
+SELECT {FACT_COLUMNS_SQL}, file_name, line_no FROM facts
+QUALIFY row_number() OVER (PARTITION BY profile_id ORDER BY file_name, line_no) = 1"""

@@ -97,3 +97,7 @@ quarantined AS (
 # Lines a load leaves out, with the reason.
 QUARANTINE_BAD_LINES_SQL = f"""WITH {QUARANTINED_SQL_CTE}
 SELECT * FROM quarantined"""
+
+# Quarantined lines counted per file.
+QUARANTINED_PER_FILE_SQL = f"""WITH {QUARANTINED_SQL_CTE}
+SELECT file_name, CAST(count(*) AS BIGINT) AS quarantined FROM quarantined GROUP BY file_name"""

@@ -47,6 +47,12 @@ CASES = {
     "redelivered_files": deliveries.REDELIVERED_FILES_SQL,
     "late_deliveries": deliveries.LATE_DELIVERIES_SQL,
     "sender_delivery_summary": deliveries.SENDER_DELIVERY_SUMMARY_SQL,
+    "apply_revisions": deliveries.APPLY_REVISIONS_SQL,
+    "check_keys": quality.CHECK_KEYS_SQL,
+    "deduplicate_profiles": quality.DEDUPLICATE_PROFILES_SQL,
+    "surface_readings": casts.SURFACE_READINGS_SQL,
+    "warmest_surface_per_year": casts.WARMEST_SURFACE_PER_YEAR_SQL,
+    "cast_time_gaps": cruises.CAST_TIME_GAPS_SQL,
 }
 TABLES = ["ctd_lines", "file_deliveries", "station_catalog"]
 
@@ -75,3 +81,25 @@ def test_job_matches_sql(spark, data_root, folder, name):
     got = Counter(tuple(rounded(v) for v in r) for r in df.collect())
     want = Counter(tuple(rounded(v) for v in r) for r in expected)
     assert got == want, (list((got - want).items())[:3], list((want - got).items())[:3])
+
+
+# Streams and stored-table reads end in the same result as their batch definitions.
+SLOW_CASES = {
+    "select_dimensions": model.SELECT_DIMENSIONS_SQL,
+    "stream_fact_profiles": profiles.FACT_PROFILES_SQL,
+    "stream_dim_observations": observations.DIM_OBSERVATIONS_SQL,
+    "stream_quarantine_monitor": quarantine.QUARANTINED_PER_FILE_SQL,
+    "stream_daily_deliveries": deliveries.DAILY_DELIVERIES_SQL,
+    "stream_dedup_deliveries": deliveries.FIRST_DELIVERIES_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(SLOW_CASES))
+def test_stream_and_store_jobs_match_sql(spark, data_root, name):
+    path = os.path.join(data_root, "sf0.001")
+    columns, expected = run_sql(path, SLOW_CASES[name])
+    df = getattr(jobs, name)(spark, path)
+    assert df.columns == columns
+    got = Counter(tuple(rounded(v) for v in r) for r in df.collect())
+    want = Counter(tuple(rounded(v) for v in r) for r in expected)
+    assert got == want, (list((got - want).items())[:3], list((want - got).items())[:3])
