@@ -252,3 +252,78 @@ SELECT CAST(year(o.observed_at) AS INTEGER) AS year, s.observation_id, s.surface
 FROM summary s JOIN observations o ON s.observation_id = o.observation_id
 WHERE s.surface_temperature IS NOT NULL AND o.observed_at IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY year(o.observed_at) ORDER BY s.surface_temperature DESC, s.observation_id) = 1"""
+
+# ----- profile levels in SQL (DuckDB), for cross-checking ---------------------------
+TEMPERATURE_LEVELS_SQL_CTE = """temperature_levels AS (
+    SELECT observation_id, pressure, avg(temperature) AS temperature FROM facts
+    WHERE observation_id IS NOT NULL AND pressure IS NOT NULL AND temperature IS NOT NULL
+    GROUP BY observation_id, pressure
+)"""
+
+
+def interpolated_sql_cte(name: str, targets: list[float]) -> str:
+    """SQL CTE ``name``: temperature_levels interpolated linearly at the target pressures."""
+    values = ", ".join(str(float(p)) for p in targets)
+    return f"""{name} AS (
+    SELECT b.observation_id, b.std_pressure,
+           CASE WHEN b.p_lo = b.std_pressure THEN lo.temperature
+                ELSE lo.temperature + (hi.temperature - lo.temperature) * (b.std_pressure - b.p_lo)
+                     / (b.p_hi - b.p_lo) END AS temperature
+    FROM (
+        SELECT observation_id, std_pressure,
+               max(pressure) FILTER (WHERE pressure <= std_pressure) AS p_lo,
+               min(pressure) FILTER (WHERE pressure >= std_pressure) AS p_hi
+        FROM (SELECT observation_id, pressure, unnest(CAST([{values}] AS DOUBLE[])) AS std_pressure
+              FROM temperature_levels)
+        GROUP BY observation_id, std_pressure
+    ) b
+    JOIN temperature_levels lo ON lo.observation_id = b.observation_id AND lo.pressure = b.p_lo
+    JOIN temperature_levels hi ON hi.observation_id = b.observation_id AND hi.pressure = b.p_hi
+)"""
+
+
+STANDARD_LEVELS_SQL_CTES = f"""{FACT_PROFILES_SQL_CTES},
+{TEMPERATURE_LEVELS_SQL_CTE},
+{interpolated_sql_cte("standard_levels", STANDARD_PRESSURES)}"""
+
+# Each cast's temperature interpolated to the standard pressures.
+STANDARD_LEVEL_TEMPERATURES_SQL = f"""WITH {STANDARD_LEVELS_SQL_CTES}
+SELECT observation_id, std_pressure, temperature FROM standard_levels"""
+
+# Shallowest level below 10 dbar more than 0.2 degrees from the 10-dbar temperature.
+MIXED_LAYER_DEPTH_SQL = f"""WITH {FACT_PROFILES_SQL_CTES},
+{TEMPERATURE_LEVELS_SQL_CTE},
+{interpolated_sql_cte("reference", [MLD_REFERENCE_PRESSURE])}
+SELECT r.observation_id, r.temperature AS t10,
+       min(l.pressure) FILTER (WHERE l.pressure > {MLD_REFERENCE_PRESSURE}
+                               AND abs(l.temperature - r.temperature) > {MLD_THRESHOLD}) AS mld_pressure
+FROM reference r JOIN temperature_levels l ON l.observation_id = r.observation_id
+GROUP BY r.observation_id, r.temperature"""
+
+# Casts with adjacent density levels where the deeper one is lighter by more than 0.03.
+DENSITY_INVERSIONS_SQL = f"""WITH {FACT_PROFILES_SQL_CTES},
+density_levels AS (
+    SELECT observation_id, pressure, avg(density) AS density FROM facts
+    WHERE observation_id IS NOT NULL AND pressure IS NOT NULL AND density IS NOT NULL
+    GROUP BY observation_id, pressure
+),
+flagged AS (
+    SELECT observation_id,
+           lag(density) OVER (PARTITION BY observation_id ORDER BY pressure) - density > {INVERSION_THRESHOLD}
+               AS inverted
+    FROM density_levels
+)
+SELECT observation_id, CAST(count(*) AS BIGINT) AS levels, CAST(count(*) FILTER (WHERE inverted) AS BIGINT) AS inversions
+FROM flagged GROUP BY observation_id HAVING count(*) FILTER (WHERE inverted) > 0"""
+
+# Deepest pressure of each cast over its station's charted depth.
+BOTTOM_REACH_FRACTION_SQL = f"""WITH {FACT_PROFILES_SQL_CTES},
+{CAST_MERGE_SQL_CTES},
+deepest AS (
+    SELECT observation_id, max(pressure) AS max_pressure FROM facts WHERE pressure IS NOT NULL GROUP BY observation_id
+)
+SELECT o.observation_id, o.station_id, d.max_pressure, c.depth, d.max_pressure / c.depth AS reach
+FROM observations o
+JOIN deepest d ON d.observation_id = o.observation_id
+JOIN station_catalog c ON c.station_id = o.station_id
+WHERE c.depth IS NOT NULL AND c.depth <> 0"""

@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydrocast.functions.geo import great_circle_km, hours_between
+from hydrocast.functions.geo import EARTH_RADIUS_KM, great_circle_km, hours_between
+from hydrocast.operators.lines import CLASSIFIED_LINES_SQL_CTE
 from hydrocast.operators.observations import CAST_MERGE_SQL_CTES, OBSERVATIONS_SQL_CTE
 from hydrocast.operators.ordering import ordered_chunks
 from hydrocast.operators.profiles import FACT_PROFILES_SQL_CTES
+from hydrocast.operators.quality import CLEAN_HEADERS_SQL_CTES
 from hydrocast.sources.stations import nominal_positions
 
 VISIT_GAP_HOURS = 12.0
@@ -171,3 +173,44 @@ SELECT observation_id, cruise,
 FROM (SELECT observation_id, split_part(observation_id, '_', 1) AS cruise, observed_at
       FROM observations WHERE observed_at IS NOT NULL)
 WINDOW w AS (PARTITION BY cruise ORDER BY observed_at, observation_id)"""
+
+# Distance of each cast from its station's nominal position, in SQL (DuckDB).
+POSITION_OFFSET_FROM_STATION_SQL = f"""WITH {OBSERVATIONS_SQL_CTE},
+nominal AS (
+    SELECT station_id,
+           lat_deg + CASE WHEN isfinite(lat_min) THEN lat_min END / 60.0 AS lat2,
+           lon_deg + CASE WHEN isfinite(lon_min) THEN lon_min END / 60.0 AS lon2
+    FROM station_catalog
+),
+pairs AS (
+    SELECT o.observation_id, o.station_id, radians(o.latitude) AS p1, radians(n.lat2) AS p2,
+           radians(n.lat2) - radians(o.latitude) AS dlat, radians(n.lon2) - radians(o.longitude) AS dlon
+    FROM observations o JOIN nominal n ON o.station_id = n.station_id
+    WHERE o.latitude IS NOT NULL AND o.longitude IS NOT NULL AND n.lat2 IS NOT NULL AND n.lon2 IS NOT NULL
+)
+SELECT observation_id, station_id,
+       {2.0 * EARTH_RADIUS_KM} * asin(sqrt(least(greatest(
+           pow(sin(dlat / 2), 2) + cos(p1) * cos(p2) * pow(sin(dlon / 2), 2), 0.0), 1.0))) AS offset_km
+FROM pairs"""
+
+# Chains of header events at a station no more than 12 hours apart, in SQL (DuckDB).
+STATION_VISIT_GROUPS_SQL = f"""WITH {CLASSIFIED_LINES_SQL_CTE},
+{CLEAN_HEADERS_SQL_CTES},
+events AS (
+    SELECT DISTINCT station AS station_id, observation_id, line_time AS t FROM clean_headers
+    WHERE line_time IS NOT NULL
+),
+starts AS (
+    SELECT *, CASE WHEN lag(t) OVER w IS NULL
+                     OR CAST(date_diff('microsecond', lag(t) OVER w, t) AS DOUBLE) / 3600000000.0 > {VISIT_GAP_HOURS}
+                   THEN 1 ELSE 0 END AS new_visit
+    FROM events WINDOW w AS (PARTITION BY station_id ORDER BY t, observation_id)
+),
+numbered AS (
+    SELECT *, sum(new_visit) OVER (PARTITION BY station_id ORDER BY t, observation_id
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit
+    FROM starts
+)
+SELECT station_id, min(t) AS visit_start, max(t) AS visit_end, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(DISTINCT split_part(observation_id, '_', 1)) AS BIGINT) AS cruises
+FROM numbered GROUP BY station_id, visit"""

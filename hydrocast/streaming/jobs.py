@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrocast.functions.text import HEADER_FIELDS
-from hydrocast.operators.lines import usable_headers
+from hydrocast.operators.lines import CLASSIFIED_LINES_SQL_CTE, usable_headers
 from hydrocast.operators.observations import DIM_OBSERVATION_COLUMNS
 from hydrocast.operators.profiles import fact_profiles
+from hydrocast.operators.quality import CLEAN_HEADERS_SQL_CTES
 from hydrocast.operators.quarantine import line_quarantine
 from hydrocast.plans.incremental import cast_state_rows, merge_cast_state, published_casts
 from hydrocast.sources.tables import CTD_LINES, FILE_DELIVERIES, table_path
@@ -215,4 +216,14 @@ def deliveries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return survey_table_stream(spark, data_dir, FILE_DELIVERIES)
 
 
-__all__ = ["HEADER_FIELDS", "deliveries_stream", "lines_stream", "stream_table"]
+
+# Usable, timed header lines per six-hour window of cast time, in SQL (DuckDB):
+# the final result of the windowed stream.
+HEADERS_BY_WINDOW_SQL = f"""WITH {CLASSIFIED_LINES_SQL_CTE},
+{CLEAN_HEADERS_SQL_CTES}
+SELECT date_trunc('day', line_time) + to_hours(hour(line_time) // {WINDOW_HOURS} * {WINDOW_HOURS}) AS window_start,
+       CAST(count(*) AS BIGINT) AS headers
+FROM clean_headers WHERE line_time IS NOT NULL GROUP BY 1"""
+
+
+__all__ = ["HEADER_FIELDS", "HEADERS_BY_WINDOW_SQL", "deliveries_stream", "lines_stream", "stream_table"]

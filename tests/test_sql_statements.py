@@ -12,6 +12,7 @@ from hydrocast.operators import (
     casts, climate, cruises, deliveries, lines, model, observations, profiles, quality, quarantine,
 )
 from hydrocast.sources import stations
+from hydrocast.streaming import jobs as streaming
 
 CASES = {
     "classify_lines": lines.CLASSIFY_LINES_SQL,
@@ -53,6 +54,14 @@ CASES = {
     "surface_readings": casts.SURFACE_READINGS_SQL,
     "warmest_surface_per_year": casts.WARMEST_SURFACE_PER_YEAR_SQL,
     "cast_time_gaps": cruises.CAST_TIME_GAPS_SQL,
+    "standard_level_temperatures": casts.STANDARD_LEVEL_TEMPERATURES_SQL,
+    "mixed_layer_depth": casts.MIXED_LAYER_DEPTH_SQL,
+    "density_inversions": casts.DENSITY_INVERSIONS_SQL,
+    "bottom_reach_fraction": casts.BOTTOM_REACH_FRACTION_SQL,
+    "level_median_temperature": climate.LEVEL_MEDIAN_TEMPERATURE_SQL,
+    "gridded_monthly_means": climate.GRIDDED_MONTHLY_MEANS_SQL,
+    "position_offset_from_station": cruises.POSITION_OFFSET_FROM_STATION_SQL,
+    "station_visit_groups": cruises.STATION_VISIT_GROUPS_SQL,
 }
 TABLES = ["ctd_lines", "file_deliveries", "station_catalog"]
 
@@ -91,6 +100,7 @@ SLOW_CASES = {
     "stream_quarantine_monitor": quarantine.QUARANTINED_PER_FILE_SQL,
     "stream_daily_deliveries": deliveries.DAILY_DELIVERIES_SQL,
     "stream_dedup_deliveries": deliveries.FIRST_DELIVERIES_SQL,
+    "stream_casts_by_window": streaming.HEADERS_BY_WINDOW_SQL,
 }
 
 
