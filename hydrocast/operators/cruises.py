@@ -214,3 +214,18 @@ numbered AS (
 SELECT station_id, min(t) AS visit_start, max(t) AS visit_end, CAST(count(*) AS BIGINT) AS events,
        CAST(count(DISTINCT split_part(observation_id, '_', 1)) AS BIGINT) AS cruises
 FROM numbered GROUP BY station_id, visit"""
+
+# Great-circle distance covered between successive casts of each cruise, in SQL (DuckDB).
+CRUISE_TRACK_LENGTH_SQL = f"""WITH {OBSERVATIONS_SQL_CTE},
+legs AS (
+    SELECT cruise, radians(lag(latitude) OVER w) AS p1, radians(latitude) AS p2,
+           radians(latitude) - radians(lag(latitude) OVER w) AS dlat,
+           radians(longitude) - radians(lag(longitude) OVER w) AS dlon
+    FROM (SELECT split_part(observation_id, '_', 1) AS cruise, * FROM observations
+          WHERE observed_at IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL)
+    WINDOW w AS (PARTITION BY cruise ORDER BY observed_at, observation_id)
+)
+SELECT cruise, CAST(count(*) AS BIGINT) AS casts_used,
+       coalesce(sum({2.0 * EARTH_RADIUS_KM} * asin(sqrt(least(greatest(
+           pow(sin(dlat / 2), 2) + cos(p1) * cos(p2) * pow(sin(dlon / 2), 2), 0.0), 1.0)))), 0.0) AS track_km
+FROM legs GROUP BY cruise"""

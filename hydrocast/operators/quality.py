@@ -239,3 +239,12 @@ SELECT table_name, key_column, 'repeated_values', CAST(v AS BIGINT) FROM repeats
 DEDUPLICATE_PROFILES_SQL = f"""WITH {FACT_PROFILES_SQL_CTES}
 SELECT {FACT_COLUMNS_SQL}, file_name, line_no FROM facts
 QUALIFY row_number() OVER (PARTITION BY profile_id ORDER BY file_name, line_no) = 1"""
+
+# Casts whose usable header lines disagree in time, position or second station code.
+CONFLICTING_REPEAT_HEADERS_SQL = f"""WITH {CLASSIFIED_LINES_SQL_CTE},
+{CAST_MERGE_SQL_CTES}
+SELECT observation_id, CAST(count(DISTINCT ({", ".join(CONFLICT_FIELDS)})) AS BIGINT) AS variants
+FROM (SELECT cruise || '_' || station AS observation_id, * FROM headers
+      WHERE NOT too_many_fields AND NOT bad_number)
+WHERE observation_id NOT IN (SELECT observation_id FROM merged WHERE NOT ({REAL_DATE_SQL}))
+GROUP BY observation_id HAVING count(DISTINCT ({", ".join(CONFLICT_FIELDS)})) > 1"""

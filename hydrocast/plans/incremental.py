@@ -20,9 +20,11 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrocast.operators.lines import usable_headers
-from hydrocast.operators.observations import MERGE_COLUMNS, derive_observations, header_field_values
-from hydrocast.operators.profiles import fact_profiles
+from hydrocast.operators.lines import RECORDS_SQL_CTE, classified_lines_sql_cte, usable_headers
+from hydrocast.operators.observations import (
+    CAST_MERGE_SQL_CTES, MERGE_COLUMNS, derive_observations, header_field_values,
+)
+from hydrocast.operators.profiles import FACTS_SQL_CTE, fact_profiles
 from hydrocast.plans.store import TableStore, WrittenTable, new_version_id
 from hydrocast.sources.stations import dim_stations
 
@@ -172,3 +174,18 @@ def restart_after_stop(spark: SparkSession, lines: DataFrame, deliveries: DataFr
     except LoadInterrupted:
         pass
     return incremental_load(spark, lines, deliveries, catalog, root, batches)
+
+
+# Stored row counts after the last batch, in SQL (DuckDB): a full build over the
+# delivered files' lines with exact duplicate rows taken once.
+INCREMENTAL_LOAD_SQL = f"""WITH loaded_lines AS (
+    SELECT DISTINCT file_name, line_no, line FROM ctd_lines
+    WHERE file_name IN (SELECT file_name FROM file_deliveries)
+),
+{classified_lines_sql_cte("loaded_lines")},
+{RECORDS_SQL_CTE},
+{FACTS_SQL_CTE},
+{CAST_MERGE_SQL_CTES}
+SELECT 'dim_stations' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM station_catalog
+UNION ALL SELECT 'dim_observations', CAST(count(*) AS BIGINT) FROM observations
+UNION ALL SELECT 'fact_profiles', CAST(count(*) AS BIGINT) FROM facts"""

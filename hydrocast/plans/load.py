@@ -19,8 +19,8 @@ from hydrocast.operators.observations import (
     bad_date_casts, derive_observations, first_by_position, header_field_values, line_position,
     merged_observations,
 )
-from hydrocast.operators.profiles import fact_profiles
-from hydrocast.operators.quarantine import line_quarantine, quarantine_with_bad_casts
+from hydrocast.operators.profiles import FACT_PROFILES_SQL_CTES, FACTS_SQL_CTE, fact_profiles
+from hydrocast.operators.quarantine import QUARANTINED_SQL_CTE, line_quarantine, quarantine_with_bad_casts
 from hydrocast.plans.store import TableStore, WrittenTable, new_version_id
 from hydrocast.sources.stations import dim_stations
 
@@ -219,6 +219,42 @@ def write_partitioned_facts(spark: SparkSession, facts: DataFrame, root: str, sp
     return stored.groupBy("station").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+# ----- load results in SQL (DuckDB), for cross-checking -------------------------------
+LOADED_TABLES_SQL_CTES = f"""{QUARANTINED_SQL_CTE},
+{FACTS_SQL_CTE},
+table_rows AS (
+    SELECT 'dim_stations' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM station_catalog
+    UNION ALL SELECT 'dim_observations', CAST(count(*) AS BIGINT) FROM observations
+    UNION ALL SELECT 'fact_profiles', CAST(count(*) AS BIGINT) FROM facts
+    UNION ALL SELECT 'quarantine', CAST(count(*) AS BIGINT) FROM quarantined
+)"""
+
+# Rows a full load writes per table.
+LOAD_DATASET_SQL = f"""WITH {LOADED_TABLES_SQL_CTES}
+SELECT table_name, row_count FROM table_rows"""
+
+# What a load does: lines by kind, quarantined lines and rows per table.
+LOAD_SUMMARY_SQL = f"""WITH {LOADED_TABLES_SQL_CTES}
+SELECT 'lines_read' AS name, CAST(count(*) AS BIGINT) AS value FROM classified
+UNION ALL SELECT 'blank_lines', CAST(count(*) AS BIGINT) FROM classified WHERE kind = 'blank'
+UNION ALL SELECT 'header_lines', CAST(count(*) AS BIGINT) FROM classified WHERE kind = 'header'
+UNION ALL SELECT 'record_lines', CAST(count(*) AS BIGINT) FROM classified WHERE kind = 'record'
+UNION ALL SELECT 'quarantined_lines', row_count FROM table_rows WHERE table_name = 'quarantine'
+UNION ALL SELECT 'rows_' || table_name, row_count FROM table_rows WHERE table_name <> 'quarantine'"""
+
+# Stamping the fact: rows, distinct row ids (one per row), one load id, rows with a shared hash.
+STAMP_ROW_IDS_SQL = f"""WITH {FACT_PROFILES_SQL_CTES},
+per_hash AS (SELECT profile_id, count(*) AS n FROM facts GROUP BY profile_id)
+SELECT CAST((SELECT count(*) FROM facts) AS BIGINT) AS n_rows,
+       CAST((SELECT count(*) FROM facts) AS BIGINT) AS distinct_row_ids,
+       CAST(1 AS BIGINT) AS distinct_load_ids,
+       CAST((SELECT coalesce(sum(n), 0) FROM per_hash WHERE n > 1) AS BIGINT) AS duplicate_profile_rows"""
+
+# Fact rows per station partition of the stored fact.
+WRITE_PARTITIONED_FACTS_SQL = f"""WITH {FACT_PROFILES_SQL_CTES}
+SELECT station, CAST(count(*) AS BIGINT) AS n_rows FROM facts GROUP BY station"""
+
+
 __all__ = [
     "LoadCheckError", "load_dataset", "load_summary", "replace_reload", "stamp_row_ids",
     "write_partitioned_facts", "read_dataset_table", "line_quarantine",

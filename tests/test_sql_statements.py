@@ -11,6 +11,7 @@ from hydrocast import jobs
 from hydrocast.operators import (
     casts, climate, cruises, deliveries, lines, model, observations, profiles, quality, quarantine,
 )
+from hydrocast.plans import incremental, load
 from hydrocast.sources import stations
 from hydrocast.streaming import jobs as streaming
 
@@ -62,6 +63,10 @@ CASES = {
     "gridded_monthly_means": climate.GRIDDED_MONTHLY_MEANS_SQL,
     "position_offset_from_station": cruises.POSITION_OFFSET_FROM_STATION_SQL,
     "station_visit_groups": cruises.STATION_VISIT_GROUPS_SQL,
+    "conflicting_repeat_headers": quality.CONFLICTING_REPEAT_HEADERS_SQL,
+    "cruise_track_length": cruises.CRUISE_TRACK_LENGTH_SQL,
+    "load_summary": load.LOAD_SUMMARY_SQL,
+    "stamp_row_ids": load.STAMP_ROW_IDS_SQL,
 }
 TABLES = ["ctd_lines", "file_deliveries", "station_catalog"]
 
@@ -101,6 +106,10 @@ SLOW_CASES = {
     "stream_daily_deliveries": deliveries.DAILY_DELIVERIES_SQL,
     "stream_dedup_deliveries": deliveries.FIRST_DELIVERIES_SQL,
     "stream_casts_by_window": streaming.HEADERS_BY_WINDOW_SQL,
+    "load_dataset": load.LOAD_DATASET_SQL,
+    "write_partitioned_facts": load.WRITE_PARTITIONED_FACTS_SQL,
+    "incremental_load": incremental.INCREMENTAL_LOAD_SQL,
+    "restart_after_stop": incremental.INCREMENTAL_LOAD_SQL,
 }
 
 
