@@ -67,6 +67,8 @@ CASES = {
     "cruise_track_length": cruises.CRUISE_TRACK_LENGTH_SQL,
     "load_summary": load.LOAD_SUMMARY_SQL,
     "stamp_row_ids": load.STAMP_ROW_IDS_SQL,
+    "station_month_climatology": climate.STATION_MONTH_CLIMATOLOGY_SQL,
+    "temperature_anomalies": climate.TEMPERATURE_ANOMALIES_SQL,
 }
 TABLES = ["ctd_lines", "file_deliveries", "station_catalog"]
 
