@@ -245,6 +245,10 @@ def missing_readings_by_cruise(spark, data_dir):
     return quality.missing_readings_by_cruise(_facts(spark, data_dir))
 
 
+def reading_range_flags(spark, data_dir):
+    return quality.reading_range_flags(_facts(spark, data_dir))
+
+
 def deduplicate_profiles(spark, data_dir):
     return quality.deduplicate_profiles(profiles.fact_rows(_lines(spark, data_dir)))
 

@@ -152,6 +152,43 @@ def deduplicate_profiles(fact_rows: DataFrame) -> DataFrame:
     return kept.select(*[F.col(f"r.{c}").alias(c) for c in cols])
 
 
+# Plausible bounds of each reading, inclusive: pressure in decibar (surface to
+# the deepest trenches), temperature and potential temperature in degrees C
+# (sea water freezes near -2 C), salinity in practical salinity units, density
+# as sigma-theta (kg/m3 minus 1000). A reading outside them, such as the
+# sentinel -999, points at a broken or mis-scaled instrument.
+READING_RANGES = {
+    "pressure": (0.0, 12000.0),
+    "temperature": (-2.5, 40.0),
+    "salinity": (0.0, 42.0),
+    "potential_temp": (-2.5, 40.0),
+    "density": (0.0, 40.0),
+}
+
+
+def reading_range_flags(facts: DataFrame) -> DataFrame:
+    """Per cruise: rows, readings outside their plausible range, and rows with any.
+
+    Missing readings are not counted as out of range. One partial aggregate
+    over the fact, grouped by the cruise code as written.
+    """
+    outside = {
+        name: F.col(name).isNotNull() & ~F.col(name).between(low, high)
+        for name, (low, high) in READING_RANGES.items()
+    }
+    any_outside = F.lit(False)
+    for flag in outside.values():
+        any_outside = any_outside | flag
+    return facts.groupBy("cruise").agg(
+        F.count(F.lit(1)).alias("records"),
+        *[F.count_if(flag).alias(f"bad_{name}") for name, flag in outside.items()],
+        F.count_if(any_outside).alias("flagged_rows"),
+    )
+
+
+_RANGE_SQL = {name: f"({name} IS NOT NULL AND {name} NOT BETWEEN {low} AND {high})"
+              for name, (low, high) in READING_RANGES.items()}
+
 # ----- audits in SQL (DuckDB), for cross-checking ----------------------------------
 # Rows and missing readings per cruise code of the fact.
 MISSING_READINGS_BY_CRUISE_SQL = f"""WITH {FACT_PROFILES_SQL_CTES}
@@ -248,3 +285,10 @@ FROM (SELECT cruise || '_' || station AS observation_id, * FROM headers
       WHERE NOT too_many_fields AND NOT bad_number)
 WHERE observation_id NOT IN (SELECT observation_id FROM merged WHERE NOT ({REAL_DATE_SQL}))
 GROUP BY observation_id HAVING count(DISTINCT ({", ".join(CONFLICT_FIELDS)})) > 1"""
+
+# Readings outside their plausible range per cruise.
+READING_RANGE_FLAGS_SQL = f"""WITH {FACT_PROFILES_SQL_CTES}
+SELECT cruise, CAST(count(*) AS BIGINT) AS records,
+       {", ".join(f"CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) AS bad_{name}" for name, cond in _RANGE_SQL.items())},
+       CAST(count(*) FILTER (WHERE {" OR ".join(_RANGE_SQL.values())}) AS BIGINT) AS flagged_rows
+FROM facts GROUP BY cruise"""

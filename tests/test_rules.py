@@ -179,3 +179,26 @@ def test_parse_headers_fields(spark):
     assert h.year == 2001 and h.minute == 6
     shifted = L.shifted_headers(lines_df(spark, rows)).collect()[0]
     assert shifted.fields == 13 and shifted.lon_dir is None
+
+
+def test_reading_range_flags(spark):
+    from hydrocast.operators.profiles import FACT_COLUMNS
+    from hydrocast.operators.quality import reading_range_flags
+
+    # Made-up readings: a sentinel, a too-warm value, a negative pressure, a missing one.
+    rows = [
+        ("AB0001", "A01", 0.0, 12.0, 35.0, 12.0, 26.5, "AB0001_A01", "x"),
+        ("AB0001", "A01", 10.0, -999.0, 35.0, 11.9, 26.6, "AB0001_A01", "y"),
+        ("AB0001", "A01", -1.0, 45.0, None, 11.8, 26.7, "AB0001_A01", "z"),
+        ("END", None, None, None, None, None, None, None, "w"),
+    ]
+    schema = ("cruise string, station string, pressure double, temperature double, salinity double, "
+              "potential_temp double, density double, observation_id string, profile_id string")
+    facts = spark.createDataFrame(rows, schema).select(*FACT_COLUMNS)
+    got = {r.cruise: r.asDict() for r in reading_range_flags(facts).collect()}
+    assert got["AB0001"]["records"] == 3
+    assert got["AB0001"]["bad_temperature"] == 2
+    assert got["AB0001"]["bad_pressure"] == 1
+    assert got["AB0001"]["bad_salinity"] == 0
+    assert got["AB0001"]["flagged_rows"] == 2
+    assert got["END"]["flagged_rows"] == 0

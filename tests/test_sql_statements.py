@@ -69,6 +69,7 @@ CASES = {
     "stamp_row_ids": load.STAMP_ROW_IDS_SQL,
     "station_month_climatology": climate.STATION_MONTH_CLIMATOLOGY_SQL,
     "temperature_anomalies": climate.TEMPERATURE_ANOMALIES_SQL,
+    "reading_range_flags": quality.READING_RANGE_FLAGS_SQL,
 }
 TABLES = ["ctd_lines", "file_deliveries", "station_catalog"]
 
