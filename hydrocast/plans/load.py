@@ -198,10 +198,6 @@ def replace_reload(spark: SparkSession, lines: DataFrame, catalog: DataFrame, ro
     return out
 
 
-def partitioned_fact_root(root: str) -> str:
-    return f"{root.rstrip('/')}"
-
-
 def write_partitioned_facts(spark: SparkSession, facts: DataFrame, root: str, spread: int = 8) -> DataFrame:
     """Publish the fact partitioned by station (NULL is its own partition).
 

@@ -295,7 +295,6 @@ def test_fact_audits(spark, odd_dir, built):
         best = min(rows, key=lambda r: (r["file_name"], r["line_no"]))
         dedup.append(dict(profile_id=p, file_name=best["file_name"], line_no=best["line_no"]))
     compare(jobs.deduplicate_profiles(spark, odd_dir), dedup, ["profile_id"])
-    seen = set()
     recs = []
     for f, n, line in sorted(set(built["rows"]), key=lambda r: (r[0], r[1])):
         if brute.kind(line) != "record":
@@ -303,7 +302,6 @@ def test_fact_audits(spark, odd_dir, built):
         toks, r, many = brute.split_record(line)
         if not many and r["observation_id"] is not None and r["pressure"] is not None:
             recs.append((f, r["observation_id"], n, r["pressure"]))
-    del seen
     breaks = Counter()
     last = {}
     for f, obs, n, p in sorted(recs, key=lambda x: (x[0], x[1], x[2])):
