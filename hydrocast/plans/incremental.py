@@ -98,6 +98,7 @@ def incremental_load(spark: SparkSession, lines: DataFrame, deliveries: DataFram
     before its commit, raising :class:`LoadInterrupted`.
     """
     store = TableStore(spark, root)
+    store.ensure_commit_log()
     latest = store.latest()
     if latest is None:
         boundaries = arrival_boundaries(deliveries, batches)

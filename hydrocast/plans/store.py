@@ -69,6 +69,15 @@ class TableStore:
             "errorifexists"
         ).text(f"{self.root}/commits/{version}")
 
+    def ensure_commit_log(self) -> None:
+        """Create the (empty) commit folder of a new store; a no-op when it exists.
+
+        Jobs that will write call this first, so reading the commit log never
+        hits a missing path.
+        """
+        empty = self.spark.createDataFrame([], "value string")
+        empty.write.mode("ignore").text(f"{self.root}/commits/{'0' * 20}-log")
+
     # ----- reading -------------------------------------------------------
     def commits(self) -> DataFrame:
         """All commit records, one row each (an empty frame when none)."""

@@ -30,6 +30,7 @@ class BatchFolder:
 
     def __init__(self, spark: SparkSession, root: str, fold: Fold, cache_batch: bool = False):
         self.store = TableStore(spark, root)
+        self.store.ensure_commit_log()
         self.spark = spark
         self.fold = fold
         self.cache_batch = cache_batch
