@@ -26,13 +26,20 @@ def is_real_date(year: Column, month: Column, day: Column) -> Column:
     return F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)).isNotNull()
 
 
-def decimal_coordinate(degrees: Column, minutes: Column, positive: Column) -> Column:
-    """Degrees and minutes to decimal degrees, signing only the minutes.
+def decimal_coordinate(degrees: Column, minutes: Column, positive: Column, signed: bool = False) -> Column:
+    """Degrees and minutes to decimal degrees.
 
     ``positive`` is true when the hemisphere letter is the positive one (N or
-    E). Any other letter, or none, subtracts the minutes, so 42 30.0 S gives
-    41.5. Non-finite results are NULL.
+    E). By default the sign applies to the minutes only, as the survey's
+    existing tables were built: any other letter, or none, subtracts the
+    minutes, so 42 30.0 S gives 41.5. With ``signed=True`` the whole value is
+    negated when the hemisphere field holds anything but the positive letter
+    (42 30.0 S gives -42.5), and a missing field leaves the value positive.
+    Non-finite results are NULL.
     """
+    if signed:
+        magnitude = degrees + minutes / 60.0
+        return finite_or_null(F.when(positive.isNotNull() & ~positive, -magnitude).otherwise(magnitude))
     sign = F.when(positive, F.lit(1.0)).otherwise(F.lit(-1.0))
     return finite_or_null(degrees + minutes / 60.0 * sign)
 

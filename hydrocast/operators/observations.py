@@ -56,7 +56,7 @@ def merge_header_fields(values: DataFrame) -> DataFrame:
     )
 
 
-def derive_observations(merged: DataFrame) -> DataFrame:
+def derive_observations(merged: DataFrame, signed: bool = False) -> DataFrame:
     """Merged fields to the published cast row (time and decimal position).
 
     Observations whose merged date is impossible are dropped (they are
@@ -67,8 +67,8 @@ def derive_observations(merged: DataFrame) -> DataFrame:
         "observation_id",
         F.substring_index(F.col("observation_id"), "_", -1).alias("station_id"),
         cast_time(y, m, d, F.col("hour"), F.col("minute")).alias("observed_at"),
-        decimal_coordinate(F.col("lat_deg"), F.col("lat_min"), F.col("lat_north")).alias("latitude"),
-        decimal_coordinate(F.col("lon_deg"), F.col("lon_min"), F.col("lon_east")).alias("longitude"),
+        decimal_coordinate(F.col("lat_deg"), F.col("lat_min"), F.col("lat_north"), signed).alias("latitude"),
+        decimal_coordinate(F.col("lon_deg"), F.col("lon_min"), F.col("lon_east"), signed).alias("longitude"),
     )
 
 
@@ -76,9 +76,13 @@ def merged_observations(lines: DataFrame) -> DataFrame:
     return merge_header_fields(header_field_values(usable_headers(lines)))
 
 
-def dim_observations(lines: DataFrame) -> DataFrame:
-    """Build the cast dimension from raw lines ``(file_name, line_no, line)``."""
-    return derive_observations(merged_observations(lines))
+def dim_observations(lines: DataFrame, signed: bool = False) -> DataFrame:
+    """Build the cast dimension from raw lines ``(file_name, line_no, line)``.
+
+    ``signed=True`` gives southern and western positions a negative sign
+    (see ``decimal_coordinate``); the default keeps the established rule.
+    """
+    return derive_observations(merged_observations(lines), signed)
 
 
 def bad_date_casts(merged: DataFrame) -> DataFrame:

@@ -86,6 +86,24 @@ def test_clock_overflow_and_hemispheres(spark):
     assert d["QX0106_A01"].longitude == pytest.approx(143.25)
 
 
+def test_signed_hemispheres_on_request(spark):
+    texts = [
+        BASE_HEADER,
+        BASE_HEADER.replace("QX0103", "QX0104").replace(" N ", " S ").replace(" E", " W"),
+        BASE_HEADER.replace("QX0103", "QX0105").replace(" N ", " ").replace(" E", ""),
+    ]
+    rows = [("f", i + 1, t) for i, t in enumerate(texts)]
+    d = {r.observation_id: r for r in observations.dim_observations(lines_df(spark, rows), signed=True).collect()}
+    assert d["QX0103_A01"].latitude == pytest.approx(42.5)
+    assert d["QX0103_A01"].longitude == pytest.approx(144.75)
+    assert d["QX0104_A01"].latitude == pytest.approx(-42.5)
+    assert d["QX0104_A01"].longitude == pytest.approx(-144.75)
+    # No letters: the fields shift left, the latitude's hemisphere field holds 144 (not N),
+    # and the longitude has no hemisphere field at all.
+    assert d["QX0105_A01"].latitude == pytest.approx(-42.5)
+    assert d["QX0105_A01"].longitude is None
+
+
 def test_first_value_per_column_in_line_order(spark):
     later = BASE_HEADER.replace("5 6", "1 2")
     shifted = "QX0103 A01 A01 2001 3 4 5 6 42 30.0 144 45.0"
