@@ -100,8 +100,15 @@ NULL_KEY_METRIC = {
 
 
 def load_dataset(spark: SparkSession, lines: DataFrame, catalog: DataFrame, root: str,
-                 load_id: str | None = None) -> DataFrame:
-    """Build, check, stamp and publish the dataset; returns rows written per table."""
+                 load_id: str | None = None, on_error: str = "quarantine") -> DataFrame:
+    """Build, check, stamp and publish the dataset; returns rows written per table.
+
+    ``on_error="quarantine"`` (the default) publishes unreadable lines in the
+    ``quarantine`` table; ``on_error="fail"`` instead raises
+    :class:`LoadCheckError` naming the first few of them, and publishes nothing.
+    """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
     store = TableStore(spark, root)
     load_id = load_id or new_version_id()
     written: list[WrittenTable] = []
@@ -118,6 +125,11 @@ def load_dataset(spark: SparkSession, lines: DataFrame, catalog: DataFrame, root
         written.append(table)
         metrics[name] = values
     problems = check_staged(spark, {t.name: t.path for t in written}, metrics)
+    quarantined = next(t for t in written if t.name == "quarantine")
+    if on_error == "fail" and quarantined.rows:
+        first = spark.read.parquet(quarantined.path).orderBy("file_name", "line_no").limit(3).collect()
+        named = ", ".join(f"{r.file_name}:{r.line_no} ({r.reason})" for r in first)
+        problems.append(f"{quarantined.rows} unreadable lines, first {named}")
     if problems:
         raise LoadCheckError("; ".join(problems))
     store.commit(load_id, written)

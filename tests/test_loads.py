@@ -112,3 +112,21 @@ def test_later_batch_changes_earlier_cast(spark):
     incremental.incremental_load(spark, lines, deliveries, catalog, root, batches=2)
     cast = incremental.stored_observations(spark, root).collect()[0]
     assert (cast.observed_at.hour, cast.observed_at.minute) == (1, 2)
+
+
+def test_strict_load_names_bad_lines_and_publishes_nothing(spark):
+    rows = [
+        ("f", 1, "QX0103 A01 A01 2001 3 4 5 6 42 30.0 N 144 45.0 E"),
+        ("f", 2, "QX0103 A01 10.50 4.1 33.2 4.0 26.3"),
+        ("f", 3, "QX0103 A01 10.50 4.1 33.2 4.0 26.3 7 8"),
+    ]
+    catalog = spark.createDataFrame(
+        [("A01", 42, 30.0, 144, 45.0, 100)],
+        "station_id string, lat_deg bigint, lat_min double, lon_deg bigint, lon_min double, depth bigint",
+    )
+    root = tempfile.mkdtemp(prefix="strict-")
+    with pytest.raises(load.LoadCheckError, match="f:3"):
+        load.load_dataset(spark, lines_df(spark, rows), catalog, root, on_error="fail")
+    assert TableStore(spark, root).latest() is None
+    out = counts(load.load_dataset(spark, lines_df(spark, rows), catalog, root))
+    assert out["quarantine"] == 1
