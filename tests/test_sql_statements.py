@@ -70,6 +70,7 @@ CASES = {
     "station_month_climatology": climate.STATION_MONTH_CLIMATOLOGY_SQL,
     "temperature_anomalies": climate.TEMPERATURE_ANOMALIES_SQL,
     "reading_range_flags": quality.READING_RANGE_FLAGS_SQL,
+    "station_surface_trend": climate.STATION_SURFACE_TREND_SQL,
 }
 TABLES = ["ctd_lines", "file_deliveries", "station_catalog"]
 
