@@ -71,6 +71,7 @@ CASES = {
     "temperature_anomalies": climate.TEMPERATURE_ANOMALIES_SQL,
     "reading_range_flags": quality.READING_RANGE_FLAGS_SQL,
     "station_surface_trend": climate.STATION_SURFACE_TREND_SQL,
+    "surface_seasonal_fit": climate.SURFACE_SEASONAL_FIT_SQL,
 }
 TABLES = ["ctd_lines", "file_deliveries", "station_catalog"]
 
