@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrocast.operators.climate import binned_temperatures
+from hydrocast.operators.profiles import FACT_PROFILES_SQL_CTES
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
@@ -59,3 +60,10 @@ def sample_casts(facts: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int
     h = F.xxhash64(F.lit(seed), F.col("observation_id"))
     unit = (F.pmod(h, F.lit(1 << 52)).cast("double")) / float(1 << 52)
     return facts.filter(F.col("observation_id").isNotNull() & (unit < fraction))
+
+
+# Stations holding more than 5% of all fact rows, with their exact row counts, in SQL (DuckDB).
+HEAVY_STATIONS_SQL = f"""WITH {FACT_PROFILES_SQL_CTES},
+per_station AS (SELECT station, count(*) AS n FROM facts GROUP BY station)
+SELECT station, CAST(n AS DOUBLE) AS approx_records FROM per_station
+WHERE n > {HEAVY_SHARE}::DOUBLE * (SELECT sum(n) FROM per_station)"""

@@ -9,7 +9,7 @@ import pytest
 
 from hydrocast import jobs
 from hydrocast.operators import (
-    casts, climate, cruises, deliveries, lines, model, observations, profiles, quality, quarantine,
+    approx, casts, climate, cruises, deliveries, lines, model, observations, profiles, quality, quarantine,
 )
 from hydrocast.plans import incremental, load
 from hydrocast.sources import stations
@@ -72,6 +72,7 @@ CASES = {
     "reading_range_flags": quality.READING_RANGE_FLAGS_SQL,
     "station_surface_trend": climate.STATION_SURFACE_TREND_SQL,
     "surface_seasonal_fit": climate.SURFACE_SEASONAL_FIT_SQL,
+    "approx_heavy_stations": approx.HEAVY_STATIONS_SQL,
 }
 TABLES = ["ctd_lines", "file_deliveries", "station_catalog"]
 
