@@ -32,7 +32,7 @@ NUMBER_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
 # Tokens that stand for a missing value rather than a malformed one.
 MISSING_VALUE_PATTERN = r"(?i)^[+-]?(?:nan|inf|infinity)$"
-MISSING_VALUE_TOKENS = ["NA", "N/A", "n/a", "NULL", "null", "None", "<NA>", "#N/A", "#NA"]
+MISSING_VALUE_TOKENS = ["NA"]
 
 TOKEN_PATTERN = r"(?U)\S+"
 NON_SPACE_PATTERN = r"(?U)\S"

@@ -324,7 +324,8 @@ def station_visit_groups(spark, data_dir):
 def station_month_climatology(spark, data_dir):
     src = _lines(spark, data_dir)
     return climate.station_month_climatology(
-        casts.standard_level_temperatures(profiles.fact_profiles(src)), observations.dim_observations(src)
+        casts.standard_level_temperatures(learn.without_sentinels(profiles.fact_profiles(src))),
+        observations.dim_observations(src),
     )
 
 
@@ -412,13 +413,15 @@ def impute_missing_density(spark, data_dir):
 
 
 def profile_clusters(spark, data_dir):
-    return learn.profile_clusters(_std_levels(spark, data_dir))
+    facts = learn.without_sentinels(_facts(spark, data_dir))
+    return learn.profile_clusters(casts.standard_level_temperatures(facts))
 
 
 def profile_anomaly_scores(spark, data_dir):
     src = _lines(spark, data_dir)
     return learn.profile_anomaly_scores(
-        casts.standard_level_temperatures(profiles.fact_profiles(src)), observations.dim_observations(src)
+        casts.standard_level_temperatures(learn.without_sentinels(profiles.fact_profiles(src))),
+        observations.dim_observations(src),
     )
 
 

@@ -154,7 +154,7 @@ def bottom_reach_fraction(facts: DataFrame, observations: DataFrame, stations: D
     return (
         observations.select("observation_id", "station_id")
         .join(deepest, "observation_id")
-        .join(F.broadcast(charted), "station_id")
+        .join(charted, "station_id")
         .select(
             "observation_id", "station_id", "max_pressure", "depth",
             (F.col("max_pressure") / F.col("depth")).alias("reach"),

@@ -80,14 +80,14 @@ def cruise_track_length(observations: DataFrame) -> DataFrame:
 def position_offset_from_station(observations: DataFrame, stations: DataFrame) -> DataFrame:
     """Distance of each cast from its station's nominal position, in km.
 
-    The station list is a small dimension and is broadcast.
+    The station list is a small dimension, which Spark broadcasts by its size.
     """
     nominal = nominal_positions(stations).filter(
         F.col("station_lat").isNotNull() & F.col("station_lon").isNotNull()
     )
     return (
         observations.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-        .join(F.broadcast(nominal), "station_id")
+        .join(nominal, "station_id")
         .select(
             "observation_id", "station_id",
             great_circle_km(F.col("latitude"), F.col("longitude"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrocast.functions.text import strip_carriage_return
+from hydrocast.session import shared_root
 
 
 def scan_positions(lines: DataFrame) -> DataFrame:
@@ -37,10 +38,12 @@ def ordered_chunks(df: DataFrame, keys: list[str], order: list[str], parts: int
     its size needs, so a hot key (one station holding a third of all rows)
     is split across chunks instead of landing in one task. ``_chunk`` is the
     range partition index: chunks follow each other in sort order, and a key
-    group spans consecutive chunks.
+    group spans consecutive chunks. The chunks are checkpointed, because another
+    run of the exchange may draw other bounds, and every reader has to see the same.
     """
     spark = df.sparkSession
+    shared_root(spark)
     n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return df.repartitionByRange(n, *[F.col(c) for c in keys + order]).withColumn(
         "_chunk", F.spark_partition_id()
-    )
+    ).checkpoint()

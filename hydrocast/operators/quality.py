@@ -61,10 +61,9 @@ def duplicate_profile_ids(facts: DataFrame) -> DataFrame:
 def orphan_profiles(facts: DataFrame, observations: DataFrame) -> DataFrame:
     """Fact rows whose cast has no dimension row, counted per observation_id."""
     return (
-        facts.select("observation_id")
-        .join(observations.select("observation_id"), "observation_id", "left_anti")
-        .groupBy("observation_id")
+        facts.groupBy("observation_id")
         .agg(F.count(F.lit(1)).alias("records"))
+        .join(observations.select("observation_id"), "observation_id", "left_anti")
     )
 
 
@@ -130,7 +129,7 @@ def non_monotonic_pressure(records: DataFrame) -> DataFrame:
 def unknown_station_casts(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Casts whose station code is absent from the catalog (or NULL)."""
     return (
-        observations.join(F.broadcast(catalog.select("station_id")), "station_id", "left_anti")
+        observations.join(catalog.select("station_id"), "station_id", "left_anti")
         .select("observation_id", "station_id", "observed_at")
     )
 

@@ -10,13 +10,12 @@ build over the de-duplicated lines, whatever the batch split.
 State lives in a :class:`TableStore`. Every batch stages its tables in a new
 version folder and then commits one record listing all current table parts
 and the batch number. A run that stops mid-batch leaves only staged folders
-nobody reads; the next run resumes after the last committed batch.
+nobody reads. Every run plans its batches over the deliveries whose files are not
+loaded yet, so it resumes a stopped load and takes up later deliveries alike.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,13 +61,13 @@ def published_casts(state: DataFrame) -> DataFrame:
 def arrival_boundaries(deliveries: DataFrame, batches: int) -> list[float]:
     """Arrival-time cut points (epoch seconds) splitting deliveries into batches.
 
-    Quantiles of the arrival time; only ``batches - 1`` numbers reach the driver.
+    Approximate quantiles of the arrival time, from sketches of bounded size.
     """
     if batches <= 1:
         return []
     secs = deliveries.select(F.unix_micros(F.col("arrived_at").cast("timestamp")).cast("double").alias("t"))
     probs = [i / batches for i in range(1, batches)]
-    cuts = secs.approxQuantile("t", probs, 0.0)
+    cuts = secs.approxQuantile("t", probs, 0.001)
     return sorted(set(cuts))
 
 
@@ -100,16 +99,15 @@ def incremental_load(spark: SparkSession, lines: DataFrame, deliveries: DataFram
     store = TableStore(spark, root)
     store.ensure_commit_log()
     latest = store.latest()
-    if latest is None:
-        boundaries = arrival_boundaries(deliveries, batches)
-        done = -1
-    else:
-        boundaries = json.loads(latest["extra"]["boundaries"])
-        done = int(latest["extra"]["batch"])
-    n_batches = len(boundaries) + 1
-    schedule = deliveries.select("file_name", batch_index(boundaries).alias("batch"))
-
-    for b in range(done + 1, n_batches):
+    pending = deliveries
+    if latest is not None:
+        pending = deliveries.join(_read_state(spark, latest)[1], "file_name", "left_anti")
+    boundaries = arrival_boundaries(pending, batches)
+    # The first run stores its tables even if nothing was delivered.
+    n_batches = 0 if latest is not None and pending.isEmpty() else len(boundaries) + 1
+    schedule = pending.select("file_name", batch_index(boundaries).alias("batch"))
+
+    for b in range(n_batches):
         latest = store.latest()
         state, loaded, parts = _read_state(spark, latest)
         version = new_version_id()
@@ -119,7 +117,7 @@ def incremental_load(spark: SparkSession, lines: DataFrame, deliveries: DataFram
         new_lines = lines.join(files, "file_name", "left_semi").distinct()
 
         written = []
-        facts_part, _ = store.stage(version, f"{FACT_PART}{b:06d}", fact_profiles(new_lines))
+        facts_part, _ = store.stage(version, f"{FACT_PART}{version}", fact_profiles(new_lines))
         written.append(facts_part)
         new_rows = cast_state_rows(usable_headers(new_lines))
         merged_in = new_rows if state is None else state.unionByName(new_rows)
@@ -141,7 +139,7 @@ def incremental_load(spark: SparkSession, lines: DataFrame, deliveries: DataFram
             written.append(WrittenTable(name, meta["path"], meta["rows"]))
         if stop_in_batch is not None and b == stop_in_batch:
             raise LoadInterrupted(f"stopped in batch {b} before its commit")
-        store.commit(version, written, {"batch": str(b), "boundaries": json.dumps(boundaries)})
+        store.commit(version, written)
 
     return stored_row_counts(spark, root)
 

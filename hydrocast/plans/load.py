@@ -110,6 +110,7 @@ def load_dataset(spark: SparkSession, lines: DataFrame, catalog: DataFrame, root
     if on_error not in ("quarantine", "fail"):
         raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
     store = TableStore(spark, root)
+    store.ensure_commit_log()
     load_id = load_id or new_version_id()
     written: list[WrittenTable] = []
     metrics: dict[str, dict] = {}
@@ -204,7 +205,8 @@ def replace_reload(spark: SparkSession, lines: DataFrame, catalog: DataFrame, ro
         part = store.read(name).agg(
             F.lit(name).alias("table_name"),
             F.count(F.lit(1)).alias("row_count"),
-            F.count_distinct("_load_id").alias("load_ids"),
+            # An empty table also belongs to the one load that published it.
+            F.greatest(F.count_distinct("_load_id"), F.lit(1).cast("long")).alias("load_ids"),
         )
         out = part if out is None else out.unionByName(part)
     return out

@@ -80,13 +80,14 @@ class TableStore:
 
     # ----- reading -------------------------------------------------------
     def commits(self) -> DataFrame:
-        """All commit records, one row each (an empty frame when none)."""
+        """All commit records, one row each.
+
+        Any error of the read is raised, also for a store that does not exist:
+        taking it for an empty store would let the next commit drop all data.
+        """
         path = f"{self.root}/commits"
         schema = "version string, committed_ns long, tables map<string, struct<path: string, rows: long>>, extra map<string, string>"
-        try:
-            raw = self.spark.read.option("recursiveFileLookup", "true").text(path)
-        except Exception:  # no commit folder yet
-            return self.spark.createDataFrame([], schema)
+        raw = self.spark.read.option("recursiveFileLookup", "true").text(path)
         return raw.select(F.from_json("value", schema).alias("c")).select("c.*")
 
     def latest(self) -> dict | None:

@@ -27,24 +27,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def balance_partitions(df: DataFrame) -> DataFrame:
-    """Spread a coarse scan over the cluster's cores.
-
-    Line parsing is CPU-bound regex work. When the input has fewer splits than
-    ``defaultParallelism`` (one big Parquet row group, say) the rows are
-    hash-spread over that many partitions by position, which needs no sort
-    and is deterministic on retry. Large inputs already have many splits and
-    are left untouched, so no shuffle is added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, "file_name", "line_no")
-    return df
-
-
 def ctd_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_table(spark, data_dir, CTD_LINES).select("file_name", "line_no", "line")
-    return balance_partitions(lines)
+    return read_table(spark, data_dir, CTD_LINES).select("file_name", "line_no", "line")
 
 
 def file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

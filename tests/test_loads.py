@@ -5,6 +5,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from conftest import lines_df
@@ -90,7 +91,7 @@ def test_restart_after_stop(spark, survey):
     root = tempfile.mkdtemp(prefix="incr-")
     with pytest.raises(incremental.LoadInterrupted):
         incremental.incremental_load(spark, lines, deliveries, catalog, root, batches=3, stop_in_batch=1)
-    assert int(TableStore(spark, root).latest()["extra"]["batch"]) == 0
+    assert sum(k.startswith(incremental.FACT_PART) for k in TableStore(spark, root).latest()["tables"]) == 1
     resumed = counts(incremental.incremental_load(spark, lines, deliveries, catalog, root, batches=3))
     whole = counts(incremental.incremental_load(spark, lines, deliveries, catalog,
                                                 tempfile.mkdtemp(prefix="incr-"), batches=3))
@@ -130,3 +131,23 @@ def test_strict_load_names_bad_lines_and_publishes_nothing(spark):
     assert TableStore(spark, root).latest() is None
     out = counts(load.load_dataset(spark, lines_df(spark, rows), catalog, root))
     assert out["quarantine"] == 1
+
+
+def test_later_deliveries_are_taken_up(spark, survey):
+    lines, deliveries = tables.ctd_lines(spark, survey), tables.file_deliveries(spark, survey)
+    catalog = tables.station_catalog(spark, survey)
+    root = tempfile.mkdtemp(prefix="later-")
+    early = deliveries.where("delivery_id % 2 = 0")
+    incremental.incremental_load(spark, lines, early, catalog, root, batches=2)
+    incremental.incremental_load(spark, lines, deliveries, catalog, root, batches=2)
+    delivered = lines.join(deliveries.select("file_name").distinct(), "file_name", "left_semi").distinct()
+    facts = profiles.fact_profiles(delivered)
+    assert multiset(incremental.stored_facts(spark, root), facts.columns) == multiset(facts, facts.columns)
+    parts = len(TableStore(spark, root).latest()["tables"])
+    incremental.incremental_load(spark, lines, deliveries, catalog, root, batches=2)
+    assert len(TableStore(spark, root).latest()["tables"]) == parts
+
+
+def test_a_store_that_cannot_be_read_is_not_taken_for_empty(spark):
+    with pytest.raises(AnalysisException):
+        TableStore(spark, tempfile.mkdtemp(prefix="missing-")).latest()
