@@ -91,7 +91,7 @@ def _cut(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]
         yield pd.DataFrame(rows, columns=["doc_id", "kept", "n_words", "n_removed"])
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 20, seed: int = 5, most_variants: int = 1000) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 20, seed: int = 5, most_variants: int | None = None) -> DataFrame:
     """(doc_id, kept binary, n_words, n_removed) for every row of ``docs``.
 
     A word goes if it lies in a window of ``length`` words whose sequence already started earlier: in

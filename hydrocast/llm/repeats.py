@@ -12,7 +12,8 @@ with every other is avoided in three steps:
    bounded size, where a caller's ``judge`` compares them.
 3. An anchor may stand in very many different runs, such as those at the edges of a passage that a
    third of all documents share. Beyond ``most_variants`` of them, its windows are dealt out one by
-   one under their own hashes instead, which groups of any size survive.
+   one under their own hashes instead, which groups of any size survive. By default that is as many
+   as would fill a shard alone.
 """
 
 from __future__ import annotations
@@ -94,13 +95,14 @@ def _gathered(frames: Iterator[pd.DataFrame], rows: int = 5_000) -> Iterator[pd.
 
 
 def repeated_spans(docs: DataFrame, unit: str, length: int, seed: int, later_only: bool,
-                   judge: Callable[[pd.DataFrame], pd.DataFrame], most_variants: int = 1000) -> DataFrame:
+                   judge: Callable[[pd.DataFrame], pd.DataFrame], most_variants: int | None = None) -> DataFrame:
     """(doc_id, starts, sizes): per document, runs of window starts that repeat.
 
     ``later_only`` spares the first occurrence in the order of (doc_id, start). ``judge`` gets the
     runs of one shard (first_doc, first_start, copies, windows, tokens) and returns ``MARKS``: which
     windows of a run repeat. Rows without doc_id or text have no windows.
     """
+    most_variants = SHARD_TOKENS // length if most_variants is None else most_variants
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("raw")).dropna()
     runs = texts.mapInPandas(partial(_runs, unit=unit, length=length, seed=seed), _RUNS)
     shared = runs.groupBy("anchor").count().where("count > 1").select("anchor")

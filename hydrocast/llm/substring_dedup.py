@@ -58,7 +58,7 @@ def _cut(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]
         yield pd.DataFrame(rows, columns=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 200, seed: int = 40, most_variants: int = 1000) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 200, seed: int = 40, most_variants: int | None = None) -> DataFrame:
     """(doc_id, kept binary, n_bytes, n_removed, n_spans) for every row of ``docs``.
 
     A byte goes if a string of ``length`` bytes that covers it also starts anywhere else in the
