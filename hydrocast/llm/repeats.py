@@ -59,39 +59,28 @@ def _runs(batches: Iterator[pd.DataFrame], unit: str, length: int, seed: int) ->
 
 def _pieces(batches: Iterator[pd.DataFrame], unit: str, length: int, shards: int) -> Iterator[pd.DataFrame]:
     """The tokens of each wanted run, or for crowded anchors one row per window."""
+    run_columns = ["anchor", "content", "copies", "first_start", "windows", "crowded"]
     for batch in batches:
-        for row in batch.itertuples(index=False):
-            tokens = np.frombuffer(row.raw, np.uint8) if unit == "bytes" else word_tokens(row.raw)
-            crowded = np.asarray(row.crowded, bool)
-            run = pd.DataFrame({"anchor": row.anchor, "content": row.content, "copies": row.copies,
-                                "first_doc": row.doc_id, "first_start": row.start, "windows": row.windows})
-            run["shard"] = run["anchor"] % shards
-            calm = run[~crowded].copy()
-            if len(calm):
-                calm["tokens"] = [tokens[s : s + w + length - 1].tobytes()
-                                  for s, w in zip(calm["first_start"], calm["windows"], strict=True)]
-                calm["offset"], calm["window"] = 0, 0
-                yield calm
+        runs = pd.DataFrame({c: np.concatenate(batch[c].tolist()) for c in run_columns} if len(batch) else {}, columns=run_columns)
+        runs.insert(0, "first_doc", np.repeat(batch["doc_id"].to_numpy(), batch["anchor"].str.len()))
+        runs["shard"], runs["offset"], runs["window"] = runs["anchor"] % shards, 0, 0
+        texts, singles, at = [], [], 0
+        for raw, crowded, starts, windows in zip(
+                batch["raw"], batch["crowded"], batch["first_start"], batch["windows"], strict=True):
+            tokens = raw if unit == "bytes" else word_tokens(raw).tobytes()
+            size = 1 if unit == "bytes" else 8
+            texts += [tokens[size * s : size * (s + w + length - 1)] for s, w in zip(starts.tolist(), windows.tolist(), strict=True)]
             if crowded.any():
-                single = run[crowded]
-                single = single.loc[single.index.repeat(single["windows"])].copy()
-                single["offset"] = single.groupby(level=0).cumcount()
-                at = (single["first_start"] + single["offset"]).to_numpy()
-                sums = prefix_sums(TOKENS[unit](row.raw))
-                single["window"] = window_hashes(sums, at, at + length).view(np.int64)
-                single["tokens"] = None
-                yield single
-
-
-def _gathered(frames: Iterator[pd.DataFrame], rows: int = 5_000) -> Iterator[pd.DataFrame]:
-    held: list[pd.DataFrame] = []
-    for frame in frames:
-        held.append(frame)
-        if sum(map(len, held)) >= rows:
-            yield pd.concat(held, ignore_index=True)
-            held = []
-    if held:
-        yield pd.concat(held, ignore_index=True)
+                one = runs.iloc[at : at + len(crowded)][crowded]
+                one = one.loc[one.index.repeat(one["windows"])].copy()
+                one["offset"] = one.groupby(level=0).cumcount()
+                place = (one["first_start"] + one["offset"]).to_numpy()
+                one["window"] = window_hashes(prefix_sums(TOKENS[unit](raw)), place, place + length).view(np.int64)
+                singles.append(one.assign(tokens=None))
+            at += len(crowded)
+        runs["tokens"] = texts
+        yield runs[~runs["crowded"].astype(bool)].drop(columns="crowded")
+        yield from (one.drop(columns="crowded") for one in singles)
 
 
 def repeated_spans(docs: DataFrame, unit: str, length: int, seed: int, later_only: bool,
@@ -116,12 +105,9 @@ def repeated_spans(docs: DataFrame, unit: str, length: int, seed: int, later_onl
     classes = stored(classes.join(variants, "anchor"), "distinct-runs")
     tokens = classes.agg(F.sum(F.col("windows") + length)).first()[0] or 0
     wanted = classes.groupBy(F.col("first.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct(*key, "copies", F.col("first.start").alias("start"), "windows", "crowded")).alias("w"))
-    wanted = wanted.select("doc_id", *(F.col(f"w.{c}").alias(c) for c in (*key, "copies", "start", "windows", "crowded")))
-
-    def cut(batches):
-        return _gathered(_pieces(batches, unit, length, tokens // SHARD_TOKENS + 1))
-
+        F.collect_list(F.struct(*key, "copies", F.col("first.start").alias("first_start"), "windows", "crowded")).alias("w"))
+    wanted = wanted.select("doc_id", *(F.col(f"w.{c}").alias(c) for c in (*key, "copies", "first_start", "windows", "crowded")))
+    cut = partial(_pieces, unit=unit, length=length, shards=tokens // SHARD_TOKENS + 1)
     pieces = stored(texts.join(wanted, "doc_id").mapInPandas(cut, _PIECES), "run-texts")
     marks = pieces.where("tokens is not null").groupBy("shard").applyInPandas(judge, MARKS)
 
