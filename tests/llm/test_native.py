@@ -5,7 +5,7 @@ import random
 import re
 from collections import Counter
 
-from hydrocast.llm.line_dedup import remove_repeated_lines, simhash
+from hydrocast.llm.line_dedup import remove_repeated_lines, with_simhash
 from hydrocast.llm.quality import reject_outliers
 from hydrocast.llm.tool_calls import link_tool_calls
 from pyspark.sql import functions as F
@@ -41,10 +41,30 @@ def test_statistics_match_brute_force_and_junk_is_rejected(spark):
 
 
 def test_simhash_is_the_majority_of_the_word_hashes(spark):
-    rows = spark.createDataFrame([(i, [f"w{j * j % (i + 3)}" for j in range(i)]) for i in (1, 2, 7, 31, 32, 1500)], "n long, w array<string>")
-    for r in rows.select("n", simhash(F.col("w")).alias("s"), F.transform("w", lambda x: F.xxhash64(x)).alias("h")).collect():
-        want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in r.h) > r.n)
-        assert r.s % 2**64 == want
+    rows = [(i, [f"w{j * j % (i + 3)}" for j in range(i)]) for i in (1, 2, 7, 31, 32, 126, 127, 128, 1500, 5000)]
+    table = spark.createDataFrame([*rows, *rows, (8, ["same"] * 127)], "n long, words array<string>")
+    hashed = table.select("n", F.transform("words", lambda x: F.xxhash64(x)).alias("h")).collect()
+    want = sorted((r.n, sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in r.h) > len(r.h))) for r in hashed)
+    assert sorted((r.n, r.simhash % 2**64) for r in with_simhash(table).collect()) == want
+
+
+def test_crowded_blocks_lose_no_link(spark):
+    """Lines of equal words have equal SimHashes; only those in a similar order are linked."""
+    rng = random.Random(5)
+    words = [f"{rng.choice('salt wave tide deep'.split())}{i}" for i in range(30)]
+    lines = []
+    for _ in range(12):
+        rng.shuffle(words)
+        base = words.copy()
+        for _ in range(4):
+            i = rng.randrange(29)
+            lines.append(" ".join([*base[:i], base[i + 1], base[i], *base[i + 2 :]]))
+    order = list(range(len(lines)))
+    rng.shuffle(order)
+    rows = [(n, lines[i], "en", "s", "x", 1) for n, i in enumerate(order)]
+    got = {order[r.doc_id] // 4 for r in remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).where("n_removed = 0").collect()}
+    left = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).where("n_removed = 0").count()
+    assert got == set(range(12)) and left == 12
 
 
 def test_similar_lines_keep_their_first_occurrence(spark):
