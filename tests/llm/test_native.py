@@ -41,8 +41,8 @@ def test_statistics_match_brute_force_and_junk_is_rejected(spark):
 
 
 def test_simhash_is_the_majority_of_the_word_hashes(spark):
-    rows = [(i, [f"w{j * j % (i + 3)}" for j in range(i)]) for i in (1, 2, 7, 31, 32, 126, 127, 128, 1500, 5000)]
-    table = spark.createDataFrame([*rows, *rows, (8, ["same"] * 127)], "n long, words array<string>")
+    rows = [(i, [f"w{j * j % (i + 3)}" for j in range(i)]) for i in (1, 2, 7, 31, 32, 126, 127, 1500)]
+    table = spark.createDataFrame([*rows, *rows, (8, ["same"] * 32767), (9, ["same", "x", "y"] * 11000)], "n long, words array<string>")
     hashed = table.select("n", F.transform("words", lambda x: F.xxhash64(x)).alias("h")).collect()
     want = sorted((r.n, sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in r.h) > len(r.h))) for r in hashed)
     assert sorted((r.n, r.simhash % 2**64) for r in with_simhash(table).collect()) == want
