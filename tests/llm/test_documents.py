@@ -3,9 +3,10 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from hydrocast.llm.components import connected_components
+from hydrocast.llm.components import connected_components, unconnected_pairs
 from hydrocast.llm.decontaminate import benchmark_overlaps, without_benchmark
 from hydrocast.llm.language import fit_language_model, identify_languages, predicted_languages
 from hydrocast.llm.near_duplicates import near_duplicate_groups
@@ -45,7 +46,18 @@ def test_components_match_union_find(spark):
     assert {r.id: r.component for r in got} == want and len(got) == len(want)
 
 
-def test_near_duplicates_match_all_pairs(spark):
+def test_unconnected_pairs_are_all_pairs_across_components(spark):
+    rng = random.Random(1)
+    members = {(rng.randint(0, 5), rng.randint(0, 40)) for _ in range(120)}
+    component = {i: 0 if i < 25 else i // 3 * 3 for i in range(38)}
+    got = unconnected_pairs(spark.createDataFrame([(*m, 1) for m in members], "key long, id long, sketch long"),
+                            spark.createDataFrame(list(component.items()), "id long, component long")).collect()
+    want = [(k, i, j) for k, i in members for q, j in members if k == q and i < j and component.get(i, i) != component.get(j, j)]
+    assert sorted(sorted((r.a.id, r.b.id)) for r in got) == sorted([i, j] for _, i, j in want)
+
+
+@pytest.mark.parametrize("reach", [1, 8])
+def test_near_duplicates_match_all_pairs(spark, reach):
     rng, texts = random.Random(8), [None, "", " ", "One", "one", "two words", "TWO words"]
     for copies in [1] * 20 + [2] * 20 + [9, 40]:
         base = sentence(rng, rng.randint(3, 120))
@@ -59,7 +71,7 @@ def test_near_duplicates_match_all_pairs(spark):
     links = [(i, j) for i in range(len(sets)) for j in range(i) if sets[i]
              and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
     want = components_of(links, range(len(sets)))
-    got = near_duplicate_groups(frame(spark, texts), words=2).collect()
+    got = near_duplicate_groups(frame(spark, texts), words=2, reach=reach).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {
         i: (len(sets[i]), c, c == i) for i, c in want.items()}
     assert near_duplicate_groups(frame(spark, []).limit(0)).count() == 0
