@@ -13,18 +13,33 @@ the line operators then drop, exactly as for a stored lines table.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_text_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
-    """Lines of text files with 1-based line numbers per file."""
+_STORE = r"^[A-Za-z][\w+.-]*:(//[^/]*)?"
+
+
+def _name_below(base: str) -> Column:
+    """The file's path below the absolute folder ``base``, with escaped characters restored."""
+    escaped = F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B")
+    path = F.regexp_replace(F.url_decode(escaped), _STORE, "")
+    return F.substring(path, len(re.sub(_STORE, "", base).rstrip("/")) + 2, 2**31 - 1)
+
+
+def read_text_lines(spark: SparkSession, paths: Sequence[str] | str, base: str | None = None) -> DataFrame:
+    """Lines of text files with 1-based line numbers per file.
+
+    Files are named by their full address, or by their path below the delivery folder ``base`` if it is
+    given, which is how the delivery log names them. All ``paths`` then have to lie in that folder.
+    """
     if isinstance(paths, str):
         paths = [paths]
     raw = spark.read.option("lineSep", "\n").text(list(paths)).select(
-        F.col("_metadata.file_path").alias("file_name"),
+        (F.col("_metadata.file_path") if base is None else _name_below(base)).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),

@@ -36,3 +36,14 @@ def test_text_files_round_trip(spark, data_root):
             observations.dim_observations(stored).collect())
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_names_below_the_delivery_folder(spark, tmp_path):
+    names = ["ctd/2003/QB0312/QB0312_L1.txt", "ctd/2003/QB0312/QB0312_L1 copy.txt", "ctd/2004/a+b/é %20.txt"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(f"{name}\nsecond")
+    for base in (str(tmp_path), f"file://{tmp_path}/"):
+        got = read_text_lines(spark, f"{tmp_path}/ctd/*/*", base=base).collect()
+        assert sorted((r.file_name, r.line_no, r.line) for r in got) == sorted(
+            row for n in names for row in ((n, 1, n), (n, 2, "second")))
