@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # year, month, day, hour, minute, latitude (degrees, minutes, optional N/S) and
 # longitude (degrees, minutes, optional E/W). Anchored at the first character,
 # open at the end. ``(?U)`` makes \s and \d Unicode-aware.
+STATION_PATTERN = r"A[0-2]\d"
 HEADER_PATTERN = (
     r"(?U)^[A-Z]{2}\d{4}\s+A[0-2]\d\s+A[0-2]\d\s+\d{4}\s+[01]?\d\s+[0-3]?\d"
     r"\s+[0-2]?\d\s+[0-6]?\d\s+[01]?[0-8]?\d\s+[0-6]?\d\.\d+\s*[NS]?"
@@ -65,9 +66,12 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(NON_SPACE_PATTERN)
 
 
-def is_header(line: Column) -> Column:
-    """True when the line matches the cast header grammar from its first character."""
-    return line.rlike(HEADER_PATTERN)
+def is_header(line: Column, station: str = STATION_PATTERN) -> Column:
+    """True when the line matches the cast header grammar from its first character.
+
+    ``station`` is the pattern of a station code.
+    """
+    return line.rlike(HEADER_PATTERN.replace(STATION_PATTERN, station))
 
 
 def tokens(line: Column) -> Column:

@@ -16,10 +16,10 @@ from hydrocast.functions.geo import cast_time
 BLANK, HEADER, RECORD = "blank", "header", "record"
 
 
-def line_kind(text: Column) -> Column:
+def line_kind(text: Column, station: str = T.STATION_PATTERN) -> Column:
     return (
         F.when(T.is_blank(text), F.lit(BLANK))
-        .when(T.is_header(text), F.lit(HEADER))
+        .when(T.is_header(text, station), F.lit(HEADER))
         .otherwise(F.lit(RECORD))
     )
 
@@ -27,14 +27,27 @@ def line_kind(text: Column) -> Column:
 def prepare_lines(lines: DataFrame) -> DataFrame:
     """Add ``text`` (one trailing CR removed) and ``kind`` (blank, header, record).
 
-    The stored ``line`` is kept unchanged for audit output.
+    The stored ``line`` is kept unchanged for audit output. Lines that have a ``kind`` already,
+    from ``with_station_codes``, keep it.
     """
     text = T.strip_carriage_return(F.col("line"))
+    if "kind" in lines.columns:
+        return lines.select("file_name", "line_no", "line", text.alias("text"), "kind")
     return lines.select("file_name", "line_no", "line", text.alias("text")).withColumn(
         "kind", line_kind(F.col("text"))
     )
 
 
+def with_station_codes(lines: DataFrame, station: str) -> DataFrame:
+    """Lines labelled with a header grammar that accepts other station codes.
+
+    By default only stations A00 to A29 start a cast. ``station`` is a regular expression for one
+    code, such as ``A\\d\\d``. Every operator and load takes the result in place of the raw lines.
+    """
+    kind = line_kind(T.strip_carriage_return(F.col("line")), station)
+    return lines.select("file_name", "line_no", "line", kind.alias("kind"))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Label every line blank, header or record; one row per input row."""
     return prepare_lines(lines).select("file_name", "line_no", "kind")

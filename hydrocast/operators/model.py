@@ -96,6 +96,36 @@ def distinct_dimensions(facts: DataFrame, members: Sequence[str] = ("station", "
     return facts.select(*[F.col(FACT_DIMENSIONS[m]).alias(m) for m in members]).distinct()
 
 
+MODELS = {
+    "dim_stations": {m: m for m in STATION_MEMBERS},
+    "dim_observations": {m: m for m in OBSERVATION_MEMBERS},
+    "fact_profiles": FACT_DIMENSIONS | {m: m for m in FACT_MEASURES},
+}
+
+
+def member_rows(table: DataFrame, model: str, members: Sequence[str], where: str | None = None,
+                order: Sequence[str] = (), offset: int = 0, limit: int | None = None) -> DataFrame:
+    """Chosen members of one model's rows: filtered, then ordered and paged.
+
+    ``where`` is a SQL condition over any of the model's members, such as ``station_id like 'A1%'``
+    or ``observed_at >= '2001-01-01'``. ``order`` names members, with a leading ``-`` for descending;
+    NULL comes last either way. Unknown members raise ``ValueError``, or Spark's analysis error
+    inside ``where``. ``fact_profiles`` needs the stored fact if ``profile_id`` is used.
+    """
+    known = MODELS[model]
+    _check_members([*members, *(m.removeprefix("-") for m in order)], list(known), model)
+    rows = table.select(*(F.col(column).alias(m) for m, column in known.items() if column in table.columns))
+    if where:
+        rows = rows.where(where)
+    if order:
+        rows = rows.orderBy(*(F.desc_nulls_last(m[1:]) if m[0] == "-" else F.asc_nulls_last(m) for m in order))
+    if offset:
+        rows = rows.offset(offset)
+    if limit is not None:
+        rows = rows.limit(limit)
+    return rows.select(*members)
+
+
 def select_dimensions(stored_observations: DataFrame,
                       members: Sequence[str] = ("observation_id", "station_id", "observed_at")) -> DataFrame:
     """Requested members of every stored cast row; unknown members raise ``ValueError``."""

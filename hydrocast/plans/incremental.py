@@ -105,16 +105,19 @@ def incremental_load(spark: SparkSession, lines: DataFrame, deliveries: DataFram
     boundaries = arrival_boundaries(pending, batches)
     # The first run stores its tables even if nothing was delivered.
     n_batches = 0 if latest is not None and pending.isEmpty() else len(boundaries) + 1
-    schedule = pending.select("file_name", batch_index(boundaries).alias("batch"))
+    schedule = pending.groupBy("file_name").agg(F.min(batch_index(boundaries)).alias("batch"))
+    # The new lines are written once, by batch, so that each batch reads only its own.
+    new_path = f"{store.root}/data/{new_version_id()}/new_lines"
+    new_schema = lines.select("*", F.lit(0).alias("batch")).schema
+    if n_batches:
+        lines.join(schedule, "file_name").select(*new_schema.names).distinct().write.partitionBy("batch").parquet(new_path)
 
     for b in range(n_batches):
         latest = store.latest()
         state, loaded, parts = _read_state(spark, latest)
         version = new_version_id()
-        files = schedule.filter(F.col("batch") == b).select("file_name").distinct()
-        if loaded is not None:
-            files = files.join(loaded, "file_name", "left_anti")
-        new_lines = lines.join(files, "file_name", "left_semi").distinct()
+        files = schedule.filter(F.col("batch") == b).select("file_name")
+        new_lines = spark.read.schema(new_schema).parquet(new_path).filter(F.col("batch") == b).drop("batch")
 
         written = []
         facts_part, _ = store.stage(version, f"{FACT_PART}{version}", fact_profiles(new_lines))

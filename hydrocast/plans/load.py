@@ -212,17 +212,16 @@ def replace_reload(spark: SparkSession, lines: DataFrame, catalog: DataFrame, ro
     return out
 
 
-def write_partitioned_facts(spark: SparkSession, facts: DataFrame, root: str, spread: int = 8) -> DataFrame:
+def write_partitioned_facts(spark: SparkSession, facts: DataFrame, root: str) -> DataFrame:
     """Publish the fact partitioned by station (NULL is its own partition).
 
-    Rows are shuffled on (station, a hash bucket) so each station's folder gets
-    at most ``spread`` files and a dominant station is still written by
-    ``spread`` tasks. Returns rows per partition as read back from storage.
+    Rows are range-partitioned by station and a hash of the row, so a large station is written by
+    as many tasks as its share of the rows needs, and small ones share a task. Returns rows per
+    partition as read back from storage.
     """
     store = TableStore(spark, root)
     version = new_version_id()
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(spread))
-    arranged = facts.repartition(F.col("station"), bucket)
+    arranged = facts.repartitionByRange("station", F.xxhash64(*facts.columns))
     table, _ = store.stage(version, "fact_profiles", arranged, partition_by=["station"])
     store.commit(version, [table])
     stored = spark.read.schema(facts.schema).parquet(table.path)

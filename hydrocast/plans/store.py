@@ -79,24 +79,27 @@ class TableStore:
         empty.write.mode("ignore").text(f"{self.root}/commits/{'0' * 20}-log")
 
     # ----- reading -------------------------------------------------------
-    def commits(self) -> DataFrame:
-        """All commit records, one row each.
+    def commits(self, version: str = "") -> DataFrame:
+        """All commit records, or that of one version, one row each.
 
         Any error of the read is raised, also for a store that does not exist:
         taking it for an empty store would let the next commit drop all data.
         """
-        path = f"{self.root}/commits"
+        path = f"{self.root}/commits/{version}"
         schema = "version string, committed_ns long, tables map<string, struct<path: string, rows: long>>, extra map<string, string>"
         raw = self.spark.read.option("recursiveFileLookup", "true").text(path)
         return raw.select(F.from_json("value", schema).alias("c")).select("c.*")
 
     def latest(self) -> dict | None:
-        """The latest commit record (small metadata), or None."""
-        row = self.commits().orderBy(F.col("committed_ns").desc()).limit(1).collect()
-        if not row:
-            return None
-        r = row[0].asDict(recursive=True)
-        return r
+        """The latest commit record (small metadata), or None.
+
+        Version ids sort by time, so the files' names tell which commit is the newest, and only
+        that one is opened. As in ``commits``, errors are raised.
+        """
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{self.root}/commits")
+        newest = files.agg(F.max(F.regexp_extract("path", r"([^/]+)/[^/]+$", 1))).first()[0]
+        row = self.commits(newest).first() if newest else None
+        return row.asDict(recursive=True) if row else None
 
     def table_path(self, name: str) -> str:
         latest = self.latest()
