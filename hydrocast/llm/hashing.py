@@ -14,7 +14,8 @@ _U = np.uint64
 _BYTE_CODES = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64) * _U(2) + _U(1)
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+#: Powers of the base are kept for the low and the high bits of a position, so they stay small.
+_LOW_BITS = 14
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -24,28 +25,36 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(32))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse, kept in the worker and grown by doubling."""
-    if len(_powers["up"]) < n:
-        size = max(n, 2 * len(_powers["up"]), 1 << 16)
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
-            table = np.full(size, base, np.uint64)
-            table[0] = 1
-            _powers[name] = np.cumprod(table)
-    return _powers["up"], _powers["down"]
+def _powers(base: int, n: int) -> np.ndarray:
+    table = np.full(n, base, np.uint64)
+    table[0] = 1
+    return np.cumprod(table)
+
+
+def _power_tables(base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers for the low bits of an exponent and for its high bits; together they reach 2**31."""
+    return _powers(base, 1 << _LOW_BITS), _powers(pow(base, 1 << _LOW_BITS, 2**64), 1 << (31 - _LOW_BITS))
+
+
+_UP, _UP_HIGH = _power_tables(_BASE)
+_DOWN, _DOWN_HIGH = _power_tables(pow(_BASE, -1, 2**64))
 
 
 def prefix_sums(tokens: np.ndarray) -> np.ndarray:
-    up, _ = _power_tables(len(tokens) + 1)
     sums = np.zeros(len(tokens) + 1, np.uint64)
-    np.cumsum(tokens * up[: len(tokens)], out=sums[1:])
-    return sums
+    for block, at in enumerate(range(0, len(tokens), len(_UP))):
+        part = tokens[at : at + len(_UP)]
+        np.multiply(part, _UP[: len(part)] * _UP_HIGH[block], out=sums[at + 1 : at + 1 + len(part)])
+    return np.cumsum(sums, out=sums)
 
 
 def window_hashes(sums: np.ndarray, starts, ends) -> np.ndarray:
     """Hash of tokens[start:end] for arrays (or slices) of starts and ends."""
-    _, down = _power_tables(len(sums))
-    return mix((sums[ends] - sums[starts]) * down[: len(sums)][starts])
+    at = np.arange(len(sums))[starts] if isinstance(starts, slice) else starts
+    down = _DOWN[at & (len(_DOWN) - 1)]
+    if len(sums) > len(_DOWN):
+        down *= _DOWN_HIGH[at >> _LOW_BITS]
+    return mix((sums[ends] - sums[starts]) * down)
 
 
 def byte_tokens(raw: bytes) -> np.ndarray:

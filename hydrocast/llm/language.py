@@ -29,6 +29,7 @@ FAMILIES = {
 _FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 UNDETERMINED = "und"
 _BUCKETS = 4096
+_SPLITS = 64
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -100,8 +101,12 @@ def fit_language_model(labelled: DataFrame, per_language: int = 400) -> Language
     any label the model calls every text undetermined.
     """
     rows = labelled.select("doc_id", "text", "lang").dropna().where(F.col("text").rlike(r"\p{L}"))
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rows.select("doc_id", "lang").withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= per_language)
+    # First choose within splits of each language, so that a frequent one does not meet in one task.
+    chosen = rows.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"))
+    chosen = chosen.withColumn("split", F.pmod("hash", F.lit(_SPLITS)))
+    for group in (["lang", "split"], ["lang"]):
+        nth = F.row_number().over(Window.partitionBy(group).orderBy("hash", "doc_id"))
+        chosen = chosen.withColumn("n", nth).where(F.col("n") <= per_language)
 
     def vectors(batches):
         for batch in batches:

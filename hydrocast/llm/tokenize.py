@@ -13,8 +13,8 @@ from hydrocast.llm.hashing import byte_tokens, prefix_sums, window_hashes
 
 #: How the vocabulary's texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_KNOWN = 2_000_000
-BATCH_BYTES = 4_000_000
+MOST_KNOWN = 500_000
+BATCH_BYTES = 1_000_000
 
 
 def default_vocabulary() -> str:
