@@ -64,10 +64,9 @@ def test_samples_hold_whole_casts(spark):
 
 def test_estimated_cast_counts_are_close(spark):
     facts = spark.range(60_000).selectExpr("concat('A0', id % 2) as station", "concat('C', id div 3) as observation_id")
-    exact = {r[0]: r[1] for r in facts.groupBy("station").agg({"observation_id": "count"}).collect()}
-    exact = {s: len({r[0] for r in facts.where(f"station = '{s}'").select("observation_id").collect()}) for s in exact}
-    for row in approx.approx_distinct_observations(facts).collect():
-        assert abs(row[1] - exact[row[0]]) <= 0.05 * exact[row[0]]
+    exact = dict(facts.distinct().groupBy("station").count().collect())
+    estimated = dict(approx.approx_distinct_observations(facts).collect())
+    assert estimated == {station: pytest.approx(n, rel=0.05) for station, n in exact.items()}
 
 
 def test_missing_density_follows_the_given_coefficients(spark):
