@@ -5,8 +5,9 @@ with every other is avoided in three steps:
 
 1. Each window is represented by the smallest hash among the ``seed``-token strings inside it, its
    *anchor*. Neighbouring windows mostly share one, so a document falls into a few *runs* of
-   windows, and equal windows always have equal anchors. Runs whose anchor occurs once in the corpus
-   cannot repeat and are left out.
+   windows, and equal windows always have equal anchors. Runs whose anchor stands at one place in the
+   corpus cannot repeat and are left out. A phrase said many times in a row is a single run, but its
+   anchor stands there many times.
 2. Equal runs are collapsed to the first one with a number of copies. The texts of the remaining
    runs are dealt to shards by anchor, so that all windows that can be equal meet in one task of
    bounded size, where a caller's ``judge`` compares them.
@@ -32,7 +33,7 @@ from hydrocast.llm.storage import stored
 TOKENS = {"bytes": byte_tokens, "words": word_tokens}
 SHARD_TOKENS = 1_000_000
 MARKS = "anchor long, content long, first_doc long, first_start long, offset long, size long"
-_RUNS = "anchor long, content long, doc_id long, start long, windows long"
+_RUNS = "anchor long, content long, doc_id long, start long, windows long, places long"
 _PIECES = ("shard long, anchor long, content long, copies long, first_doc long, first_start long, "
            "windows long, tokens binary, offset long, window long")
 
@@ -48,13 +49,17 @@ def _runs(batches: Iterator[pd.DataFrame], unit: str, length: int, seed: int) ->
             seeds = window_hashes(sums, slice(None, -seed), slice(seed, None))
             anchors = sliding_min(seeds, length - seed + 1)
             starts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
+            # Equal windows of one run are only possible if the anchor comes in again after its first window.
+            again = seeds[length - seed :] == anchors
+            again[starts] = False
+            places = 1 + np.add.reduceat(again, starts, dtype=np.int64)
             windows = np.diff(np.r_[starts, len(anchors)])
             content = window_hashes(sums, starts, starts + windows + length - 1)
-            parts.append((anchors[starts], content, np.full(len(starts), doc_id), starts, windows))
+            parts.append((anchors[starts], content, np.full(len(starts), doc_id), starts, windows, places))
         if parts:
-            anchor, content, doc_id, start, windows = map(np.concatenate, zip(*parts, strict=True))
+            anchor, content, doc_id, start, windows, places = map(np.concatenate, zip(*parts, strict=True))
             yield pd.DataFrame({"anchor": anchor.view(np.int64), "content": content.view(np.int64),
-                                "doc_id": doc_id, "start": start, "windows": windows})
+                                "doc_id": doc_id, "start": start, "windows": windows, "places": places})
 
 
 def _pieces(batches: Iterator[pd.DataFrame], unit: str, length: int, shards: int) -> Iterator[pd.DataFrame]:
@@ -94,8 +99,8 @@ def repeated_spans(docs: DataFrame, unit: str, length: int, seed: int, later_onl
     most_variants = SHARD_TOKENS // length if most_variants is None else most_variants
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("raw")).dropna()
     runs = texts.mapInPandas(partial(_runs, unit=unit, length=length, seed=seed), _RUNS)
-    shared = runs.groupBy("anchor").count().where("count > 1").select("anchor")
-    seen = stored(runs.join(shared, "anchor"), "repeated-runs")
+    shared = runs.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1").select("anchor")
+    seen = stored(runs.drop("places").join(shared, "anchor"), "repeated-runs")
 
     key = ["anchor", "content"]
     classes = seen.groupBy(key).agg(

@@ -25,6 +25,7 @@ def corpus():
         texts.append(rng.choice([" ", "\n"]).join(rng.choice(phrase) if rng.random() < 0.5 else
                                                 " ".join(rng.choices(words, k=rng.randint(1, 9)))
                                                 for _ in range(rng.randint(1, 6))))
+    texts += ["foam " * 60, f"one {'kelp and foam at low water ' * 60}two"]  # each repeats only within itself
     return [(i * 3, t, None, "x") for i, t in enumerate(texts)]
 
 
