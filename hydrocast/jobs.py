@@ -324,7 +324,7 @@ def station_visit_groups(spark, data_dir):
 def station_month_climatology(spark, data_dir):
     src = _lines(spark, data_dir)
     return climate.station_month_climatology(
-        casts.standard_level_temperatures(learn.without_sentinels(profiles.fact_profiles(src))),
+        casts.standard_level_temperatures(profiles.fact_profiles(src)),
         observations.dim_observations(src),
     )
 
