@@ -83,6 +83,19 @@ def test_similar_lines_keep_their_first_occurrence(spark):
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_most_lines_with_one_replaced_word_are_found(spark):
+    rng = random.Random(7)
+    texts = []
+    for _ in range(100):
+        words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(3, 9))) for _ in range(20)]
+        changed = words.copy()
+        changed[rng.randrange(20)] = "other"
+        texts += [" ".join(words), " ".join(changed)]
+    rows = [(i, t, "en", "s", "x", 1) for i, t in enumerate(texts)]
+    gone = [r.doc_id for r in remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).where("n_removed = 1").collect()]
+    assert all(i % 2 for i in gone) and len(gone) >= 60
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = [(1, 1, "a", "find", '{"q": "sea", "n": 2}'), (1, 3, "b", "find", '{"n": "$a", "q":"x", "z": {"k": 1, "b": [1]}}'),
              (1, 5, "c", "find", '{"q": "$b", "n": "many"}'), (1, 6, "a", "find", "{}"), (2, 1, "a", "find", "[1]"),
