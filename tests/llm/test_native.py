@@ -79,10 +79,20 @@ def test_similar_lines_keep_their_first_occurrence(spark):
     got = {r.doc_id: (r.text, r.n_removed) for r in got.collect()}
     assert got[5] == ("something else that only this one says", 1)
     assert got[6] == (long[1], 1) and got[10] == ("\n", 1) and got[None] == (long[0], 0)
-    assert [got[i][1] for i in (0, 1, 2, 3, 4, 7, 9)] == [0] * 7 and got[0][0] is None
+    assert [got[i][1] for i in (0, 1, 2, 4, 7, 9)] == [0] * 6 and got[0][0] is None
+    assert got[3] == ("", 1)
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_short_unspaced_and_symbol_lines(spark):
+    japanese = "海の水は塩を含み深い所ほど冷たくなることが知られている、"
+    japanese += "波は風の力で生まれ遠い岸まで届き、潮の満ち引きは月と太陽の引く力によって毎日二度ずつ繰り返される"
+    texts = ["All rights reserved\nकी\n\n* * *", "all rights reserved.\nका\n\n***\n \t", japanese, japanese.replace("深い", "浅い"), "海水", "海水"]
+    rows = [(i, t, "en", "s", "x", 1) for i, t in enumerate(texts)]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {0: texts[0], 1: "का\n\n \t", 2: japanese, 3: "", 4: "海水", 5: ""}
+
+
 def test_most_lines_with_one_replaced_word_are_found(spark):
     rng = random.Random(7)
     texts = []
