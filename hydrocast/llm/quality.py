@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydrocast.llm.storage import stored
@@ -86,10 +86,10 @@ def _distance(center: list[Column], root: list[list[Column]]) -> Column:
 
 
 def _estimate(rows: DataFrame) -> DataFrame:
-    """Per group: mean and Cholesky root of the covariance, with the least deviations added."""
+    """Per scope: mean and Cholesky root of the covariance, with the least deviations added."""
     names = list(FEATURES)
     cells = [(i, k) for i in range(len(names)) for k in range(i + 1)]
-    moments = rows.groupBy(_GROUP).agg(
+    moments = rows.groupBy("scope").agg(
         *(F.avg(n).alias(f"m{i}") for i, n in enumerate(names)),
         *(F.covar_pop(names[i], names[k]).alias(f"c{i}{k}") for i, k in cells))
     for i, k in cells:
@@ -97,7 +97,7 @@ def _estimate(rows: DataFrame) -> DataFrame:
         for j in range(k):
             rest = rest - F.col(f"r{i}{j}") * F.col(f"r{k}{j}")
         moments = moments.withColumn(f"r{i}{k}", F.sqrt(rest) if i == k else rest / F.col(f"r{k}{k}"))
-    return moments.select(*_GROUP, *(f"m{i}" for i in range(len(names))), *(f"r{i}{k}" for i, k in cells))
+    return moments.select("scope", *(f"m{i}" for i in range(len(names))), *(f"r{i}{k}" for i, k in cells))
 
 
 def reject_outliers(docs: DataFrame, steps: int = 3, least_group: int = 50) -> DataFrame:
@@ -109,9 +109,10 @@ def reject_outliers(docs: DataFrame, steps: int = 3, least_group: int = 50) -> D
     from medians, estimate mean and covariance of the closest half, measure all distances anew, repeat.
     Documents beyond the 0.99999 quantile of the distance are rejected.
 
-    Groups of fewer than ``least_group`` documents say too little about what is usual and reject none
-    (distance null). Null languages and sources form groups of their own, shared with empty ones.
-    Repeated rows count as often as they occur. Other columns are ignored.
+    Groups of fewer than ``least_group`` documents say too little about what is usual. They are judged
+    by the estimate over their whole language or, if that is small too, over all documents. Null
+    languages and sources form groups of their own, shared with empty ones. Repeated rows count as often
+    as they occur. Other columns are ignored.
     """
     names = list(FEATURES)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -119,19 +120,27 @@ def reject_outliers(docs: DataFrame, steps: int = 3, least_group: int = 50) -> D
         {n: F.expr(f) for n, (f, _) in FEATURES.items()}), "text-statistics")
     usual = rows.where("not base_failed")
 
-    middle = usual.groupBy(_GROUP).agg(F.count("*").alias("size"), *(F.median(n).alias(f"m{i}") for i, n in enumerate(names)))
-    middle = stored(middle.where(F.col("size") >= least_group), "group-medians")
+    sizes = usual.groupBy(_GROUP).count()
+    language = F.sum("count").over(Window.partitionBy("lang"))
+    scopes = [F.array(*_GROUP), F.array("lang"), F.array().cast("array<string>")]
+    scope = F.when(F.col("count") >= least_group, scopes[0]).when(language >= least_group, scopes[1]).otherwise(scopes[2])
+    judged_by = stored(sizes.select(*_GROUP, scope.alias("scope")), "group-scopes")
+    feeds = judged_by.select(*_GROUP, F.explode(F.array(*scopes)).alias("scope"))
+    usual = usual.join(feeds.join(judged_by.select("scope").distinct(), "scope"), _GROUP)
+
+    middle = stored(usual.groupBy("scope").agg(
+        *(F.percentile_approx(n, 0.5, 10000).alias(f"m{i}") for i, n in enumerate(names))), "group-medians")
     spread = [[F.lit(FEATURES[n][1] if i == k else 0.0) for k in range(i + 1)] for i, n in enumerate(names)]
-    measured = usual.join(middle, _GROUP).withColumn("distance", _distance([F.col(f"m{i}") for i in range(len(names))], spread))
+    measured = usual.join(middle, "scope").withColumn("distance", _distance([F.col(f"m{i}") for i in range(len(names))], spread))
     for _ in range(steps):
-        half = stored(measured.groupBy(_GROUP).agg(F.percentile_approx("distance", 0.5, 1000).alias("half")), "half-distances")
-        closest = measured.join(half, _GROUP).where("distance <= half")
+        half = stored(measured.groupBy("scope").agg(F.percentile_approx("distance", 0.5, 1000).alias("half")), "half-distances")
+        closest = measured.join(half, "scope").where("distance <= half")
         shape = stored(_estimate(closest), "group-shapes")
         root = [[F.col(f"r{i}{k}") for k in range(i + 1)] for i in range(len(names))]
-        measured = usual.join(shape, _GROUP).withColumn("distance", _distance([F.col(f"m{i}") for i in range(len(names))], root))
+        measured = usual.join(shape, "scope").withColumn("distance", _distance([F.col(f"m{i}") for i in range(len(names))], root))
     # The closest half has too small a covariance; its median distance tells by how much.
-    half = stored(measured.groupBy(_GROUP).agg(F.percentile_approx("distance", 0.5, 1000).alias("half")), "half-distances")
-    judged = rows.join(shape.join(half, _GROUP), _GROUP, "left").withColumn(
+    half = stored(measured.groupBy("scope").agg(F.percentile_approx("distance", 0.5, 1000).alias("half")), "half-distances")
+    judged = rows.join(judged_by.join(shape, "scope").join(half, "scope"), _GROUP, "left").withColumn(
         "distance", F.when(~F.col("base_failed"), _distance([F.col(f"m{i}") for i in range(len(names))], root)
                            / F.greatest(F.col("half") / CHI2_MEDIAN, F.lit(1.0))))
     return judged.select(

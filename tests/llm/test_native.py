@@ -40,6 +40,16 @@ def test_statistics_match_brute_force_and_junk_is_rejected(spark):
     assert reject_outliers(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_small_groups_are_judged_by_their_language_or_all(spark):
+    rng = random.Random(4)
+    usual = [" ".join(f"{rng.choice('salt wave tide deep'.split())}{rng.randint(0, 999)}" for _ in range(90)) for _ in range(80)]
+    junk = " ".join(f"<#{i}|$%&*>" for i in range(90))
+    rows = [(i, t, "en", f"s{i % 8}", "x", 1) for i, t in enumerate(usual)]
+    rows += [(100, junk, "en", "s1", "x", 1), (101, junk, "fo", "s1", "x", 1), (102, usual[0], "fo", "s2", "x", 1)]
+    got = reject_outliers(spark.createDataFrame(rows, SCHEMA)).where("not kept").collect()
+    assert sorted(r.doc_id for r in got) == [100, 101]
+
+
 def test_simhash_is_the_majority_of_the_word_hashes(spark):
     rows = [(i, [f"w{j * j % (i + 3)}" for j in range(i)]) for i in (1, 2, 7, 31, 32, 126, 127, 1500)]
     table = spark.createDataFrame([*rows, *rows, (8, ["same"] * 32767), (9, ["same", "x", "y"] * 11000)], "n long, words array<string>")
