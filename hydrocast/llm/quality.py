@@ -11,12 +11,13 @@ from hydrocast.sources.tables import read_table
 _SPACE = r"[\x20\x09-\x0D]+"
 _GROUP = ["lang", "source"]
 #: Each transformed statistic with the least standard deviation it counts with, so that a statistic
-#: that is nearly constant in a group does not turn a single symbol into an outlier.
+#: that is nearly constant in a group does not turn a single symbol into an outlier. They are small enough that a text that mostly repeats
+#: itself is rejected for that alone.
 FEATURES = {
     "log_word_length": ("ln((word_chars + 1) / (n_words + 1))", 0.05),
     "root_symbol_share": ("sqrt(n_symbols / (word_chars + 1))", 0.1),
-    "root_repeated_lines": ("sqrt(n_dup_lines / (n_lines + 1))", 0.2),
-    "root_repeated_words": ("sqrt(n_repeat_words / (n_words + 1))", 0.15),
+    "root_repeated_lines": ("sqrt(n_dup_lines / (n_lines + 1))", 0.11),
+    "root_repeated_words": ("sqrt(n_repeat_words / (n_words + 1))", 0.11),
 }
 #: Quantiles of the chi-square distribution with four degrees of freedom: 0.5 and 0.99999.
 CHI2_MEDIAN, CHI2_CUTOFF = 3.357, 28.47

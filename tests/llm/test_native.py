@@ -50,6 +50,17 @@ def test_small_groups_are_judged_by_their_language_or_all(spark):
     assert sorted(r.doc_id for r in got) == [100, 101]
 
 
+def test_a_mostly_repeated_text_is_rejected_for_that_alone(spark):
+    rng = random.Random(9)
+    texts = ["\n".join(" ".join(f"{rng.choice('salt wave tide deep'.split())}{rng.randint(0, 999)}" for _ in range(9))
+                       for _ in range(20)) for _ in range(80)]
+    texts.append("\n".join(f"{line}\nwave100 tide200" for line in texts[0].split("\n")))
+    texts.append("\n".join([*texts[1].split("\n"), texts[1].split("\n")[3]]))  # a single repeated line is usual
+    rows = [(i, t, "en", "s", "x", 1) for i, t in enumerate(texts)]
+    got = reject_outliers(spark.createDataFrame(rows, SCHEMA)).where("not kept").collect()
+    assert [(r.doc_id, r.base_failed) for r in got] == [(80, False)]
+
+
 def test_simhash_is_the_majority_of_the_word_hashes(spark):
     rows = [(i, [f"w{j * j % (i + 3)}" for j in range(i)]) for i in (1, 2, 7, 31, 32, 126, 127, 1500)]
     table = spark.createDataFrame([*rows, *rows, (8, ["same"] * 32767), (9, ["same", "x", "y"] * 11000)], "n long, words array<string>")
