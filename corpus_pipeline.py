@@ -9,11 +9,15 @@ from hydrocast.sources.tables import read_table
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter, and name the language where it is missing."""
+    """Label every document with the language of its text, and drop those that have none.
+
+    Without any labelled document there is nothing to learn from, and all stay as they are.
+    """
     model = language.fit_language_model(docs)
-    found = language.identify_languages(docs, model).where(F.col("text").rlike(r"\p{L}"))
-    named = F.when(F.col("lang_pred") != language.UNDETERMINED, F.col("lang_pred"))
-    return found.withColumn("lang", F.coalesce("lang", named)).select(docs.columns)
+    if not model.languages:
+        return docs
+    found = language.identify_languages(docs, model).where(F.col("lang_pred") != language.UNDETERMINED)
+    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_identified_languages
 from hydrocast.llm.components import connected_components, unconnected_pairs
 from hydrocast.llm.decontaminate import benchmark_overlaps, without_benchmark
 from hydrocast.llm.language import fit_language_model, identify_languages, predicted_languages
@@ -90,6 +91,15 @@ def test_languages_of_unseen_documents(spark, data_root):
     assert unlabelled.where("lang_pred != 'und'").count() == 0
 
 
+def test_wrong_language_labels_are_replaced(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    text = "the water of the sea and the wind of the north"
+    odd = [(-1, text, "de"), (-2, "12 %", "en"), *((10**9 + i, text, "en") for i in range(30))]
+    odd = spark.createDataFrame(odd, docs.schema)
+    got = {r.doc_id: r.lang for r in keep_identified_languages(spark, docs.union(odd), "").where("doc_id < 0").collect()}
+    assert got == {-1: "en"}
+
+
 def test_benchmark_passages_survive_replaced_words(spark):
     rng = random.Random(6)
     items = [sentence(rng, n) for n in (15, 20, 40, 9, 4)]
