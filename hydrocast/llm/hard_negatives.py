@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hydrocast.llm.hashing import mix
 from hydrocast.llm.hyperplane_tree import HyperplaneTree
 from hydrocast.llm.storage import stored
-from hydrocast.llm.vectors import is_finite_vector, matrix
+from hydrocast.llm.vectors import is_finite_vector, matrix, of_common_length
 
 #: The tree's split points come from at most this many rows; every row is indexed.
 SAMPLE_ROWS = 16_384
@@ -159,8 +159,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     usable = vectors.where(is_finite_vector(F.col("embedding")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
     usable = usable.groupBy("vec_id").agg(F.min(F.struct(F.col("label").cast("long").alias("label"), whole.alias("vector"))).alias("x"))
     usable = stored(usable.select(F.col("vec_id").cast("long").alias("id"), "x.label", "x.vector"), "whole-vectors")
-    length = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = usable.where(F.size("vector") == (length.n if length else 0))
+    usable = of_common_length(usable, "vector")
     index = VectorIndex(usable, leaf_rows)
 
     def searched(queries: DataFrame, k: int, same_label: bool) -> DataFrame:

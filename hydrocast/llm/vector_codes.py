@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrocast.llm.storage import stored
-from hydrocast.llm.vectors import is_finite_vector, matrix
+from hydrocast.llm.vectors import is_finite_vector, matrix, of_common_length
 from hydrocast.sources.tables import read_table
 
 
@@ -90,20 +90,17 @@ def compress_vectors(vectors: DataFrame, parts: int = 8, entries: int = 16, roun
     ``label_error`` its sum over all rows of the same label, null being one.
 
     Rows are left out if their vector is null, empty, holds a null or non-finite component, or is not as
-    long as that of the first row. Repeated rows count and are coded as often as they occur. Fewer rows
+    long as most. Repeated rows count and are coded as often as they occur. Fewer rows
     than entries give smaller codebooks. Components may be as large as 100,000. Other columns are ignored.
     """
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector")
     usable = vectors.where(is_finite_vector(F.col("embedding"))).select("vec_id", "label", whole)
-    usable = stored(usable, "whole-vectors")
+    usable = of_common_length(stored(usable, "whole-vectors"), "vector")
     first = usable.orderBy(F.col("vec_id").asc_nulls_last(), "vector").limit(entries).collect()
     length = len(first[0].vector) if first else parts
     if length % parts:
         raise ValueError(f"vectors of {length} components cannot be cut into {parts} equal parts")
-    usable = usable.where(F.size("vector") == length)
-    start = np.array([row.vector for row in first if len(row.vector) == length], np.int64).reshape(-1, parts, length // parts)
-    if not len(start):
-        start = np.zeros((1, parts, length // parts), np.int64)
+    start = np.array([row.vector for row in first] or [[0] * length], np.int64).reshape(-1, parts, length // parts)
     books = [Codebook(start[:, part]) for part in range(parts)]
     for _ in range(rounds):
         books = _refined(usable, books)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,12 @@ def is_finite_vector(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & fine, F.lit(False))
 
 
+def of_common_length(rows: DataFrame, vector: str) -> DataFrame:
+    """The rows whose vector has the most frequent length, the smallest of equally frequent ones."""
+    length = rows.groupBy(F.size(vector).alias("n")).count().orderBy(F.desc("count"), "n").first()
+    return rows.where(F.size(vector) == (length.n if length else 0))
+
+
 def matrix(column: pa.Array) -> np.ndarray:
     """Equally long lists of numbers as the rows of a double matrix."""
     values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)

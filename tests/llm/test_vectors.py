@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hydrocast.llm.hard_negatives import hard_negatives
 from hydrocast.llm.vector_codes import compress_vectors
+from hydrocast.llm.vector_duplicates import near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, id string"
 
@@ -98,3 +99,40 @@ def test_codes_of_few_or_no_rows(spark):
     assert compress_vectors(spark.createDataFrame(ODD, SCHEMA)).count() == 0
     twice = compress_vectors(spark.createDataFrame(rows + rows, SCHEMA))
     assert twice.count() == 6
+
+
+def brute_groups(rows, least=0.93):
+    """Links and components from the cosine of every pair."""
+    units = np.array([np.array(v, np.float32) for _, v, _, _ in rows], np.float64)
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    labels = np.array([label for *_, label, _ in rows])
+    linked = (units @ units.T >= least) & (labels[:, None] == labels)
+    component = np.arange(len(rows))
+    while True:
+        lower = np.where(linked, component, len(rows)).min(axis=1)
+        if (lower == component).all():
+            break
+        component = lower
+    ids = [row[0] for row in rows]
+    return {(ids[i], int(linked[i].sum()) - 1, ids[component[i]], bool(component[i] == i)) for i in range(len(rows))}
+
+
+@pytest.mark.parametrize("spread", [0.05, 0.2, 0.35])
+def test_vector_groups_equal_comparing_all_pairs(spark, spread):
+    # Made-up groups: tight ones, ones about as wide as the linking angle, and single vectors.
+    random = np.random.default_rng(3)
+    centres = random.normal(size=(6, 16))
+    noise = random.normal(size=(900, 16)) * np.where(np.arange(900) % 3, spread, 3)[:, None]
+    units = centres[random.integers(0, 6, 900)] + noise
+    rows = [(i + 5, [float(x) for x in np.float32(v)], int(i % 7 == 0), "x") for i, v in enumerate(units)]
+    rows += [(i + 2000, rows[1][1], rows[1][2], None) for i in range(50)]
+    unlinked = ODD + [(9006, rows[0][1], None, None), (9007, [0.0] * 16, 1, None), (9008, [1.0] * 3, 1, None)]
+    found = list(map(tuple, near_duplicate_vectors(spark.createDataFrame(rows + unlinked, SCHEMA)).collect()))
+    assert len(found) == len(rows) + len(unlinked)
+    assert set(found) == brute_groups(rows) | {(i, 0, i, True) for i, *_ in unlinked}
+
+
+def test_vector_groups_of_no_or_repeated_rows(spark):
+    assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+    rows = made_vectors(n=60)
+    assert set(map(tuple, near_duplicate_vectors(spark.createDataFrame(rows + rows, SCHEMA)).collect())) == brute_groups(rows)
