@@ -9,7 +9,11 @@ A version becomes visible only when its commit record is written, after all
 of its tables are fully written and checked. Readers take the latest commit,
 so a failed or interrupted write leaves the previous version in place and
 exposes nothing partial. Nothing is deleted or overwritten: every write goes
-to a new folder.
+to a new folder. Going back to an earlier version is a commit too, of a record
+that names the earlier folders.
+
+A table can grow in parts, named ``<table>#<part>``: each load adds one, and a
+reader sees them as one table.
 """
 
 from __future__ import annotations
@@ -101,14 +105,13 @@ class TableStore:
         row = self.commits(newest).first() if newest else None
         return row.asDict(recursive=True) if row else None
 
-    def table_path(self, name: str) -> str:
-        latest = self.latest()
-        if latest is None or name not in latest["tables"]:
+    def read(self, name: str, schema=None, record: dict | None = None) -> DataFrame:
+        """One table with all its parts, as of the latest commit or of the given record."""
+        record = record or self.latest()
+        paths = [t["path"] for key, t in sorted(record["tables"].items()) if key.split("#")[0] == name] if record else []
+        if not paths:
             raise FileNotFoundError(f"no committed table {name!r} under {self.root}")
-        return latest["tables"][name]["path"]
-
-    def read(self, name: str, schema=None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.table_path(name))
+        return reader.parquet(*paths)

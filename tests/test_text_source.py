@@ -2,10 +2,11 @@
 
 import os
 import tempfile
+from random import Random
 
 from hydrocast.operators import observations
 from hydrocast.sources import tables
-from hydrocast.sources.text_files import read_text_lines
+from hydrocast.sources.text_files import list_text_files, read_text_files, read_text_lines
 
 
 def test_text_files_round_trip(spark, data_root):
@@ -47,3 +48,28 @@ def test_names_below_the_delivery_folder(spark, tmp_path):
         got = read_text_lines(spark, f"{tmp_path}/ctd/*/*", base=base).collect()
         assert sorted((r.file_name, r.line_no, r.line) for r in got) == sorted(
             row for n in names for row in ((n, 1, n), (n, 2, "second")))
+
+
+def test_every_line_end_is_found_however_files_are_split(spark, tmp_path):
+    # Made-up texts in which every kind of line end meets every other, with and without one at the end.
+    ends = ["\n", "\r\n", "\r", "\x0b", "\x0c", "\x1c", "\x1d", "\x1e", "\x85", " ", " "]
+    random = Random(5)
+    texts = ["", "\n", "\r", "\x0b", "﻿", "﻿one\n", "﻿one", "﻿﻿one\x0c", "one\r\r\n\n\r", "one\x0c\r\ntwo\x0c\n"]
+    texts += [f"one{a}{b}" for a in ends for b in ends]
+    texts += ["".join(random.choice([*ends, "é1 ", "日本", "\t", "x"]) for _ in range(random.randint(1, 60))) for _ in range(60)]
+    names = [f"in box/{i % 3}/a+b %20 [{i}] é.txt" for i in range(len(texts))]
+    for name, text in zip(names, texts, strict=True):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    expected = {(name, no, line) for name, text in zip(names, texts, strict=True)
+                for no, line in enumerate(text.removeprefix("﻿").splitlines(), 1)}
+    for split in ("128m", "7"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        try:
+            got = [tuple(r) for r in read_text_files(spark, str(tmp_path)).collect()]
+            some = [tuple(r) for r in read_text_files(spark, f"file://{tmp_path}/", names[::20]).collect()]
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert len(got) == len(expected) and set(got) == expected
+        assert sorted(some) == sorted(x for x in expected if x[0] in names[::20])
+    assert sorted(r.file_name for r in list_text_files(spark, str(tmp_path)).collect()) == sorted(names[1:])
