@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 # longitude (degrees, minutes, optional E/W). Anchored at the first character,
 # open at the end. ``(?U)`` makes \s and \d Unicode-aware.
 STATION_PATTERN = r"A[0-2]\d"
+ONE_STATION_PATTERN = rf"(?U)^{STATION_PATTERN}$"
 HEADER_PATTERN = (
     r"(?U)^[A-Z]{2}\d{4}\s+A[0-2]\d\s+A[0-2]\d\s+\d{4}\s+[01]?\d\s+[0-3]?\d"
     r"\s+[0-2]?\d\s+[0-6]?\d\s+[01]?[0-8]?\d\s+[0-6]?\d\.\d+\s*[NS]?"

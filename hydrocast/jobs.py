@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrocast.operators import (
-    approx, casts, climate, cruises, deliveries, learn, lines, model, observations, profiles,
+    approx, casts, climate, cruises, deliveries, learn, lines, model, observations, physics, profiles,
     quality, quarantine,
 )
 from hydrocast.operators.ordering import scan_positions
@@ -206,6 +206,18 @@ def station_year_pivot(spark, data_dir):
     return model.station_year_pivot(_dims(spark, data_dir))
 
 
+def casts_by_station_and_year(spark, data_dir):
+    """A request to the cast model: the busiest years of the stations A00 to A09 since 1990."""
+    return model.query_model(
+        _dims(spark, data_dir), "dim_observations", ["station_id", "observed_at.year"], count=True,
+        filters=[("station_id", "starts with", "A0"), ("observed_at", ">=", "1990-01-01 00:00:00")],
+        order=["-casts", "observed_at", "station_id"])
+
+
+def catalog_station_casts(spark, data_dir):
+    return observations.catalog_station_casts(_lines(spark, data_dir), tables.station_catalog(spark, data_dir))
+
+
 # ----- quality audits ------------------------------------------------------
 def check_keys(spark, data_dir):
     src = _lines(spark, data_dir)
@@ -350,6 +362,11 @@ def station_surface_trend(spark, data_dir):
     )
 
 
+def station_level_trend(spark, data_dir):
+    levels = casts.standard_level_temperatures(learn.without_sentinels(_facts(spark, data_dir)))
+    return climate.station_level_trend(levels, _dims(spark, data_dir))
+
+
 def surface_seasonal_fit(spark, data_dir):
     src = _lines(spark, data_dir)
     return climate.surface_seasonal_fit(
@@ -369,6 +386,15 @@ def sigma_clipped_level_means(spark, data_dir):
     return climate.sigma_clipped_level_means(_facts(spark, data_dir))
 
 
+# ----- sea water physics -----------------------------------------------------
+def density_consistency(spark, data_dir):
+    return physics.density_consistency(_facts(spark, data_dir))
+
+
+def geostrophic_velocity(spark, data_dir):
+    return physics.geostrophic_velocity(_facts(spark, data_dir), _dims(spark, data_dir))
+
+
 # ----- approximate and sampling --------------------------------------------
 def approx_distinct_observations(spark, data_dir):
     return approx.approx_distinct_observations(_facts(spark, data_dir))
@@ -399,6 +425,10 @@ def sender_delivery_summary(spark, data_dir):
     return deliveries.sender_delivery_summary(tables.file_deliveries(spark, data_dir), _lines(spark, data_dir))
 
 
+def revision_changes(spark, data_dir):
+    return deliveries.revision_changes(_lines(spark, data_dir), tables.file_deliveries(spark, data_dir))
+
+
 def apply_revisions(spark, data_dir):
     return deliveries.apply_revisions(_lines(spark, data_dir), tables.file_deliveries(spark, data_dir))
 

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrocast.functions.geo import days_between
-from hydrocast.operators.profiles import fact_profiles
 from hydrocast.operators.lines import CLASSIFIED_LINES_SQL_CTE, RECORDS_SQL_CTE, classified_lines_sql_cte
-from hydrocast.operators.profiles import FACT_COLUMNS_SQL, FACTS_SQL_CTE
+from hydrocast.operators.profiles import FACT_COLUMNS, FACT_COLUMNS_SQL, FACTS_SQL_CTE, fact_profiles, fact_rows
 from hydrocast.operators.quality import CLEAN_HEADERS_SQL_CTES, clean_headers
 
 LATE_AFTER_DAYS = 365.0
@@ -78,6 +77,25 @@ def apply_revisions(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     return fact_profiles(current)
 
 
+def revision_changes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """(old_file, new_file, observation_id, unchanged, removed, added) for each revised file.
+
+    Measurement rows of the two files are compared as sets, so equal rows count once and a corrected
+    reading is one row removed and one added. A file can be the old one of some pairs and the new one
+    of others; its lines are parsed once. Null is a value like any other.
+    """
+    pairs = deliveries.where("supersedes is not null").select(
+        F.col("supersedes").alias("old_file"), F.col("file_name").alias("new_file")).distinct()
+    sides = pairs.select("*", F.inline(F.array(
+        F.struct(F.col("old_file").alias("file_name"), F.lit(True).alias("is_old")),
+        F.struct(F.col("new_file").alias("file_name"), F.lit(False).alias("is_old")))))
+    rows = fact_rows(lines).join(sides, "file_name").groupBy("old_file", "new_file", *FACT_COLUMNS).agg(
+        F.bool_or("is_old").alias("in_old"), F.bool_or(~F.col("is_old")).alias("in_new"))
+    return rows.groupBy("old_file", "new_file", "observation_id").agg(
+        F.count_if(F.col("in_old") & F.col("in_new")).alias("unchanged"),
+        F.count_if(~F.col("in_new")).alias("removed"), F.count_if(~F.col("in_old")).alias("added"))
+
+
 # ----- delivery audits in SQL (DuckDB), for cross-checking --------------------------
 # Files delivered two or more times, with arrival span and stored line count.
 REDELIVERED_FILES_SQL = """SELECT r.file_name, deliveries, first_arrival, last_arrival,
@@ -136,3 +154,19 @@ QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY arrived_at, delivery_
 DAILY_DELIVERIES_SQL = """SELECT CAST(arrived_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS deliveries,
        CAST(count(DISTINCT file_name) AS BIGINT) AS files, CAST(count(DISTINCT sender) AS BIGINT) AS senders
 FROM file_deliveries GROUP BY 1"""
+
+# What each revised file changed per cast, its rows taken as a set.
+REVISION_CHANGES_SQL = f"""WITH {CLASSIFIED_LINES_SQL_CTE},
+{RECORDS_SQL_CTE},
+{FACTS_SQL_CTE},
+pairs AS (SELECT DISTINCT supersedes AS old_file, file_name AS new_file FROM file_deliveries WHERE supersedes IS NOT NULL),
+old_rows AS (SELECT DISTINCT old_file, new_file, {FACT_COLUMNS_SQL} FROM pairs JOIN facts ON file_name = old_file),
+new_rows AS (SELECT DISTINCT old_file, new_file, {FACT_COLUMNS_SQL} FROM pairs JOIN facts ON file_name = new_file),
+changes AS (
+    SELECT 'unchanged' AS change, * FROM (FROM old_rows INTERSECT FROM new_rows)
+    UNION ALL SELECT 'removed', * FROM (FROM old_rows EXCEPT FROM new_rows)
+    UNION ALL SELECT 'added', * FROM (FROM new_rows EXCEPT FROM old_rows)
+)
+SELECT old_file, new_file, observation_id, count(*) FILTER (change = 'unchanged') AS unchanged,
+       count(*) FILTER (change = 'removed') AS removed, count(*) FILTER (change = 'added') AS added
+FROM changes GROUP BY ALL"""

@@ -48,6 +48,20 @@ def with_station_codes(lines: DataFrame, station: str) -> DataFrame:
     return lines.select("file_name", "line_no", "line", kind.alias("kind"))
 
 
+def with_catalog_stations(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Lines labelled with a header grammar that also accepts every station_id of the catalog.
+
+    Used like the result of ``with_station_codes``. Codes are compared as text, so they may hold any
+    characters but white space, which separates fields. The catalog is a short list of stations.
+    """
+    text = T.strip_carriage_return(F.col("line"))
+    codes = catalog.agg(F.collect_set("station_id")).scalar()
+    fields = T.tokens(text)
+    known = [T.token(fields, i).rlike(T.ONE_STATION_PATTERN) | F.array_contains(codes, T.token(fields, i)) for i in (1, 2)]
+    kind = F.when(line_kind(text, r"\S+") != HEADER, line_kind(text)).when(known[0] & known[1], HEADER).otherwise(RECORD)
+    return lines.select("file_name", "line_no", "line", kind.alias("kind"))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Label every line blank, header or record; one row per input row."""
     return prepare_lines(lines).select("file_name", "line_no", "kind")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrocast.operators.observations import OBSERVATIONS_SQL_CTE
+from hydrocast.operators.ordering import with_places
 from hydrocast.operators.profiles import FACT_PROFILES_SQL_CTES
 
 STATION_MEMBERS = ["station_id", "lat_deg", "lon_deg", "depth", "lat_min", "lon_min"]
@@ -126,6 +127,69 @@ def member_rows(table: DataFrame, model: str, members: Sequence[str], where: str
     return rows.select(*members)
 
 
+#: What counting rows of a model is called; measurement rows are not counted.
+COUNTS = {"dim_stations": "stations", "dim_observations": "casts"}
+TEXT_TESTS = {"equals": Column.__eq__, "contains": Column.contains, "starts with": Column.startswith}
+VALUE_TESTS = {"=": Column.__eq__, "<": Column.__lt__, "<=": Column.__le__, ">": Column.__gt__, ">=": Column.__ge__}
+
+
+def _passes(rows: DataFrame, member: str, test: str, value: object) -> Column:
+    """A filter on one member; null passes none."""
+    kind = rows.schema[member].dataType.simpleString()
+    tests = TEXT_TESTS if kind == "string" else VALUE_TESTS
+    if test not in tests:
+        raise ValueError(f"{member} can be tested by {', '.join(tests)}, not {test!r}")
+    wanted = F.lit(value).cast("timestamp_ntz") if kind.startswith("timestamp") else F.lit(value)
+    return tests[test](F.col(member), wanted)
+
+
+def query_model(table: DataFrame, model: str, members: Sequence[str], count: bool = False,
+                filters: Sequence[tuple[str, str, object]] = (), order: Sequence[str] = (),
+                offset: int = 0, limit: int | None = None) -> DataFrame:
+    """Answer a request for members of one of the three models.
+
+    ``table`` holds the model's rows: ``dim_stations``, ``dim_observations`` or the stored
+    ``fact_profiles``. A time member may name a grain, as in ``observed_at.year``. ``filters`` are
+    (member, test, value) and act on rows before grouping: text ``equals``, ``contains`` or
+    ``starts with`` a value, numbers and times are compared (``=``, ``<``, ``<=``, ``>``, ``>=``).
+
+    Returns one row per distinct combination of the members, null being a value, with the number of
+    ``stations`` or ``casts`` if ``count`` is set. Readings of ``fact_profiles`` come row by row instead.
+    ``order`` lists members or the count, with a leading ``-`` for descending and null last; the other
+    columns decide ties. An ordered result has a column ``place`` that numbers the rows returned.
+    An unknown model, member, grain or test raises ``ValueError``.
+    """
+    if model not in MODELS:
+        raise ValueError(f"unknown model {model!r}; use one of {', '.join(MODELS)}")
+    if count and model not in COUNTS:
+        raise ValueError(f"rows of {model} are not counted")
+    known = MODELS[model]
+    grains = dict(m.split(".", 1) for m in members if "." in m)
+    names = [m.split(".", 1)[0] for m in members]
+    counted = [COUNTS[model]] if count else []
+    _check_members([*names, *(f[0] for f in filters)], list(known), model)
+    _check_members([m.removeprefix("-") for m in order], names + counted, "the request")
+    if len(set(names)) < len(names) or set(grains) - {"observed_at"}:
+        raise ValueError("a member can be requested once, and only a time has a grain")
+
+    rows = table.select(*(F.col(known[m]).alias(m) for m in dict.fromkeys([*names, *(f[0] for f in filters)])))
+    for member, test, value in filters:
+        rows = rows.where(_passes(rows, member, test, value))
+    rows = rows.select(*((truncate_time(F.col(m), grains[m]) if m in grains else F.col(m)).alias(m) for m in names))
+    if count:
+        rows = rows.groupBy(*names).agg(F.count(F.lit(1)).alias(counted[0]))
+    elif not set(names) & set(FACT_MEASURES):
+        rows = rows.distinct()
+    if not order and not offset and limit is None:
+        return rows
+    ties = [m for m in names + counted if m not in {o.removeprefix("-") for o in order}]
+    columns = [F.desc_nulls_last(m[1:]) if m[0] == "-" else F.asc_nulls_last(m) for m in [*order, *ties]]
+    if offset or limit is not None:
+        rows = rows.orderBy(*columns).offset(offset)
+        rows = rows if limit is None else rows.limit(limit)
+    return with_places(rows, columns) if order else rows
+
+
 def select_dimensions(stored_observations: DataFrame,
                       members: Sequence[str] = ("observation_id", "station_id", "observed_at")) -> DataFrame:
     """Requested members of every stored cast row; unknown members raise ``ValueError``."""
@@ -257,3 +321,12 @@ GROUP BY station_id"""
 # Stored cast rows with the default members.
 SELECT_DIMENSIONS_SQL = f"""WITH {OBSERVATIONS_SQL_CTE}
 SELECT observation_id, station_id, observed_at FROM observations"""
+
+# Casts per station and year at the stations A00 to A09 since 1990, most casts first.
+CASTS_BY_STATION_AND_YEAR_SQL = f"""WITH {OBSERVATIONS_SQL_CTE},
+counted AS (
+    SELECT station_id, date_trunc('year', observed_at) AS observed_at, count(*) AS casts
+    FROM observations WHERE starts_with(station_id, 'A0') AND observed_at >= TIMESTAMP '1990-01-01' GROUP BY ALL
+)
+SELECT row_number() OVER (ORDER BY casts DESC, observed_at, station_id) AS place,
+       station_id, CAST(observed_at AS TIMESTAMP) AS observed_at, casts FROM counted"""

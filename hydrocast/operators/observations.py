@@ -12,11 +12,14 @@ with thousands of repeat headers sends one row per map task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hydrocast.functions import text as T
 from hydrocast.functions.geo import cast_time, decimal_coordinate, is_real_date
-from hydrocast.operators.lines import CLASSIFIED_LINES_SQL_CTE, HEADERS_SQL_CTE, usable_headers
+from hydrocast.operators.lines import CLASSIFIED_LINES_SQL_CTE, HEADERS_SQL_CTE, usable_headers, with_catalog_stations
 
 # Header fields merged per observation; direction letters are reduced to a
 # flag (is it the positive hemisphere?) since only that enters the position.
@@ -35,13 +38,13 @@ def first_by_position(value: Column, position: Column) -> Column:
     return F.min_by(value, F.when(value.isNotNull(), position))
 
 
-def header_field_values(headers: DataFrame) -> DataFrame:
-    """Per usable header line: merge fields plus hemisphere flags."""
+def header_field_values(headers: DataFrame, *others: str) -> DataFrame:
+    """Per usable header line: merge fields plus hemisphere flags, and ``others`` as they are."""
     north = F.when(F.col("lat_dir").isNotNull(), F.col("lat_dir") == "N")
     east = F.when(F.col("lon_dir").isNotNull(), F.col("lon_dir") == "E")
     return headers.select(
         "observation_id", "file_name", "line_no",
-        *MERGED_FIELDS, north.alias("lat_north"), east.alias("lon_east"),
+        *MERGED_FIELDS, north.alias("lat_north"), east.alias("lon_east"), *others,
     )
 
 
@@ -56,19 +59,21 @@ def merge_header_fields(values: DataFrame) -> DataFrame:
     )
 
 
-def derive_observations(merged: DataFrame, signed: bool = False) -> DataFrame:
+def derive_observations(merged: DataFrame, signed: bool = False, others: Sequence[str] = ()) -> DataFrame:
     """Merged fields to the published cast row (time and decimal position).
 
     Observations whose merged date is impossible are dropped (they are
-    quarantined as ``bad_date``).
+    quarantined as ``bad_date``). ``others`` names columns to keep. The station
+    is all that follows the cruise code, which has no underscore.
     """
     y, m, d = F.col("year"), F.col("month"), F.col("day")
     return merged.filter(is_real_date(y, m, d)).select(
         "observation_id",
-        F.substring_index(F.col("observation_id"), "_", -1).alias("station_id"),
+        F.expr("substring(observation_id, locate('_', observation_id) + 1)").alias("station_id"),
         cast_time(y, m, d, F.col("hour"), F.col("minute")).alias("observed_at"),
         decimal_coordinate(F.col("lat_deg"), F.col("lat_min"), F.col("lat_north"), signed).alias("latitude"),
         decimal_coordinate(F.col("lon_deg"), F.col("lon_min"), F.col("lon_east"), signed).alias("longitude"),
+        *others,
     )
 
 
@@ -85,6 +90,23 @@ def dim_observations(lines: DataFrame, signed: bool = False) -> DataFrame:
     return derive_observations(merged_observations(lines), signed)
 
 
+def catalog_station_casts(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The cast dimension with headers at every station of the catalog accepted.
+
+    ``recovered`` marks casts that ``dim_observations`` does not have. Both come from one pass: next to
+    the merged fields, the merge keeps the date that the headers of the default grammar alone give.
+    """
+    headers = usable_headers(with_catalog_stations(lines, catalog))
+    by_default = F.col("station").rlike(T.ONE_STATION_PATTERN) & F.col("_station").rlike(T.ONE_STATION_PATTERN)
+    values = header_field_values(headers.withColumn("by_default", by_default), "by_default")
+    pos = line_position()
+    merged = values.groupBy("observation_id").agg(
+        *[first_by_position(F.col(c), pos).alias(c) for c in MERGE_COLUMNS],
+        *[first_by_position(F.when(F.col("by_default"), F.col(c)), pos).alias(f"default_{c}") for c in ("year", "month", "day")])
+    known = is_real_date(F.col("default_year"), F.col("default_month"), F.col("default_day"))
+    return derive_observations(merged.withColumn("recovered", ~known), others=["recovered"])
+
+
 def bad_date_casts(merged: DataFrame) -> DataFrame:
     """observation_id of merged casts whose year, month and day form no real date."""
     return merged.filter(~is_real_date(F.col("year"), F.col("month"), F.col("day"))).select(

@@ -9,7 +9,9 @@ the partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrocast.functions.text import strip_carriage_return
@@ -47,3 +49,18 @@ def ordered_chunks(df: DataFrame, keys: list[str], order: list[str], parts: int
     return df.repartitionByRange(n, *[F.col(c) for c in keys + order]).withColumn(
         "_chunk", F.spark_partition_id()
     ).checkpoint()
+
+
+def with_places(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Add ``place``: 1, 2, ... in the given order, without gaps.
+
+    Each chunk of the range-sorted rows is numbered by itself, after the rows of earlier chunks.
+    """
+    shared_root(df.sparkSession)
+    chunks = df.repartitionByRange(*order).withColumn("_chunk", F.spark_partition_id()).checkpoint()
+    sizes = chunks.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per chunk.
+    earlier = F.sum("_size").over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("_chunk", F.coalesce(earlier, F.lit(0)).alias("_start"))
+    place = F.col("_start") + F.row_number().over(Window.partitionBy("_chunk").orderBy(*order))
+    return chunks.join(starts, "_chunk").select(place.alias("place"), *df.columns)

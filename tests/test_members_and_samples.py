@@ -4,10 +4,12 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from conftest import lines_df
 from hydrocast import jobs
 from hydrocast.operators import approx, learn, lines, model, observations, profiles
+from hydrocast.operators.ordering import with_places
 from hydrocast.sources import stations, tables
 
 
@@ -81,3 +83,62 @@ def test_missing_density_follows_the_given_coefficients(spark):
 def test_station_catalog_serves_member_queries(spark, survey):
     table = stations.dim_stations(tables.station_catalog(spark, survey))
     assert model.member_rows(table, "dim_stations", model.STATION_MEMBERS).count() == table.count()
+
+
+def test_requests_to_the_models(spark):
+    # Made-up casts and stored measurement rows.
+    casts = spark.sql("""select * from values ('X_A01', 'A01', timestamp_ntz'2001-05-01 10:00:00', 35d, 140d),
+        ('Y_A01', 'A01', timestamp_ntz'2001-09-01 10:00:00', 36d, 140d), ('Z_A01', 'A01', null, null, 140d),
+        ('Z_a01', 'a01', timestamp_ntz'2003-01-01 00:00:00', 35d, 140d), ('Z_A%', 'A%', timestamp_ntz'2003-01-01 00:00:00', 35d, 140d)
+        as t(observation_id, station_id, observed_at, latitude, longitude)""")
+
+    def ask(*args, table=casts, model_name="dim_observations", **options):
+        return [tuple(str(v) if hasattr(v, "year") else v for v in r) for r in model.query_model(table, model_name, *args, **options).collect()]
+
+    year = "2001-01-01 00:00:00"
+    assert ask(["station_id", "observed_at.year"], count=True, order=["-casts", "station_id"]) == [
+        (1, "A01", year, 2), (2, "A%", "2003-01-01 00:00:00", 1), (3, "A01", None, 1), (4, "a01", "2003-01-01 00:00:00", 1)]
+    assert ask(["station_id"], order=["-station_id"], offset=1, limit=1) == [(1, "A01")]
+    assert ask(["station_id"], filters=[("station_id", "contains", "%")]) == [("A%",)]
+    assert ask(["observation_id"], filters=[("station_id", "starts with", "A"), ("observed_at", "<", "2001-06-01 00:00:00")]) == [("X_A01",)]
+    assert sorted(ask(["observation_id"], filters=[("latitude", ">", 35), ("station_id", "equals", "A01")])) == [("Y_A01",)]
+    assert ask([], count=True) == [(5,)]
+
+    facts = spark.sql("select * from values ('r1', 'A01', 'X_A01', 1d, 5d), ('r2', 'A01', 'X_A01', 1d, 5d) "
+                      "as t(_row_id, station, observation_id, pressure, temperature)")
+    assert ask(["station", "pressure"], table=facts, model_name="fact_profiles") == [("A01", 1.0)] * 2
+    assert ask(["station"], table=facts, model_name="fact_profiles") == [("A01",)]
+    assert sorted(ask(["profile_id"], table=facts, model_name="fact_profiles")) == [("r1",), ("r2",)]
+    stations = spark.createDataFrame([("A01", 41), ("A02", 41), ("A03", None)], "station_id string, lat_deg int")
+    assert ask(["lat_deg"], table=stations, model_name="dim_stations", count=True, order=["lat_deg"]) == [(1, 41, 2), (2, None, 1)]
+
+    for wrong in [dict(members=["colour"]), dict(members=["station_id"], filters=[("colour", "=", 1)]),
+                  dict(members=["station_id"], filters=[("station_id", "<", "A")]), dict(members=["observed_at.century"]),
+                  dict(members=["station_id"], order=["latitude"]), dict(members=["station_id.year"])]:
+        with pytest.raises(ValueError):
+            model.query_model(casts, "dim_observations", **wrong)
+    with pytest.raises(ValueError):
+        model.query_model(facts, "fact_profiles", ["station"], count=True)
+    with pytest.raises(ValueError):
+        model.query_model(facts, "facts", ["station"])
+
+
+def test_places_follow_the_order_over_many_tasks(spark):
+    rows = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("v"))
+    placed = with_places(rows, [F.desc("v")]).collect()
+    assert sorted((r.place, r.v) for r in placed) == [(i + 1, 4999 - i) for i in range(5000)]
+
+
+def test_casts_at_every_station_of_the_catalog(spark):
+    # Made-up headers: codes with special characters, a mixed pair of codes, and a default cast with an impossible date.
+    head = "QX1204 {} {} 2012 {} 7 30 36 12.50 N 14 41.25 E"
+    pairs = [("A01", "A01", "4 9"), ("A35", "A35", "4 9"), ("B_1.*", "A01", "4 9"), ("a35", "a35", "4 9"), ("B99", "A01", "4 9"),
+             ("A02", "A35", "4 9"), ("A02", "A02", "2 30"), ("A03", "A35", "2 30"), ("A04", "A04", "4 9"), ("A04", "A35", "5 9")]
+    rows = lines_df(spark, [("a.txt", i, head.format(*p)) for i, p in enumerate(pairs, 1)] + [("a.txt", 20, "QX1204 A35 10.00 5.0"), ("a.txt", 21, "")])
+    catalog = spark.createDataFrame([("A35",), ("B_1.*",), (None,)], "station_id string")
+    found = {r.observation_id: (r.station_id, r.recovered) for r in observations.catalog_station_casts(rows, catalog).collect()}
+    known = {r.observation_id for r in observations.dim_observations(rows).collect()}
+    assert found == {"QX1204_A01": ("A01", False), "QX1204_A35": ("A35", True), "QX1204_B_1.*": ("B_1.*", True),
+                     "QX1204_A02": ("A02", True), "QX1204_A04": ("A04", False)}
+    assert known == {k for k, (_, recovered) in found.items() if not recovered}
+    assert profiles.fact_profiles(lines.with_catalog_stations(rows, catalog)).count() == 1

@@ -35,6 +35,8 @@ CASES = {
     "quarantine_bad_lines": quarantine.QUARANTINE_BAD_LINES_SQL,
     "line_kind_counts": jobs.LINE_KIND_COUNTS_SQL,
     "observations_by_time": model.OBSERVATIONS_BY_TIME_SQL,
+    "casts_by_station_and_year": model.CASTS_BY_STATION_AND_YEAR_SQL,
+    "revision_changes": deliveries.REVISION_CHANGES_SQL,
     "count_rollup": model.COUNT_ROLLUP_SQL,
     "distinct_dimensions": model.DISTINCT_DIMENSIONS_SQL,
     "latest_cast_per_station": casts.LATEST_CAST_PER_STATION_SQL,
