@@ -91,6 +91,11 @@ def tokens_once(line: Column) -> Column:
     return F.explode(F.array(tokens(line)))
 
 
+def has_more_tokens(line: Column, n: int) -> Column:
+    """True for lines of more than ``n`` tokens, without splitting them."""
+    return line.rlike(rf"(?U)^\s*+(?:\S++\s++){{{n}}}\S")
+
+
 def token(tokens_col: Column, index: int) -> Column:
     """The token at a 0-based position, or NULL past the end."""
     return F.get(tokens_col, index)

@@ -139,18 +139,14 @@ def write_partitioned_facts(spark, data_dir):
     return load.write_partitioned_facts(spark, _facts(spark, data_dir), root)
 
 
-def _stored(spark, data_dir, name):
-    root = fresh_folder(spark, "dataset")
-    load.load_dataset(spark, _lines(spark, data_dir), tables.station_catalog(spark, data_dir), root)
-    return load.read_dataset_table(spark, root, name)
-
-
 def select_dimensions(spark, data_dir):
-    return model.select_dimensions(_stored(spark, data_dir, "dim_observations"))
+    stored = load.store_table(spark, _dims(spark, data_dir), "dim_observations", fresh_folder(spark, "dataset"))
+    return model.select_dimensions(stored)
 
 
 def profile_measurements(spark, data_dir):
-    return model.profile_measurements(_stored(spark, data_dir, "fact_profiles"))
+    stored = load.store_table(spark, _facts(spark, data_dir), "fact_profiles", fresh_folder(spark, "dataset"))
+    return model.profile_measurements(stored)
 
 
 def incremental_load(spark, data_dir):

@@ -32,6 +32,13 @@ def _check_members(requested: Sequence[str], known: Sequence[str], model: str) -
         raise ValueError(f"unknown member(s) of {model}: {', '.join(unknown)}")
 
 
+def _check_stored(table: DataFrame, members: Sequence[str], model: str) -> None:
+    """Row ids exist only once a table is stored."""
+    missing = [m for m in members if MODELS[model][m] not in table.columns]
+    if missing:
+        raise ValueError(f"{', '.join(missing)} of {model}: read the stored table, this one has no such column")
+
+
 def count_stations(stations: DataFrame, dimensions: Sequence[str] = ("lat_deg",)) -> DataFrame:
     """Station count per requested station dimensions (total when none)."""
     _check_members(dimensions, STATION_MEMBERS, "dim_stations")
@@ -94,6 +101,7 @@ def casts_per_station_year(observations: DataFrame) -> DataFrame:
 def distinct_dimensions(facts: DataFrame, members: Sequence[str] = ("station", "observation_id")) -> DataFrame:
     """Distinct combinations of fact dimensions, as a dimension-only query returns."""
     _check_members(members, list(FACT_DIMENSIONS), "fact_profiles")
+    _check_stored(facts, members, "fact_profiles")
     return facts.select(*[F.col(FACT_DIMENSIONS[m]).alias(m) for m in members]).distinct()
 
 
@@ -172,7 +180,9 @@ def query_model(table: DataFrame, model: str, members: Sequence[str], count: boo
     if len(set(names)) < len(names) or set(grains) - {"observed_at"}:
         raise ValueError("a member can be requested once, and only a time has a grain")
 
-    rows = table.select(*(F.col(known[m]).alias(m) for m in dict.fromkeys([*names, *(f[0] for f in filters)])))
+    used = list(dict.fromkeys([*names, *(f[0] for f in filters)]))
+    _check_stored(table, used, model)
+    rows = table.select(*(F.col(known[m]).alias(m) for m in used))
     for member, test, value in filters:
         rows = rows.where(_passes(rows, member, test, value))
     rows = rows.select(*((truncate_time(F.col(m), grains[m]) if m in grains else F.col(m)).alias(m) for m in names))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hydrocast.functions import text as T
 from hydrocast.operators.lines import (
-    BLANK, CLASSIFIED_LINES_SQL_CTE, HEADER, RECORDS_SQL_CTE, header_bad_number, observation_key, prepare_lines,
+    BLANK, CLASSIFIED_LINES_SQL_CTE, HEADER, RECORD, RECORDS_SQL_CTE, header_bad_number, observation_key, prepare_lines,
     split_headers, split_records, usable_headers,
 )
 from hydrocast.operators.observations import CAST_MERGE_SQL_CTES, REAL_DATE_SQL, bad_date_observations
@@ -41,6 +41,12 @@ def line_quarantine(lines: DataFrame) -> DataFrame:
     return headers.unionByName(records)
 
 
+def headers_and_unreadable_lines(lines: DataFrame) -> DataFrame:
+    """The few lines from which casts and the quarantine are built: all but readable records and blanks."""
+    unreadable = (F.col("kind") == RECORD) & T.has_more_tokens(F.col("text"), T.MAX_RECORD_FIELDS)
+    return prepare_lines(lines).where((F.col("kind") == HEADER) | unreadable).select("file_name", "line_no", "line", "kind")
+
+
 def quarantine_with_bad_casts(lines: DataFrame, bad_casts: DataFrame) -> DataFrame:
     """All quarantined lines, given the casts whose merged date is impossible.
 
@@ -65,6 +71,9 @@ def quarantine_with_bad_casts(lines: DataFrame, bad_casts: DataFrame) -> DataFra
         F.when(header, observation_key(T.token(tokens, 0), T.token(tokens, 1))).alias("observation_id"),
         line_reason.alias("line_reason"),
     ).filter(F.col("line_reason").isNotNull() | F.col("observation_id").isNotNull())
+    # Lines with a reason of their own match no cast, and are spread over all tasks of the join.
+    apart = F.xxhash64("file_name", "line_no").cast("string")
+    flagged = flagged.withColumn("observation_id", F.when(F.col("line_reason").isNull(), F.col("observation_id")).otherwise(apart))
     failing = bad_casts.select("observation_id", F.lit(True).alias("_bad_date"))
     reason = F.coalesce(F.col("line_reason"), F.when(F.col("_bad_date"), F.lit("bad_date")))
     return (

@@ -20,7 +20,9 @@ from hydrocast.operators.observations import (
     merged_observations,
 )
 from hydrocast.operators.profiles import FACT_PROFILES_SQL_CTES, FACTS_SQL_CTE, fact_profiles
-from hydrocast.operators.quarantine import QUARANTINED_SQL_CTE, line_quarantine, quarantine_with_bad_casts
+from hydrocast.operators.quarantine import (
+    QUARANTINED_SQL_CTE, headers_and_unreadable_lines, line_quarantine, quarantine_with_bad_casts,
+)
 from hydrocast.plans.store import TableStore, WrittenTable, new_version_id
 from hydrocast.sources.stations import dim_stations
 
@@ -47,20 +49,25 @@ def stamp_row_ids(facts: DataFrame, load_id: str | None = None) -> DataFrame:
     stamped = stamp_rows(facts, load_id or new_version_id(), TABLE_TAGS["fact_profiles"])
     per_hash = stamped.groupBy("profile_id").agg(F.count(F.lit(1)).alias("n"))
     dup_rows = per_hash.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0))).scalar()
+    # A second distinct count would double the rows; least and greatest show whether there is one load id.
+    least, greatest = F.min("_load_id"), F.max("_load_id")
     return stamped.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("_row_id").alias("distinct_row_ids"),
-        F.count_distinct("_load_id").alias("distinct_load_ids"),
+        F.when(least.isNull(), 0).when(least == greatest, 1).otherwise(2).cast("long").alias("distinct_load_ids"),
     ).select("*", dup_rows.cast("bigint").alias("duplicate_profile_rows"))
 
 
-def build_tables(lines: DataFrame, catalog: DataFrame, merged_casts: DataFrame) -> dict[str, DataFrame]:
-    """The stored tables; ``merged_casts`` is the per-cast merge of header fields."""
+def build_tables(lines: DataFrame, others: DataFrame, catalog: DataFrame, merged_casts: DataFrame) -> dict[str, DataFrame]:
+    """The stored tables, from all lines and from those that are no readable record.
+
+    ``merged_casts`` is the per-cast merge of header fields.
+    """
     return {
         "dim_stations": dim_stations(catalog),
         "dim_observations": derive_observations(merged_casts),
         "fact_profiles": fact_profiles(lines),
-        "quarantine": quarantine_with_bad_casts(lines, bad_date_casts(merged_casts)),
+        "quarantine": quarantine_with_bad_casts(others, bad_date_casts(merged_casts)),
     }
 
 
@@ -114,11 +121,14 @@ def load_dataset(spark: SparkSession, lines: DataFrame, catalog: DataFrame, root
     load_id = load_id or new_version_id()
     written: list[WrittenTable] = []
     metrics: dict[str, dict] = {}
-    # The cast merge feeds both the cast table and the date quarantine; it is
-    # staged once (one row per cast) so the header lines are merged only once.
-    merge_table, _ = store.stage(load_id, "_cast_merge", merged_observations(lines))
+    # The text is read twice: once for the headers and unreadable lines, a small share that casts and
+    # quarantine are built from, and once for the records. The cast merge feeds both the cast table and
+    # the date quarantine.
+    others = headers_and_unreadable_lines(lines)
+    others = spark.read.schema(others.schema).parquet(store.stage(load_id, "_other_lines", others)[0].path)
+    merge_table, _ = store.stage(load_id, "_cast_merge", merged_observations(others))
     merged_casts = spark.read.parquet(merge_table.path)
-    for name, df in build_tables(lines, catalog, merged_casts).items():
+    for name, df in build_tables(lines, others, catalog, merged_casts).items():
         extra = []
         if name in NULL_KEY_METRIC:
             extra.append(F.count_if(F.col(NULL_KEY_METRIC[name]).isNull()).alias("null_keys"))
@@ -137,6 +147,14 @@ def load_dataset(spark: SparkSession, lines: DataFrame, catalog: DataFrame, root
     return spark.createDataFrame([(t.name, t.rows) for t in written], "table_name string, row_count bigint")
 
 
+def store_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFrame:
+    """Store one table of the dataset on its own, stamped as a full load does, and read it back."""
+    store, load_id = TableStore(spark, root), new_version_id()
+    table, _ = store.stage(load_id, name, stamp_rows(df, load_id, TABLE_TAGS[name]))
+    store.commit(load_id, [table])
+    return store.read(name)
+
+
 def read_dataset_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The published version of one table of a dataset."""
     return TableStore(spark, root).read(name)

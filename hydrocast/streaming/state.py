@@ -6,6 +6,10 @@ batch is folded into the current tables of a :class:`TableStore`, the new
 versions are staged, and one commit record stores them together with the
 batch id. A batch replayed after a restart finds its id already committed
 and is skipped; a batch cut off before its commit left nothing visible.
+
+Batch ids count from 0 in every checkpoint, so the commit also names the
+stream. A stream with a new checkpoint would read its source anew; it is
+refused on tables that another one has filled.
 """
 
 from __future__ import annotations
@@ -34,12 +38,16 @@ class BatchFolder:
         self.spark = spark
         self.fold = fold
         self.cache_batch = cache_batch
+        self.stream_id = ""
 
     def current(self) -> tuple[int, dict[str, DataFrame]]:
         latest = self.store.latest()
         if latest is None:
             return -1, {}
         tables = {name: self.spark.read.parquet(meta["path"]) for name, meta in latest["tables"].items()}
+        owner = latest["extra"].get("stream_id", self.stream_id)
+        if owner != self.stream_id:
+            raise ValueError(f"{self.store.root} holds the tables of another stream; use its checkpoint, or another folder")
         return int(latest["extra"]["batch_id"]), tables
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -55,7 +63,7 @@ class BatchFolder:
         finally:
             if self.cache_batch:
                 batch.unpersist()
-        self.store.commit(version, written, {"batch_id": str(batch_id)})
+        self.store.commit(version, written, {"batch_id": str(batch_id), "stream_id": self.stream_id})
 
     def read(self, name: str) -> DataFrame:
         return self.store.read(name)
@@ -64,9 +72,15 @@ class BatchFolder:
 def run_available(stream: DataFrame, checkpoint: str, folder: BatchFolder,
                   output_mode: str = "append") -> None:
     """Process everything the source has now, folding each micro-batch."""
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        if not folder.stream_id:
+            folder.stream_id = folder.spark.read.text(f"{checkpoint}/metadata").first()[0]
+        folder(batch, batch_id)
+
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(folder)
+        .foreachBatch(fold)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -17,7 +17,7 @@ HEADER_RE = re.compile(
 )
 NUMBER_RE = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?")
 MISSING_RE = re.compile(r"(?i)[+-]?(?:nan|inf|infinity)")
-MISSING = {"NA", "N/A", "n/a", "NULL", "null", "None", "<NA>", "#N/A", "#NA"}
+MISSING = {"NA"}
 HEADER_FIELDS = ["cruise", "station", "_station", "year", "month", "day", "hour", "minute",
                  "lat_deg", "lat_min", "lat_dir", "lon_deg", "lon_min", "lon_dir"]
 NUMERIC = {"year", "month", "day", "hour", "minute", "lat_deg", "lat_min", "lon_deg", "lon_min"}

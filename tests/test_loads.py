@@ -66,6 +66,8 @@ def test_partitioned_write_reads_back(spark, survey):
     root = tempfile.mkdtemp(prefix="facts-")
     out = {r.station: r.n_rows for r in load.write_partitioned_facts(spark, facts, root).collect()}
     assert out == dict(Counter(r.station for r in facts.select("station").collect()))
+    stored = TableStore(spark, root).read("fact_profiles", schema=facts.schema)
+    assert multiset(stored, facts.columns) == multiset(facts, facts.columns)
 
 
 @pytest.mark.parametrize("batches", [1, 3])
@@ -93,9 +95,11 @@ def test_restart_after_stop(spark, survey):
         incremental.incremental_load(spark, lines, deliveries, catalog, root, batches=3, stop_in_batch=1)
     assert sum(k.startswith(incremental.FACT_PART) for k in TableStore(spark, root).latest()["tables"]) == 1
     resumed = counts(incremental.incremental_load(spark, lines, deliveries, catalog, root, batches=3))
-    whole = counts(incremental.incremental_load(spark, lines, deliveries, catalog,
-                                                tempfile.mkdtemp(prefix="incr-"), batches=3))
-    assert resumed == whole
+    unbroken = tempfile.mkdtemp(prefix="incr-")
+    assert resumed == counts(incremental.incremental_load(spark, lines, deliveries, catalog, unbroken, batches=3))
+    for read in (incremental.stored_facts, incremental.stored_observations):
+        columns = [c for c in read(spark, root).columns if not c.startswith("_")]
+        assert multiset(read(spark, root), columns) == multiset(read(spark, unbroken), columns)
 
 
 def test_later_batch_changes_earlier_cast(spark):

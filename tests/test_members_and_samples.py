@@ -108,6 +108,8 @@ def test_requests_to_the_models(spark):
                       "as t(_row_id, station, observation_id, pressure, temperature)")
     assert ask(["station", "pressure"], table=facts, model_name="fact_profiles") == [("A01", 1.0)] * 2
     assert ask(["station"], table=facts, model_name="fact_profiles") == [("A01",)]
+    with pytest.raises(ValueError, match="stored"):
+        model.distinct_dimensions(facts.drop("_row_id"), ["profile_id"])
     assert sorted(ask(["profile_id"], table=facts, model_name="fact_profiles")) == [("r1",), ("r2",)]
     stations = spark.createDataFrame([("A01", 41), ("A02", 41), ("A03", None)], "station_id string, lat_deg int")
     assert ask(["lat_deg"], table=stations, model_name="dim_stations", count=True, order=["lat_deg"]) == [(1, 41, 2), (2, None, 1)]

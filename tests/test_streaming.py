@@ -5,6 +5,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hydrocast.operators import observations, profiles, quarantine
@@ -62,6 +63,10 @@ def test_stream_casts_equal_batch(spark, survey, landing):
     assert rows(out) == rows(batch)
     again = S.stream_dim_observations(spark, line_stream(spark, landing), root, ck)
     assert rows(again) == rows(batch)
+    # A new checkpoint would count its batches from 0 again and seem to have nothing new.
+    with pytest.raises(StreamingQueryException, match="another stream"):
+        S.stream_dim_observations(spark, line_stream(spark, landing), root, fresh()[1])
+    assert rows(S.stream_dim_observations(spark, line_stream(spark, landing), root, ck)) == rows(batch)
 
 
 def test_stream_windows_and_quarantine(spark, survey, landing):
