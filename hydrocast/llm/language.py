@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
@@ -30,7 +29,6 @@ _FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in cod
 UNDETERMINED = "und"
 _BUCKETS = 4096
 _SPLITS = 64
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def features(text: str) -> np.ndarray:
@@ -86,7 +84,7 @@ class LanguageModel:
         return names[best], float(weakest[best])
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         vector = features(text)
         family, sure = self._vote(vector, *self.families)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydrocast.llm.storage import stored
-from hydrocast.llm.tokenize import default_vocabulary, encode_texts
+from hydrocast.llm.tokenize import END_OF_TEXT, default_vocabulary, encode_texts
 from hydrocast.sources.tables import read_table
 
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -21,7 +21,7 @@ _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 def _pieces(batches: Iterator[pd.DataFrame], vocabulary: str, capacity: int, end_id: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for doc_id, ids in zip(batch["doc_id"], encode_texts(batch["raw"].tolist(), vocabulary, end_id), strict=True):
+        for doc_id, ids in zip(batch["doc_id"], encode_texts(batch["raw"].tolist(), vocabulary, end_id, END_OF_TEXT), strict=True):
             raw = ids.astype("<u4").tobytes()
             rows += [(doc_id, at, min(capacity, len(ids) - at), zlib.crc32(raw[4 * at : 4 * (at + capacity)]), len(ids))
                      for at in range(0, len(ids), capacity)]
@@ -98,7 +98,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
 
     Every document becomes its token ids plus ``end_id``, cut at multiples of ``capacity`` (at most
     8191); the pieces of a sequence fill it from offset 0 without gaps. A null or empty text is the
-    single id ``end_id``. Repeated rows are packed once each. Other columns are ignored.
+    single id ``end_id``; the vocabulary's end-of-document token within a text is one id. Repeated rows are packed once each. Other columns are ignored.
     """
     raw = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("raw"))
     cut = partial(_pieces, vocabulary=vocabulary or default_vocabulary(), capacity=capacity, end_id=end_id)

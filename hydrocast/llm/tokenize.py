@@ -13,6 +13,8 @@ from hydrocast.llm.hashing import byte_tokens, prefix_sums, window_hashes
 
 #: How the vocabulary's texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's end-of-document token, where a tokenizer takes it for one.
+END_OF_TEXT = (b"<|endoftext|>", 50256)
 MOST_KNOWN = 500_000
 BATCH_BYTES = 1_000_000
 
@@ -87,16 +89,29 @@ class BatchEncoder:
 _encoders: dict[str, BatchEncoder] = {}
 
 
-def encode_texts(texts: Sequence[bytes | None], vocabulary: str, end_id: int) -> Iterator[np.ndarray]:
-    """Per text, its ids followed by ``end_id``; a null text counts as empty."""
+def encode_texts(texts: Sequence[bytes | None], vocabulary: str, end_id: int,
+                 special: tuple[bytes, int] | None = None) -> Iterator[np.ndarray]:
+    """Per text, its ids followed by ``end_id``; a null text counts as empty.
+
+    ``special`` is a text that is one token wherever it occurs, and its id; by default all text is ordinary.
+    """
+    parts = [(text or b"").split(special[0]) if special else [text or b""] for text in texts]
+    encoded = _encode([part for of_text in parts for part in of_text], vocabulary)
+    for of_text in parts:
+        ids = [next(encoded)]
+        for _ in of_text[1:]:
+            ids += [np.array([special[1]], np.uint32), next(encoded)]
+        yield np.concatenate([*ids, np.array([end_id], np.uint32)])
+
+
+def _encode(texts: list[bytes], vocabulary: str) -> Iterator[np.ndarray]:
     encoder = _encoders.get(vocabulary) or _encoders.setdefault(vocabulary, BatchEncoder(vocabulary))
     batch: list[bytes] = []
     held = 0
     for i, text in enumerate(texts):
-        batch.append(text or b"")
+        batch.append(text)
         held += len(batch[-1])
         if held >= BATCH_BYTES or i == len(texts) - 1:
             ids, counts = encoder.encode(batch)
-            for one in np.split(ids, np.cumsum(counts)[:-1]):
-                yield np.append(one, np.uint32(end_id))
+            yield from np.split(ids, np.cumsum(counts)[:-1])
             batch, held = [], 0

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrocast.llm.storage import stored
+from hydrocast.session import fresh_folder
 
 _KEY = ["conv_id", "call_id"]
 
@@ -14,23 +15,48 @@ def call_levels(calls: DataFrame) -> DataFrame:
     """(conv_id, call_id, level): 0 for calls that need no other, else one more than the highest needed.
 
     A call needs another of its conversation if an argument is the string ``$`` plus that call's id.
-    Each round settles the calls whose needs are all settled. Calls in a circle, and those that need
-    them, are not returned.
+    Calls in a circle, and those that need them, are not returned.
+
+    Calls that need just one other form chains. Pointer jumping leads each of them to its chain's start,
+    a call that needs none or several, in a number of rounds that grows with the logarithm of the chain's
+    length. Calls that need several are then settled in rounds, once the starts of all their chains are.
     """
     needs = F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'"\$([^"]+)"'), F.lit(1))))
-    open_needs = calls.select(*_KEY, needs.alias("needed")).join(
+    needs = calls.select(*_KEY, needs.alias("needed")).join(
         calls.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"], "left_semi")
-    open_needs = stored(open_needs, "open-needs")
-    settled = stored(calls.select(*_KEY).join(open_needs, _KEY, "left_anti").withColumn("level", F.lit(0)), "settled")
-    levels, level = settled, 0
-    while not settled.isEmpty() and not open_needs.isEmpty():
-        level += 1
-        done = settled.select("conv_id", F.col("call_id").alias("needed"))
-        left = stored(open_needs.join(done, ["conv_id", "needed"], "left_anti"), "open-needs")
-        ready = open_needs.select(*_KEY).distinct().join(left, _KEY, "left_anti")
-        settled, open_needs = stored(ready.withColumn("level", F.lit(level)), "settled"), left
-        levels = levels.union(settled)
-    return levels
+    needs = stored(needs.withColumn("n", F.count("*").over(Window.partitionBy(_KEY))), "needs")
+
+    chained = needs.where("n = 1").select(*_KEY, F.col("needed").alias("start"), F.lit(1).cast("long").alias("steps"))
+    reach, longest = 1, chained.count()
+    while reach <= longest:
+        onward = chained.select("conv_id", F.col("call_id").alias("start"), F.col("start").alias("next"), F.col("steps").alias("more"))
+        chained = stored(chained.join(onward, ["conv_id", "start"], "left").select(
+            *_KEY, F.coalesce("next", "start").alias("start"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
+            F.col("next").isNotNull().alias("moved")), "chains")
+        reach *= 2
+        if chained.where("moved").isEmpty():
+            break
+
+    # Chains that never end lead to one of their own calls, which is never settled.
+    path = fresh_folder(calls.sparkSession, "starts")
+    settled = stored(calls.select(*_KEY).join(needs, _KEY, "left_anti").withColumn("level", F.lit(0).cast("long")), "settled")
+    settled.write.parquet(path)
+    waiting = needs.where("n > 1").select(*_KEY, F.col("needed").alias("of")).join(
+        chained.select("conv_id", F.col("call_id").alias("of"), "start", "steps"), ["conv_id", "of"], "left").select(
+        *_KEY, F.coalesce("start", "of").alias("start"), (F.coalesce("steps", F.lit(0)) + 1).alias("steps"),
+        F.lit(None).cast("long").alias("level"))
+    waiting = stored(waiting, "waiting")
+    while not waiting.isEmpty() and not settled.isEmpty():
+        new = settled.select("conv_id", F.col("call_id").alias("start"), F.col("level").alias("start_level"))
+        waiting = stored(waiting.join(new, ["conv_id", "start"], "left").select(
+            *_KEY, "start", "steps", F.coalesce("level", F.col("start_level") + F.col("steps")).alias("level")), "waiting")
+        ready = waiting.groupBy(_KEY).agg(F.max("level").alias("level"), F.count_if(F.col("level").isNull()).alias("open"))
+        settled = stored(ready.where("open = 0").drop("open"), "settled")
+        settled.write.mode("append").parquet(path)
+        waiting = waiting.join(settled, _KEY, "left_anti")
+    starts = calls.sparkSession.read.schema(settled.schema).parquet(path)
+    along = chained.join(starts.select("conv_id", F.col("call_id").alias("start"), "level"), ["conv_id", "start"])
+    return starts.union(along.select(*_KEY, F.col("level") + F.col("steps"))).withColumn("level", F.col("level").cast("int"))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:

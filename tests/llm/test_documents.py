@@ -83,7 +83,7 @@ def test_languages_of_unseen_documents(spark, data_root):
     got = predicted_languages(spark, f"{data_root}/sf0.01").join(docs, "doc_id")
     held = got.where("held_out and lang_pred != 'und'")
     assert held.where("lang = lang_pred").count() >= 0.97 * held.count() > 100
-    odd = frame(spark, [None, "", "12 %", "x" * 300_000, "the water of the sea"])
+    odd = frame(spark, [None, "", "12 % ½ ²", "x" * 300_000, "the water of the sea"])
     found = {r.doc_id: r for r in identify_languages(odd, fit_language_model(docs)).collect()}
     assert [found[i].lang_pred for i in range(3)] == ["und"] * 3 and found[4].lang_pred == "en"
     assert all(0 <= r.score <= 1 for r in found.values())

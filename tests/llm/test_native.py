@@ -7,7 +7,7 @@ from collections import Counter
 
 from hydrocast.llm.line_dedup import remove_repeated_lines, with_simhash
 from hydrocast.llm.quality import reject_outliers
-from hydrocast.llm.tool_calls import link_tool_calls
+from hydrocast.llm.tool_calls import call_levels, link_tool_calls
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string, words string, size long"
@@ -127,6 +127,23 @@ def test_most_lines_with_one_replaced_word_are_found(spark):
     assert all(i % 2 for i in gone) and len(gone) >= 60
 
 
+def test_levels_of_calls_equal_walking_all_needs(spark):
+    # Made-up calls: long chains, calls that need several others, circles and unknown ids.
+    rng = random.Random(8)
+    needs = {}
+    for conv in range(4):
+        for i in range(120):
+            some = [i - 1] if conv == 0 else rng.sample(range(max(0, i - 6), i + (rng.random() < 0.02) * 5 + 1), k=min(i, rng.choice([0, 1, 1, 1, 2])))
+            needs[conv, i] = {(conv, j) for j in some}
+    levels = {}
+    while ready := [c for c, of in needs.items() if c not in levels and all(x in levels for x in of if x in needs)]:
+        levels |= {c: max((levels[x] + 1 for x in needs[c] if x in needs), default=0) for c in ready}
+    calls = [(conv, f"c{i}", json.dumps({f"a{j}": f"$c{j}" for _, j in of})) for (conv, i), of in needs.items()]
+    found = call_levels(spark.createDataFrame(calls, "conv_id long, call_id string, arguments string")).collect()
+    assert len(found) == len(levels) < len(needs)
+    assert {(r.conv_id, int(r.call_id[1:])): r.level for r in found} == levels
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = [(1, 1, "a", "find", '{"q": "sea", "n": 2}'), (1, 3, "b", "find", '{"n": "$a", "q":"x", "z": {"k": 1, "b": [1]}}'),
              (1, 5, "c", "find", '{"q": "$b", "n": "many"}'), (1, 6, "a", "find", "{}"), (2, 1, "a", "find", "[1]"),

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from hydrocast.llm.packing import fill_closest, pack_documents, plan_sequences
 from hydrocast.llm.token_counts import count_tokens
-from hydrocast.llm.tokenize import default_vocabulary, encode_texts
+from hydrocast.llm.tokenize import END_OF_TEXT, default_vocabulary, encode_texts
 
 SCHEMA = "doc_id long, text string, length string, rank long"
 
@@ -21,17 +21,19 @@ def odd_texts():
     return [None, "", " ", *("".join(rng.choices(bits, k=rng.randint(1, 30))) for _ in range(3000)), "sea " * 5000]
 
 
-def reference():
+def reference(ordinary=False):
+    """The vocabulary's tokenizer; ``ordinary`` also encodes the end-of-document token as text."""
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = ordinary
     return tokenizer
 
 
 def test_ids_equal_the_tokenizer_of_the_vocabulary():
-    texts = odd_texts()
-    want = [[*x.ids, 0] for x in reference().encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    texts = odd_texts() + ["<|endoftext|>", "<|endoftext|><|endoftext|> sea"]
     raw = [None if t is None else t.encode() for t in texts]
-    assert [x.tolist() for x in encode_texts(raw, default_vocabulary(), 0)] == want
+    for ordinary, special in ((True, None), (False, END_OF_TEXT)):
+        want = [[*x.ids, 0] for x in reference(ordinary).encode_batch([t or "" for t in texts], add_special_tokens=False)]
+        assert [x.tolist() for x in encode_texts(raw, default_vocabulary(), 0, special)] == want
 
 
 def test_packing_keeps_every_id_once(spark):
