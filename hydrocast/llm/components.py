@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrocast.llm.storage import stored
+from hydrocast.llm.storage import Scratch, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -33,18 +33,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         stars.select("v", "v").distinct())
 
 
-def unconnected_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
+def unconnected_pairs(members: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
     """(a, b) of structs (id, sketch): pairs of one bucket that are not in one component yet.
 
     ``members`` has (key, id, sketch), ``groups`` is a result of ``connected_components``. Members of a
     bucket's largest component are never paired with each other, so a bucket that holds one large
-    group of copies costs as many pairs as it has members outside that group, times its size.
+    group of copies costs as many pairs as it has members outside that group, times its size. The pairs
+    are computed from tables in ``scratch``.
     """
-    named = stored(members.join(groups, "id", "left").select(
+    named = scratch.stored(members.join(groups, "id", "left").select(
         "key", F.struct("id", "sketch").alias("of"), F.coalesce("component", "id").alias("component")), "bucket-members")
     sizes = named.groupBy("key", "component").count()
     mixed = sizes.groupBy("key").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("parts"))
-    inside = stored(named.join(mixed.where("parts > 1"), "key").drop("parts"), "mixed-buckets")
+    inside = scratch.stored(named.join(mixed.where("parts > 1"), "key").drop("parts"), "mixed-buckets")
     a = inside.where("component != main").select("key", F.col("of").alias("a"), F.col("component").alias("ca"))
     b = inside.select("key", F.col("of").alias("b"), F.col("component").alias("cb"), "main")
     return a.join(b, "key").where("ca != cb and (cb = main or a.id < b.id)").select("a", "b")

@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hydrocast.session import fresh_folder
 
 
+class Scratch:
+    """Intermediate tables of a loop, whose every turn takes the place of the one before.
+
+    Only the tables of one turn are on disk at a time. Whatever is needed later has to be ``stored``.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.folder = fresh_folder(spark, purpose)
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back.
 

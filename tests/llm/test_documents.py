@@ -11,6 +11,7 @@ from hydrocast.llm.components import connected_components, unconnected_pairs
 from hydrocast.llm.decontaminate import benchmark_overlaps, without_benchmark
 from hydrocast.llm.language import fit_language_model, identify_languages, predicted_languages
 from hydrocast.llm.near_duplicates import near_duplicate_groups
+from hydrocast.llm.storage import Scratch
 
 SCHEMA = "doc_id long, text string, lang string, a long, digest string"
 
@@ -52,7 +53,7 @@ def test_unconnected_pairs_are_all_pairs_across_components(spark):
     members = {(rng.randint(0, 5), rng.randint(0, 40)) for _ in range(120)}
     component = {i: 0 if i < 25 else i // 3 * 3 for i in range(38)}
     got = unconnected_pairs(spark.createDataFrame([(*m, 1) for m in members], "key long, id long, sketch long"),
-                            spark.createDataFrame(list(component.items()), "id long, component long")).collect()
+                            spark.createDataFrame(list(component.items()), "id long, component long"), Scratch(spark, "buckets")).collect()
     want = [(k, i, j) for k, i in members for q, j in members if k == q and i < j and component.get(i, i) != component.get(j, j)]
     assert sorted(sorted((r.a.id, r.b.id)) for r in got) == sorted([i, j] for _, i, j in want)
 
