@@ -14,8 +14,11 @@ from hydrocast.llm.hashing import mix, word_tokens
 from hydrocast.llm.storage import stored
 from hydrocast.sources.tables import read_table
 
-#: Spaced seeds: words under a 0 may differ.
-MASKS = ("11011001", "10110101", "11100011")
+#: Spaced seeds: words under a 0 may differ. The short one finds items of 8 to 13 words wherever the
+#: words stand that were replaced.
+MASKS = ("11011001", "10110101", "11100011", "101111")
+#: Items of fewer words have to match in all of them.
+LEAST_REPLACED = 8
 #: Most benchmark words that one pass over the documents looks for.
 BLOCK_WORDS = 2_000_000
 _PUNCTUATION = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
@@ -73,7 +76,8 @@ class PassageIndex:
             equal = own[low:high] == tokens[low + shift : high + shift]
             window = min(self.window, len(own))
             sums = np.concatenate([[0], np.cumsum(equal)])
-            inside = np.flatnonzero(100 * (sums[window:] - sums[:-window]) >= self.percent * window)
+            percent = self.percent if len(own) >= LEAST_REPLACED else 100
+            inside = np.flatnonzero(100 * (sums[window:] - sums[:-window]) >= percent * window)
             if len(inside):
                 start, matching = low + shift + int(inside[0]), int(sums[inside[-1] + window] - sums[inside[0]])
                 if matching > best.get(i, (0, 0))[1]:
@@ -105,7 +109,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     A document holds an item if some ``window`` consecutive words of both, aligned one to one, agree
     in at least ``percent`` of places; an item that is shorter than the window has to fit as a whole.
     Alignments are looked for where seeds of spaced words meet, so replaced words do not hide a
-    passage. Items of fewer than eight words are too short to tell and are never found. The benchmark
+    passage. Items of six or seven words have to match in all of them; shorter ones are too short to tell
+    and are never found. The benchmark
     is sent to the executors in blocks of bounded size, with one pass over the documents for each.
     Nulls match nothing; repeated rows are reported once.
     """

@@ -2,13 +2,14 @@
 
 import random
 import re
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_identified_languages
 from hydrocast.llm.components import connected_components, unconnected_pairs
-from hydrocast.llm.decontaminate import benchmark_overlaps, without_benchmark
+from hydrocast.llm.decontaminate import PassageIndex, benchmark_overlaps, without_benchmark
 from hydrocast.llm.language import fit_language_model, identify_languages, predicted_languages
 from hydrocast.llm.near_duplicates import near_duplicate_groups
 from hydrocast.llm.storage import Scratch
@@ -101,6 +102,18 @@ def test_wrong_language_labels_are_replaced(spark, data_root):
     assert got == {-1: "en"}
 
 
+@pytest.mark.parametrize("n", range(6, 14))
+def test_every_allowed_replacement_in_a_short_item_is_found(n):
+    # Made-up words; all choices of as many replaced words as the 80 % rule allows, and one more.
+    words = [f"w{i}" for i in range(n)]
+    index = PassageIndex([(7, " ".join(words).encode())], window=13, percent=80)
+    allowed = n // 5 if n >= 8 else 0
+    for k in range(allowed + 2):
+        for places in combinations(range(n), k):
+            text = " ".join(["before", *("other" if i in places else w for i, w in enumerate(words)), "after"])
+            assert bool(index.overlaps(text.encode())) == (k <= allowed), places
+
+
 def test_benchmark_passages_survive_replaced_words(spark):
     rng = random.Random(6)
     items = [sentence(rng, n) for n in (15, 20, 40, 9, 4)]
