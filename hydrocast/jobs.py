@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrocast.operators import (
-    approx, casts, climate, cruises, deliveries, learn, lines, model, observations, physics, profiles,
+    approx, casts, cleaning, climate, cruises, deliveries, learn, lines, model, observations, physics, profiles,
     quality, quarantine,
 )
 from hydrocast.operators.ordering import scan_positions
@@ -382,6 +382,32 @@ def sigma_clipped_level_means(spark, data_dir):
     return climate.sigma_clipped_level_means(_facts(spark, data_dir))
 
 
+def front_crossings(spark, data_dir):
+    return cruises.front_crossings(_dims(spark, data_dir), learn.without_sentinels(_facts(spark, data_dir)))
+
+
+# ----- clean casts -------------------------------------------------------------
+def separate_casts(spark, data_dir):
+    return cleaning.separate_casts(_lines(spark, data_dir))
+
+
+def repaired_casts(spark, data_dir):
+    return cleaning.repaired_casts(_lines(spark, data_dir), _stations(spark, data_dir))
+
+
+def flag_bad_readings(spark, data_dir):
+    return cleaning.flag_bad_readings(_lines(spark, data_dir))
+
+
+def analysis_ready_profiles(spark, data_dir):
+    """The clean profiles, stored as a table and read back."""
+    clean = cleaning.analysis_ready_profiles(
+        _lines(spark, data_dir), tables.file_deliveries(spark, data_dir), _stations(spark, data_dir))
+    path = f"{fresh_folder(spark, 'analysis-ready')}/profiles"
+    clean.write.parquet(path)
+    return spark.read.schema(clean.schema).parquet(path)
+
+
 # ----- sea water physics -----------------------------------------------------
 def density_consistency(spark, data_dir):
     return physics.density_consistency(_facts(spark, data_dir))

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydrocast.functions.geo import EARTH_RADIUS_KM, great_circle_km, hours_between
+from hydrocast.functions.geo import EARTH_RADIUS_KM, days_between, great_circle_km, hours_between
+from hydrocast.operators.casts import interpolate_levels, temperature_levels
 from hydrocast.operators.lines import CLASSIFIED_LINES_SQL_CTE
 from hydrocast.operators.observations import CAST_MERGE_SQL_CTES, OBSERVATIONS_SQL_CTE
 from hydrocast.operators.ordering import ordered_chunks
@@ -20,6 +21,11 @@ from hydrocast.operators.quality import CLEAN_HEADERS_SQL_CTES
 from hydrocast.sources.stations import nominal_positions
 
 VISIT_GAP_HOURS = 12.0
+#: The cold current is colder than this at this pressure (decibar).
+FRONT_TEMPERATURE = 5.0
+FRONT_PRESSURE = 100.0
+#: Casts of one cruise code that are further apart belong to different cruises.
+FRONT_DAYS = 10.0
 
 
 def cruise_of(observation_id: Column) -> Column:
@@ -96,6 +102,28 @@ def position_offset_from_station(observations: DataFrame, stations: DataFrame) -
     )
 
 
+def front_crossings(observations: DataFrame, facts: DataFrame) -> DataFrame:
+    """Where each cruise crossed the edge of the cold current, between two casts next to each other in latitude.
+
+    ``facts`` come without sentinels. The temperature is taken as linear between the two casts, and
+    ``cold_side`` tells on which side of the crossing the colder one lies.
+    """
+    cold = interpolate_levels(temperature_levels(facts), [FRONT_PRESSURE]).drop("std_pressure")
+    casts = observations.dropna(subset=["observed_at", "latitude", "longitude"]).join(cold, "observation_id").select(
+        cruise_of(F.col("observation_id")).alias("cruise"),
+        F.struct("observation_id", "observed_at", "latitude", "longitude", "temperature").alias("north"))
+    southward = Window.partitionBy("cruise").orderBy(F.desc("north.latitude"), "north.observation_id")
+    pairs = casts.withColumn("south", F.lead("north").over(southward))
+    warm = [F.col(f"{side}.temperature") >= FRONT_TEMPERATURE for side in ("north", "south")]
+    apart = F.abs(days_between(F.col("north.observed_at"), F.col("south.observed_at")))
+    share = (FRONT_TEMPERATURE - F.col("north.temperature")) / (F.col("south.temperature") - F.col("north.temperature"))
+    return pairs.where((warm[0] != warm[1]) & (apart <= FRONT_DAYS)).select(
+        "cruise", F.col("north.observation_id").alias("north_id"), F.col("south.observation_id").alias("south_id"),
+        F.least("north.observed_at", "south.observed_at").alias("observed_at"),
+        *[(F.col(f"north.{c}") + share * (F.col(f"south.{c}") - F.col(f"north.{c}"))).alias(c) for c in ("latitude", "longitude")],
+        F.when(warm[0], "south").otherwise("north").alias("cold_side"))
+
+
 def station_visit_groups(events: DataFrame, gap_hours: float = VISIT_GAP_HOURS) -> DataFrame:
     """Chains of cast events at a station no more than ``gap_hours`` apart.
 

@@ -91,7 +91,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _header_fields(tokens: Column) -> list[Column]:
+def header_values(tokens: Column) -> list[Column]:
     cols = []
     for i, name in enumerate(T.HEADER_FIELDS):
         tok = T.token(tokens, i)
@@ -117,7 +117,7 @@ def split_headers(prepared: DataFrame) -> DataFrame:
         .select(
             "file_name", "line_no", "line",
             F.size("_tokens").alias("fields"),
-            *_header_fields(F.col("_tokens")),
+            *header_values(F.col("_tokens")),
             (F.size("_tokens") > T.MAX_HEADER_FIELDS).alias("too_many_fields"),
             header_bad_number(F.col("_tokens")).alias("bad_number"),
         )
