@@ -7,6 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from hydrocast.session import fresh_folder
 
 
+def _free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of tables that are written and no longer in use.
+
+    It does so once the driver's garbage collector has found their plans, which by itself may take half
+    an hour; until then a loop over stored tables would keep the shuffles of all its turns on disk.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 class Scratch:
     """Intermediate tables of a loop, whose every turn takes the place of the one before.
 
@@ -19,6 +28,7 @@ class Scratch:
     def stored(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.folder}/{name}"
         df.write.mode("overwrite").parquet(path)
+        _free_shuffles(df.sparkSession)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -30,4 +40,5 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = fresh_folder(df.sparkSession, purpose)
     df.write.parquet(path)
+    _free_shuffles(df.sparkSession)
     return df.sparkSession.read.schema(df.schema).parquet(path)
