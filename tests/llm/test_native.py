@@ -88,6 +88,14 @@ def test_crowded_blocks_lose_no_link(spark):
     assert got == set(range(12)) and left == 12
 
 
+def test_many_similar_lines_form_one_group(spark):
+    """However many lines agree on a key, none is left over; made-up lines with one number each."""
+    base = " ".join(f"{word}{i}" for i in range(5) for word in "salt wave tide deep".split())
+    rows = [(i, f"{base} {i * 7919 % 100000:05d}", "en", "s", "x", 1) for i in range(600)]
+    left = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).where("n_removed = 0").collect()
+    assert [r.doc_id for r in left] == [0]
+
+
 def test_similar_lines_keep_their_first_occurrence(spark):
     rng = random.Random(3)
     long = [" ".join(f"word{rng.randint(0, 9999)}" for _ in range(60)) for _ in range(5)]
