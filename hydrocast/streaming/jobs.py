@@ -1,7 +1,7 @@
 """Streaming versions of the loads and monitors.
 
 Sources are Parquet tables read with ``readStream`` (new files are picked up
-as they land; ``maxFilesPerTrigger`` splits a backlog into micro-batches).
+as they land; a backlog is split into micro-batches by files or by size).
 Every query runs with a checkpoint folder, so a stopped query restarts where
 it left off:
 
@@ -33,10 +33,12 @@ from hydrocast.sources.tables import CTD_LINES, FILE_DELIVERIES, table_path
 from hydrocast.streaming.state import BatchFolder, run_available, union_or
 
 WINDOW_HOURS = 6
+#: Every micro-batch rewrites the stored tables, so small files are taken together up to this size.
+BATCH_BYTES = 256 << 20
 
 
 def stream_table(spark: SparkSession, folder: str, file_glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Parquet files landing in a folder, read as a stream.
 
     ``file_glob`` keeps only matching file names (for a folder that holds
@@ -51,6 +53,8 @@ def stream_table(spark: SparkSession, folder: str, file_glob: str | None = None,
         stream = stream.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        stream = stream.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return stream.parquet(folder)
 
 
@@ -193,7 +197,7 @@ def stream_dedup_deliveries(spark: SparkSession, deliveries: DataFrame, root: st
 
 # ----- tables of a survey folder read as streams -----------------------------------
 def survey_table_stream(spark: SparkSession, data_dir: str, name: str,
-                        max_files_per_trigger: int = 1) -> DataFrame:
+                        max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """One table of a survey folder as a stream of its Parquet files.
 
     A table stored as a folder of part files is streamed from that folder; a
@@ -204,8 +208,8 @@ def survey_table_stream(spark: SparkSession, data_dir: str, name: str,
     files = spark.read.parquet(path).inputFiles()
     single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
     if single_file:
-        return stream_table(spark, data_dir, f"{name}.parquet", max_files_per_trigger)
-    return stream_table(spark, path, None, max_files_per_trigger)
+        return stream_table(spark, data_dir, f"{name}.parquet", max_bytes_per_trigger=max_bytes_per_trigger)
+    return stream_table(spark, path, max_bytes_per_trigger=max_bytes_per_trigger)
 
 
 def lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,3 +98,13 @@ def test_stream_deliveries(spark, survey, landing):
     first = S.stream_dedup_deliveries(spark, stream, root, ck)
     pdf = deliveries.toPandas().sort_values(["arrived_at", "delivery_id"]).drop_duplicates("file_name")
     assert sorted(r.delivery_id for r in first.collect()) == sorted(pdf["delivery_id"].tolist())
+
+
+def test_small_files_share_a_micro_batch(spark, survey):
+    folder = tempfile.mkdtemp(prefix="many-files-")
+    tables.file_deliveries(spark, survey).repartition(5).write.parquet(f"{folder}/file_deliveries.parquet")
+    root, ck = fresh()
+    first = S.stream_dedup_deliveries(spark, S.deliveries_stream(spark, folder), root, ck)
+    assert first.count() == tables.file_deliveries(spark, survey).select("file_name").distinct().count()
+    # The last batch may hold no data; it only ends the run.
+    assert len([name for name in os.listdir(f"{ck}/sources/0") if name.isdigit()]) == 1
