@@ -5,6 +5,7 @@ All cruise lines below are made up for the tests.
 
 import datetime as dt
 import hashlib
+import re
 
 import pytest
 
@@ -220,3 +221,11 @@ def test_reading_range_flags(spark):
     assert got["AB0001"]["bad_salinity"] == 0
     assert got["AB0001"]["flagged_rows"] == 2
     assert got["END"]["flagged_rows"] == 0
+
+
+def test_code_for_measurement_rows_is_short_enough_to_compile(spark, capsys):
+    """Java only interprets methods of more than 8000 bytes."""
+    lines = lines_df(spark, [("a.txt", 1, "AR1501 A14 410.00 6.0760 34.0956 6.0374 26.9568")])
+    profiles.fact_profiles(lines).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000
