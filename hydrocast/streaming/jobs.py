@@ -14,7 +14,8 @@ it left off:
   ``stream_quarantine_monitor``: per-cast state (first value per field by line
   position) merged per micro-batch with :class:`BatchFolder`, because a line
   arriving late can still change which value a cast keeps or whether its date
-  is valid.
+  is valid. Readable records take no part in it, so they are left out before
+  a micro-batch is cached.
 """
 
 from __future__ import annotations
@@ -27,10 +28,10 @@ from hydrocast.operators.lines import CLASSIFIED_LINES_SQL_CTE, usable_headers
 from hydrocast.operators.observations import DIM_OBSERVATION_COLUMNS
 from hydrocast.operators.profiles import fact_profiles
 from hydrocast.operators.quality import CLEAN_HEADERS_SQL_CTES
-from hydrocast.operators.quarantine import line_quarantine
+from hydrocast.operators.quarantine import headers_and_unreadable_lines, line_quarantine
 from hydrocast.plans.incremental import cast_state_rows, merge_cast_state, published_casts
 from hydrocast.sources.tables import CTD_LINES, FILE_DELIVERIES, table_path
-from hydrocast.streaming.state import BatchFolder, run_available, union_or
+from hydrocast.streaming.state import BatchFolder, Tables, run_available, union_or
 
 WINDOW_HOURS = 6
 #: Every micro-batch rewrites the stored tables, so small files are taken together up to this size.
@@ -87,15 +88,15 @@ def _valid_casts(state: DataFrame) -> DataFrame:
     return published_casts(state).select("observation_id")
 
 
-def fold_dim_observations(batch: DataFrame, current: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    state = _fold_cast_state(batch, current)
-    return {"cast_state": state, "dim_observations": published_casts(state)}
+def fold_dim_observations(batch: DataFrame, current: Tables) -> dict:
+    return {"cast_state": _fold_cast_state(batch, current),
+            "dim_observations": lambda stored: published_casts(stored["cast_state"])}
 
 
 def stream_dim_observations(spark: SparkSession, lines: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Maintain the cast dimension from a stream of lines; returns the published table."""
     folder = BatchFolder(spark, root, fold_dim_observations, cache_batch=True)
-    run_available(lines, checkpoint, folder)
+    run_available(headers_and_unreadable_lines(lines), checkpoint, folder)
     return folder.read("dim_observations").select(*DIM_OBSERVATION_COLUMNS)
 
 
@@ -107,8 +108,7 @@ def six_hour_window(ts) -> F.Column:
     )
 
 
-def fold_casts_by_window(batch: DataFrame, current: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    state = _fold_cast_state(batch, current)
+def fold_casts_by_window(batch: DataFrame, current: Tables) -> dict:
     timed = usable_headers(batch).filter(F.col("line_time").isNotNull())
     new_counts = timed.groupBy("observation_id", six_hour_window(F.col("line_time")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("headers")
@@ -116,32 +116,36 @@ def fold_casts_by_window(batch: DataFrame, current: dict[str, DataFrame]) -> dic
     counts = union_or(current.get("window_counts"), new_counts).groupBy("observation_id", "window_start").agg(
         F.sum("headers").alias("headers")
     )
-    published = counts.join(_valid_casts(state), "observation_id", "left_semi").groupBy("window_start").agg(
-        F.sum("headers").cast("bigint").alias("headers")
-    )
-    return {"cast_state": state, "window_counts": counts, "casts_by_window": published}
+
+    def published(stored: Tables) -> DataFrame:
+        valid = stored["window_counts"].join(_valid_casts(stored["cast_state"]), "observation_id", "left_semi")
+        return valid.groupBy("window_start").agg(F.sum("headers").cast("bigint").alias("headers"))
+
+    return {"cast_state": _fold_cast_state(batch, current), "window_counts": counts, "casts_by_window": published}
 
 
 def stream_casts_by_window(spark: SparkSession, lines: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Usable, timed header lines per six-hour window of cast time."""
     folder = BatchFolder(spark, root, fold_casts_by_window, cache_batch=True)
-    run_available(lines, checkpoint, folder)
+    run_available(headers_and_unreadable_lines(lines), checkpoint, folder)
     return folder.read("casts_by_window")
 
 
-def fold_quarantine_monitor(batch: DataFrame, current: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    state = _fold_cast_state(batch, current)
+def fold_quarantine_monitor(batch: DataFrame, current: Tables) -> dict:
     new_line = line_quarantine(batch).groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
     line_counts = union_or(current.get("line_counts"), new_line).groupBy("file_name").agg(F.sum("n").alias("n"))
     new_cast = usable_headers(batch).groupBy("observation_id", "file_name").agg(F.count(F.lit(1)).alias("n"))
     cast_files = union_or(current.get("cast_files"), new_cast).groupBy("observation_id", "file_name").agg(
         F.sum("n").alias("n")
     )
-    bad = cast_files.join(_valid_casts(state), "observation_id", "left_anti").select("file_name", "n")
-    published = line_counts.unionByName(bad).groupBy("file_name").agg(
-        F.sum("n").cast("bigint").alias("quarantined")
-    ).filter(F.col("quarantined") > 0)
-    return {"cast_state": state, "line_counts": line_counts, "cast_files": cast_files,
+
+    def published(stored: Tables) -> DataFrame:
+        bad = stored["cast_files"].join(_valid_casts(stored["cast_state"]), "observation_id", "left_anti")
+        return stored["line_counts"].unionByName(bad.select("file_name", "n")).groupBy("file_name").agg(
+            F.sum("n").cast("bigint").alias("quarantined")
+        ).filter(F.col("quarantined") > 0)
+
+    return {"cast_state": _fold_cast_state(batch, current), "line_counts": line_counts, "cast_files": cast_files,
             "quarantine_by_file": published}
 
 

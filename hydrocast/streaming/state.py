@@ -20,14 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hydrocast.plans.store import TableStore, new_version_id
 
-Fold = Callable[[DataFrame, dict[str, DataFrame]], dict[str, DataFrame]]
+Tables = dict[str, DataFrame]
+Fold = Callable[[DataFrame, Tables], dict[str, DataFrame | Callable[[Tables], DataFrame]]]
 
 
 class BatchFolder:
     """``foreachBatch`` target folding each micro-batch into stored tables.
 
     ``fold(batch, current)`` gets the micro-batch and the current tables (an
-    empty dict before the first commit) and returns the full new tables.
+    empty dict before the first commit) and returns the full new tables. A
+    table made from others of them can be given as a function, which gets those
+    before it as they were stored, so that they are computed only once.
     With ``cache_batch`` the micro-batch is cached while its tables are
     written (when it feeds several of them) and released afterwards.
     """
@@ -59,7 +62,11 @@ class BatchFolder:
         try:
             new_tables = self.fold(batch, tables)
             version = new_version_id()
-            written = [self.store.stage(version, name, df)[0] for name, df in new_tables.items()]
+            written, stored = [], {}
+            for name, table in new_tables.items():
+                df = table if isinstance(table, DataFrame) else table(stored)
+                written.append(self.store.stage(version, name, df)[0])
+                stored[name] = self.spark.read.schema(df.schema).parquet(written[-1].path)
         finally:
             if self.cache_batch:
                 batch.unpersist()

@@ -56,6 +56,13 @@ def test_stream_facts_equal_batch_and_survive_restart(spark, survey, landing):
     assert again.count() == batch.count()
 
 
+def test_stored_streams_leave_readable_records_out(spark, survey, landing, monkeypatch):
+    seen, fold = [], S.fold_dim_observations
+    monkeypatch.setattr(S, "fold_dim_observations", lambda batch, current: seen.append(batch.count()) or fold(batch, current))
+    S.stream_dim_observations(spark, line_stream(spark, landing), *fresh())
+    assert sum(seen) == quarantine.headers_and_unreadable_lines(tables.ctd_lines(spark, survey)).count()
+
+
 def test_stream_casts_equal_batch(spark, survey, landing):
     root, ck = fresh()
     out = S.stream_dim_observations(spark, line_stream(spark, landing), root, ck)
