@@ -56,10 +56,11 @@ def test_stream_facts_equal_batch_and_survive_restart(spark, survey, landing):
     assert again.count() == batch.count()
 
 
-def test_stored_streams_leave_readable_records_out(spark, survey, landing, monkeypatch):
-    seen, fold = [], S.fold_dim_observations
-    monkeypatch.setattr(S, "fold_dim_observations", lambda batch, current: seen.append(batch.count()) or fold(batch, current))
-    S.stream_dim_observations(spark, line_stream(spark, landing), *fresh())
+@pytest.mark.parametrize("name", ["dim_observations", "quarantine_monitor"])
+def test_stored_streams_leave_readable_records_out(spark, survey, landing, monkeypatch, name):
+    seen, fold = [], getattr(S, f"fold_{name}")
+    monkeypatch.setattr(S, f"fold_{name}", lambda batch, current: seen.append(batch.count()) or fold(batch, current))
+    getattr(S, f"stream_{name}")(spark, line_stream(spark, landing), *fresh())
     assert sum(seen) == quarantine.headers_and_unreadable_lines(tables.ctd_lines(spark, survey)).count()
 
 
