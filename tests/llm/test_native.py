@@ -5,7 +5,7 @@ import random
 import re
 from collections import Counter
 
-from hydrocast.llm.line_dedup import remove_repeated_lines, with_simhash
+from hydrocast.llm.line_dedup import KEYS, passages, remove_repeated_lines, with_simhash
 from hydrocast.llm.quality import reject_outliers
 from hydrocast.llm.tool_calls import call_levels, link_tool_calls
 from pyspark.sql import functions as F
@@ -174,3 +174,26 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert got[2, "x"].problems == ["no result", "circular", "unknown tool"]
     assert got[2, "lost"].problems == ["no call"]
     assert got[3, "n"].problems == ["no result", "unknown tool", "not an object"]
+
+
+def test_long_lines_are_compared_whole(spark):
+    """Made-up lines of 20,000 characters with many scattered edits, and one that shares only its first half."""
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(3, 9))) for _ in range(3000)]
+    edited = [w for w in words if rng.random() > 0.04]
+    edited = [("other" if rng.random() < 0.04 else w) for w in edited]
+    half = words[:1500] + ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(3, 9))) for _ in range(1500)]
+    rows = [(i, " ".join(t), "en", "s", "x", 1) for i, t in enumerate((words, edited, half))]
+    got = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).where("n_removed = 1").collect()
+    assert [r.doc_id for r in got] == [1]
+
+
+def test_lines_that_only_share_a_passage_are_rarely_compared(spark):
+    """Made-up lines of common words: few pairs may agree on a key by chance, or the work grows with their square."""
+    rng = random.Random(12)
+    common = [f"{a}{b}" for a in "the of in er an on re ed th at".split() for b in "ing ion ly st".split()]
+    rows = [(" ".join(rng.choices(common, k=40)),) for _ in range(2000)]
+    lines = spark.createDataFrame(rows, "line string").select(F.xxhash64("line").alias("id"), passages(F.col("line")).alias("words"))
+    keys = with_simhash(lines, KEYS).select("id", F.explode(F.array(*(f"key_{k}" for k in range(KEYS)))).alias("key"))
+    pairs = keys.groupBy("key").count().agg(F.sum(F.expr("count * (count - 1) / 2"))).first()[0]
+    assert pairs < 2000
