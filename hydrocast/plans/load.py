@@ -233,14 +233,13 @@ def replace_reload(spark: SparkSession, lines: DataFrame, catalog: DataFrame, ro
 def write_partitioned_facts(spark: SparkSession, facts: DataFrame, root: str) -> DataFrame:
     """Publish the fact partitioned by station (NULL is its own partition).
 
-    Rows are range-partitioned by station and a hash of the row, so a large station is written by
-    as many tasks as its share of the rows needs, and small ones share a task. Returns rows per
+    Rows are dealt out by station and balanced: a large station is written by as many tasks as its
+    size needs, and small ones share a task. The facts are built only once. Returns rows per
     partition as read back from storage.
     """
     store = TableStore(spark, root)
     version = new_version_id()
-    arranged = facts.repartitionByRange("station", F.xxhash64(*facts.columns))
-    table, _ = store.stage(version, "fact_profiles", arranged, partition_by=["station"])
+    table, _ = store.stage(version, "fact_profiles", facts.hint("rebalance", "station"), partition_by=["station"])
     store.commit(version, [table])
     stored = spark.read.schema(facts.schema).parquet(table.path)
     return stored.groupBy("station").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -61,6 +61,20 @@ def test_stamp_row_ids(spark, survey):
     assert r.duplicate_profile_rows == sum(n for n in per.values() if n > 1)
 
 
+def test_partitioned_write_builds_facts_once(spark):
+    built = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def station(n):
+        built.add(1)
+        return f"A{n % 3}"
+
+    facts = spark.range(0, 3000, 1, 4).select("id", station("id").alias("station"))
+    out = load.write_partitioned_facts(spark, facts, tempfile.mkdtemp(prefix="facts-"))
+    assert {r.station: r.n_rows for r in out.collect()} == {"A0": 1000, "A1": 1000, "A2": 1000}
+    assert built.value == 3000
+
+
 def test_partitioned_write_reads_back(spark, survey):
     facts = profiles.fact_profiles(tables.ctd_lines(spark, survey))
     root = tempfile.mkdtemp(prefix="facts-")
