@@ -112,13 +112,17 @@ def non_monotonic_pressure(records: DataFrame) -> DataFrame:
     identical rows are taken once and NULL pressures are skipped.
     """
     rows = (
-        records.dropDuplicates(["file_name", "line_no", "line"])
-        .withColumn("observation_id", F.concat(F.col("cruise"), F.lit("_"), F.col("station")))
+        records.withColumn("observation_id", F.concat(F.col("cruise"), F.lit("_"), F.col("station")))
         .filter(F.col("observation_id").isNotNull() & F.col("pressure").isNotNull())
-        .select("file_name", "observation_id", "line_no", "pressure")
+        .select("file_name", "observation_id", "line_no", "line", "pressure")
+    )
+    # Identical rows are neighbours in this order, so they need no search of their own.
+    w = Window.partitionBy("file_name", "observation_id").orderBy("line_no", "line")
+    row = F.struct("line_no", "line")
+    flagged = rows.select(
+        "file_name", "observation_id",
+        (~row.eqNullSafe(F.lag(row).over(w)) & (F.col("pressure") <= F.lag("pressure").over(w))).alias("is_break"),
     )
-    w = Window.partitionBy("file_name", "observation_id").orderBy("line_no")
-    flagged = rows.withColumn("is_break", F.col("pressure") <= F.lag("pressure").over(w))
     return (
         flagged.groupBy("file_name", "observation_id")
         .agg(F.count_if(F.col("is_break")).alias("breaks"))

@@ -11,7 +11,7 @@ import pytest
 
 from conftest import lines_df
 from hydrocast.operators import lines as L
-from hydrocast.operators import observations, profiles, quarantine
+from hydrocast.operators import observations, profiles, quality, quarantine
 
 BASE_HEADER = "QX0103 A01 A01 2001 3 4 5 6 42 30.0 N 144 45.0 E"
 BASE_RECORD = "QX0103 A01 10.50 4.1 33.2 4.0 26.3"
@@ -229,3 +229,13 @@ def test_code_for_measurement_rows_is_short_enough_to_compile(spark, capsys):
     profiles.fact_profiles(lines).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert sizes and max(map(int, sizes)) < 8000
+
+
+def test_pressure_order_needs_no_search_for_repeated_rows(spark):
+    # Line 3 comes twice and counts once; line 4 has two versions of equal pressure.
+    rows = [(1, 10.0, "a"), (2, 20.0, "b"), (3, 15.0, "c"), (3, 15.0, "c"), (4, 30.0, "d"), (4, 30.0, "e"), (5, None, "f")]
+    records = spark.createDataFrame([("f", n, text, "MM8394", "A00", p) for n, p, text in rows],
+                                    "file_name string, line_no long, line string, cruise string, station string, pressure double")
+    found = quality.non_monotonic_pressure(records)
+    assert [tuple(r) for r in found.collect()] == [("f", "MM8394_A00", 2)]
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Aggregate") <= 2
