@@ -43,8 +43,9 @@ def line_quarantine(lines: DataFrame) -> DataFrame:
 
 def headers_and_unreadable_lines(lines: DataFrame) -> DataFrame:
     """The few lines from which casts and the quarantine are built: all but readable records and blanks."""
-    unreadable = (F.col("kind") == RECORD) & T.has_more_tokens(F.col("text"), T.MAX_RECORD_FIELDS)
-    return prepare_lines(lines).where((F.col("kind") == HEADER) | unreadable).select("file_name", "line_no", "line", "kind")
+    # Headers have at least twelve fields, so one search finds them together with the unreadable records.
+    kept = lines.where(T.has_more_tokens(T.strip_carriage_return(F.col("line")), T.MAX_RECORD_FIELDS))
+    return prepare_lines(kept).select("file_name", "line_no", "line", "kind")
 
 
 def quarantine_with_bad_casts(lines: DataFrame, bad_casts: DataFrame) -> DataFrame:

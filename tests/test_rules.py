@@ -231,6 +231,15 @@ def test_code_for_measurement_rows_is_short_enough_to_compile(spark, capsys):
     assert sizes and max(map(int, sizes)) < 8000
 
 
+def test_headers_and_unreadable_records_are_found_by_one_search(spark):
+    header = "MM8394 A00 A00 1983 1 26 9 22 36 47.2 141 21.3"
+    texts = [header, header + "\r", "", "  ", "MM8394 A00 10.00 1 2 3 4", "MM8394 A00 10.00 1 2 3 4 5", "a b c d e f g h"]
+    found = quarantine.headers_and_unreadable_lines(lines_df(spark, [("f", i, t) for i, t in enumerate(texts)]))
+    assert sorted((r.line_no, r.kind) for r in found.collect()) == [(0, "header"), (1, "header"), (5, "record"), (6, "record")]
+    filters = [x for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in x]
+    assert len(filters) == 1 and filters[0].count("RLIKE") == 1
+
+
 def test_pressure_order_needs_no_search_for_repeated_rows(spark):
     # Line 3 comes twice and counts once; line 4 has two versions of equal pressure.
     rows = [(1, 10.0, "a"), (2, 20.0, "b"), (3, 15.0, "c"), (3, 15.0, "c"), (4, 30.0, "d"), (4, 30.0, "e"), (5, None, "f")]
