@@ -236,8 +236,8 @@ def test_headers_and_unreadable_records_are_found_by_one_search(spark):
     texts = [header, header + "\r", "", "  ", "MM8394 A00 10.00 1 2 3 4", "MM8394 A00 10.00 1 2 3 4 5", "a b c d e f g h"]
     found = quarantine.headers_and_unreadable_lines(lines_df(spark, [("f", i, t) for i, t in enumerate(texts)]))
     assert sorted((r.line_no, r.kind) for r in found.collect()) == [(0, "header"), (1, "header"), (5, "record"), (6, "record")]
-    filters = [x for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in x]
-    assert len(filters) == 1 and filters[0].count("RLIKE") == 1
+    # Nothing else is searched for in lines that are left out: no search comes before the filter.
+    assert found._jdf.queryExecution().optimizedPlan().toString().partition("Filter")[2].count("RLIKE") == 1
 
 
 def test_pressure_order_needs_no_search_for_repeated_rows(spark):
